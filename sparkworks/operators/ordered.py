@@ -4,7 +4,7 @@ A plain ``Window.partitionBy(group).orderBy(seq)`` sends a whole group to one
 task, so one hot key (a very long call, a very active user, or the global order
 with no group at all) serialises the job. Here the rows are range-partitioned on
 ``(group, order)`` first, so a hot group is cut into contiguous slices spread over
-many tasks. Each slice computes its local prefix with a window over
+many tasks. The slicing is checkpointed once, so every use agrees on it. Each slice computes its local prefix with a window over
 ``(slice, group)``; a small table of per-slice totals, one row per
 ``(slice, group)``, supplies what the earlier slices of the same group carry in.
 """
@@ -16,13 +16,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkworks.session import ensure_checkpoint_dir
+
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
 def _slices(df: DataFrame, keys: Sequence[str], partitions: int | None) -> DataFrame:
+    """Range-partition on ``keys`` and number the slices, materialised once.
+
+    Range bounds come from sampling, and Spark samples again, with another
+    seed, whenever the plan is re-run; both branches of the carry join must see
+    the same slices, so the sliced rows are checkpointed to the shared
+    checkpoint folder (which also survives executor loss).
+    """
+    ensure_checkpoint_dir(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_first() for c in keys]
-    return df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id())
+    return sliced.checkpoint(eager=True)
 
 
 def prefix_aggregate(
@@ -64,11 +75,15 @@ def prefix_aggregate(
                               .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
     carry = carry.drop("_part")
 
-    cond = [local["_slice"] == carry["_slice"]] + [
-        local[c].eqNullSafe(carry[c]) for c in group_cols]
-    joined = local.join(carry, on=cond, how="left").drop(carry["_slice"])
-    for c in group_cols:
-        joined = joined.drop(carry[c])
+    # Rename the carry keys: both sides descend from one plan, so their column
+    # references would otherwise be ambiguous in the self-join.
+    renamed = {c: f"_k{i}" for i, c in enumerate(group_cols)}
+    carry = carry.select(F.col("_slice").alias("_cslice"), "_carry",
+                         *(["_total"] if total_col else []),
+                         *[F.col(c).alias(a) for c, a in renamed.items()])
+    cond = [F.col("_slice") == F.col("_cslice")] + [
+        F.col(c).eqNullSafe(F.col(a)) for c, a in renamed.items()]
+    joined = local.join(carry, on=cond, how="left").drop("_cslice", *renamed.values())
 
     if how == "sum":
         result = F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))
