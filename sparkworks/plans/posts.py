@@ -1,10 +1,17 @@
-"""Jobs over the blog-post collection: word counts and keyed-table maintenance."""
+"""Jobs over the blog-post collection: word counts, inserts, change application,
+reads by id and document sinks."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sparkworks.operators.tables import apply_changes, insert_with_ids, read_records
 from sparkworks.operators.text import word_count
+from sparkworks.session import scratch_dir
+from sparkworks.sources.files import MICROS_FORMAT, read_documents, sink_documents, write_table
 from sparkworks.sources.tables import read_table
 
 # Unicode word frequencies over post content.
@@ -32,3 +39,91 @@ def word_count_unicode(spark: SparkSession, base_dir: str) -> DataFrame:
 def word_count_ascii(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word frequencies over post content with ASCII word tokens."""
     return word_count(read_table(spark, base_dir, "posts").select("content"), "content", "ascii")
+
+
+# Posts after applying the change log: latest change per post wins, deletes remove.
+POST_APPLY_CHANGES_SQL = """
+WITH c AS (SELECT DISTINCT * FROM post_changes),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY changed_at DESC, change_id DESC) AS rn
+                     FROM c) WHERE rn = 1),
+m AS (SELECT coalesce(p.post_id, w.post_id) AS post_id, p.author_id AS b_author, p.title AS b_title,
+             p.content AS b_content, p.created_at, w.op, w.author_id, w.title, w.content, w.changed_at
+      FROM posts p FULL OUTER JOIN w ON p.post_id = w.post_id)
+SELECT post_id,
+       CASE WHEN op IS NOT NULL THEN author_id ELSE b_author END AS author_id,
+       CASE WHEN op IS NOT NULL THEN title ELSE b_title END AS title,
+       CASE WHEN op IS NOT NULL THEN content ELSE b_content END AS content,
+       CAST(CASE WHEN op IS NOT NULL THEN changed_at ELSE created_at END AS TIMESTAMP) AS updated_at
+FROM m WHERE op IS NULL OR op <> 'delete'
+"""
+
+# Every post of the current collection.
+POST_READ_SQL = POST_APPLY_CHANGES_SQL
+
+# Create requests with their generated ids.
+POST_INSERT_WITH_IDS_SQL = """
+SELECT post_id AS source_key, substr(sha256(post_id), 1, 24) AS new_id, author_id, title, content,
+       CAST(created_at AS TIMESTAMP) AS created_at
+FROM posts
+"""
+
+# Posts as documents under the index of their author.
+POST_DOCUMENTS_SINK_SQL = """
+SELECT author_id AS "index", post_id, author_id, title, content, CAST(created_at AS TIMESTAMP) AS created_at
+FROM posts
+"""
+
+POST_FIELDS = ["author_id", "title", "content"]
+
+
+def post_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts after applying the change log (lazy, not written)."""
+    base = read_table(spark, base_dir, "posts")
+    changes = read_table(spark, base_dir, "post_changes")
+    return apply_changes(base, changes, "post_id", ["changed_at", "change_id"], POST_FIELDS,
+                         base_time="created_at", change_id="change_id")
+
+
+def post_apply_changes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply upserts and deletes to the posts (latest change per post wins), write
+    the new state as a table, and return it read back. Overwriting makes reruns
+    and retried tasks leave the same table."""
+    out = out_dir or scratch_dir(spark, "posts_state")
+    write_table(post_state(spark, base_dir), out)
+    return spark.read.parquet(out).select("post_id", "author_id", "title", "content", "updated_at")
+
+
+def post_read(spark: SparkSession, base_dir: str, ids: Sequence[str] | None = None) -> DataFrame:
+    """Posts of the current collection by id (exact match), or all of them."""
+    return read_records(post_state(spark, base_dir), "post_id", ids).select(
+        "post_id", "author_id", "title", "content", "updated_at")
+
+
+def post_insert_with_ids(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Insert the posts as create requests into a collection with generated ids.
+
+    The supplied post_id is only the source key; the new id is derived from it,
+    so a retried insert yields the same ids. Returns the collection read back.
+    """
+    requests = read_table(spark, base_dir, "posts").select(
+        F.col("post_id").alias("source_key"), "author_id", "title", "content", "created_at")
+    created = insert_with_ids(requests, "source_key")
+    out = target or scratch_dir(spark, "post_collection")
+    write_table(created.select("source_key", "new_id", "author_id", "title", "content", "created_at"),
+                out, mode="append")
+    return spark.read.parquet(out)
+
+
+DOCUMENT_SCHEMA = ("post_id string, author_id string, title string, content string, "
+                   "created_at timestamp, index string")
+
+
+def post_documents_sink(spark: SparkSession, base_dir: str, index_col: str = "author_id",
+                        target: str | None = None) -> DataFrame:
+    """Append posts as JSON documents, one folder per ``index_col`` value, and read
+    them back with the index each landed under."""
+    out = target or scratch_dir(spark, "post_documents")
+    posts = read_table(spark, base_dir, "posts").select("post_id", "author_id", "title", "content", "created_at")
+    sink_documents(posts, out, index_col, timestampFormat=MICROS_FORMAT)
+    docs = read_documents(spark, out, DOCUMENT_SCHEMA, timestampFormat=MICROS_FORMAT)
+    return docs.select("index", "post_id", "author_id", "title", "content", "created_at")

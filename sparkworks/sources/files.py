@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Timestamp text with microseconds, so JSON and CSV round trips lose no precision.
+MICROS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 # CSV options that keep text exactly as written: no trimming of outer spaces.
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -103,7 +106,7 @@ def sink_text(df: DataFrame, path: str, col: str = "value", partition_by: Sequen
 
 
 def sink_documents(df: DataFrame, path: str, index_col: str, mode: str = "append",
-                   fmt: str = "json") -> None:
+                   fmt: str = "json", **options) -> None:
     """Append rows as JSON documents under one folder per value of ``index_col``.
 
     The index value lives in the folder name (``index=<value>``); documents get
@@ -111,12 +114,13 @@ def sink_documents(df: DataFrame, path: str, index_col: str, mode: str = "append
     index so each task writes to few folders.
     """
     docs = df.withColumn("index", F.col(index_col)).repartition("index")
-    docs.write.mode(mode).partitionBy("index").format(fmt).save(path)
+    docs.write.mode(mode).partitionBy("index").format(fmt).options(**options).save(path)
 
 
-def read_documents(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "json") -> DataFrame:
+def read_documents(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "json",
+                   **options) -> DataFrame:
     """Read documents written by :func:`sink_documents`; ``index`` comes back as text."""
-    return spark.read.schema(schema).format(fmt).load(path)
+    return spark.read.schema(schema).format(fmt).options(**options).load(path)
 
 
 def sink_partitioned(df: DataFrame, path: str, n: int = 3, key: Column | None = None,
