@@ -146,3 +146,20 @@ def ensure_table(spark: SparkSession, name: str, schema: StructType, location: s
 def bulk_append(df: DataFrame, name: str) -> None:
     """Append rows to an existing table by position-checked column names."""
     df.select(*df.sparkSession.table(name).columns).write.mode("append").insertInto(name)
+
+
+def parse_delimited_lines(lines: DataFrame, fields: Sequence[tuple[str, str]], col: str = "value",
+                          sep: str = ",") -> DataFrame:
+    """Text lines to typed columns by position (CSV quoting understood).
+
+    Every field is first read as text and then converted with ``try_cast``, so
+    an empty field or a bad number becomes null instead of failing the job.
+    """
+    text_schema = ", ".join(f"`{name}` string" for name, _ in fields)
+    parsed = lines.select(F.from_csv(F.col(col), text_schema, {"sep": sep, **_KEEP_SPACES}).alias("_f"))
+    return parsed.select(*[F.col(f"_f.{name}").try_cast(kind).alias(name) for name, kind in fields])
+
+
+def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Convert columns to the given types; text that does not convert becomes null."""
+    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
