@@ -23,7 +23,7 @@ WITH m AS (
 )
 SELECT value,
        CASE WHEN ok THEN g.host END AS host,
-       CASE WHEN ok THEN CAST(try_strptime(g.time, '%d/%b/%Y:%H:%M:%S %z') AS TIMESTAMP) END AS ts,
+       CASE WHEN ok THEN try_strptime(g.time, '%d/%b/%Y:%H:%M:%S %z') END AS ts,
        CASE WHEN ok AND len(tokens) >= 2 THEN tokens[1] END AS method,
        CASE WHEN ok AND len(tokens) >= 2 THEN tokens[2] END AS endpoint,
        CASE WHEN ok AND len(tokens) >= 3 THEN tokens[3] END AS protocol,

@@ -53,7 +53,7 @@ SELECT post_id,
        CASE WHEN op IS NOT NULL THEN author_id ELSE b_author END AS author_id,
        CASE WHEN op IS NOT NULL THEN title ELSE b_title END AS title,
        CASE WHEN op IS NOT NULL THEN content ELSE b_content END AS content,
-       CAST(CASE WHEN op IS NOT NULL THEN changed_at ELSE created_at END AS TIMESTAMP) AS updated_at
+       CASE WHEN op IS NOT NULL THEN changed_at ELSE created_at END AS updated_at
 FROM m WHERE op IS NULL OR op <> 'delete'
 """
 
@@ -63,13 +63,13 @@ POST_READ_SQL = POST_APPLY_CHANGES_SQL
 # Create requests with their generated ids.
 POST_INSERT_WITH_IDS_SQL = """
 SELECT post_id AS source_key, substr(sha256(post_id), 1, 24) AS new_id, author_id, title, content,
-       CAST(created_at AS TIMESTAMP) AS created_at
+       created_at
 FROM posts
 """
 
 # Posts as documents under the index of their author.
 POST_DOCUMENTS_SINK_SQL = """
-SELECT author_id AS "index", post_id, author_id, title, content, CAST(created_at AS TIMESTAMP) AS created_at
+SELECT author_id AS "index", post_id, author_id, title, content, created_at
 FROM posts
 """
 
