@@ -32,7 +32,10 @@ SELECT key, value, topic, partition, "offset", timestamp,
                  AND TRY_CAST(json_extract_string(obj, '$.bot') AS HUGEINT) <> 0 THEN 'bot'
             ELSE 'non-bot' END AS label,
        CASE WHEN json_type(obj, '$.meta.domain') = 'VARCHAR' THEN json_extract_string(obj, '$.meta.domain') END AS domain,
-       CASE WHEN json_type(obj, '$.user') = 'VARCHAR' THEN json_extract_string(obj, '$.user') END AS editor
+       CASE WHEN json_type(obj, '$.user') = 'VARCHAR' THEN json_extract_string(obj, '$.user') END AS editor,
+       CASE WHEN json_type(obj, '$.meta.dt') = 'VARCHAR'
+            THEN CAST(try_strptime(json_extract_string(obj, '$.meta.dt'), '%Y-%m-%dT%H:%M:%SZ') AS TIMESTAMPTZ) END
+         AS event_time
 FROM j
 """
 

@@ -8,20 +8,22 @@ from pyspark.sql import functions as F
 
 from sparkworks.functions.logs import parse_access_log as parse_lines
 from sparkworks.operators.relational import top_k
+from sparkworks.session import scratch_dir
+from sparkworks.sources.files import sink_partitioned
 from sparkworks.sources.tables import read_table
 
 # The access-log lines parsed into typed fields (used by the statements below).
 PARSED_ACCESS_LOG_SQL = r"""
 WITH m AS (
-  SELECT value,
+  SELECT value, source_file, landed_at,
          regexp_matches(value, '^(\S+) (\S+) (\S+) \[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\] "([^"]*)" (\d{3}) (\d+|-)( .*)?$') AS ok,
          regexp_extract(value, '^(\S+) (\S+) (\S+) \[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\] "([^"]*)" (\d{3}) (\d+|-)( .*)?$',
                         ['host', 'ident', 'usr', 'time', 'request', 'status', 'size']) AS g
   FROM access_log
 ), p AS (
-  SELECT value, ok, g, string_split(g.request, ' ') AS tokens FROM m
+  SELECT value, source_file, landed_at, ok, g, string_split(g.request, ' ') AS tokens FROM m
 )
-SELECT value,
+SELECT value, source_file, landed_at,
        CASE WHEN ok THEN g.host END AS host,
        CASE WHEN ok THEN try_strptime(g.time, '%d/%b/%Y:%H:%M:%S %z') END AS ts,
        CASE WHEN ok AND len(tokens) >= 2 THEN tokens[1] END AS method,
@@ -33,7 +35,9 @@ FROM p
 """
 
 # Every access-log line with its parsed fields.
-PARSE_ACCESS_LOG_SQL = PARSED_ACCESS_LOG_SQL
+PARSE_ACCESS_LOG_SQL = f"""
+SELECT value, host, ts, method, endpoint, protocol, status, content_size FROM ({PARSED_ACCESS_LOG_SQL})
+"""
 
 # Requests, bytes and server errors per UTC hour and endpoint.
 HOURLY_ENDPOINT_TRAFFIC_SQL = f"""
@@ -131,3 +135,18 @@ def content_size_quantiles_approx(spark: SparkSession, base_dir: str,
     return (logs.groupBy(F.to_date("ts").alias("day")).agg(q.alias("_q"))
             .select("day", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                     F.col("_q")[2].alias("p99")))
+
+
+def access_log_partitioned_sink(spark: SparkSession, base_dir: str, n: int = 3, key: str | None = "host",
+                                target: str | None = None) -> DataFrame:
+    """Write the log lines into ``n`` buckets: all lines of a host together (by
+    default the parsed host; null hosts share a bucket), or spread evenly when
+    ``key`` is None. Returns each line with the bucket it was written to."""
+    out = target or scratch_dir(spark, "access_log_buckets")
+    lines = read_table(spark, base_dir, "access_log").select("value")
+    if key is not None:
+        parsed = parse_lines(lines).select("value", key)
+        sink_partitioned(parsed, out, n, key=F.col(key))
+    else:
+        sink_partitioned(lines, out, n)
+    return spark.read.schema("value string, bucket int").parquet(out).select("value", "bucket")

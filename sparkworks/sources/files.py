@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -123,17 +123,39 @@ def read_documents(spark: SparkSession, path: str, schema: StructType | str, fmt
     return spark.read.schema(schema).format(fmt).options(**options).load(path)
 
 
+def balanced_buckets(df: DataFrame, n: int, out_col: str = "bucket") -> DataFrame:
+    """Number the rows 0, 1, 2, ... across the input partitions and take that
+    modulo ``n``, so bucket sizes differ by at most one.
+
+    Each row's position is its partition's offset (a prefix sum over one count
+    per input partition, a table bounded by the partition count and so safe to
+    broadcast) plus its index within the partition. The input partitioning
+    must be deterministic, as it is for a file scan.
+    """
+    tagged = df.withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
+    offsets = counts.withColumn(
+        "_offset", F.sum("_c").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
+    ).select("_pid", F.coalesce("_offset", F.lit(0)).alias("_offset"))
+    placed = tagged.join(F.broadcast(offsets), "_pid")
+    return placed.withColumn(out_col, F.pmod(F.col("_offset") + F.col("_local"), F.lit(n)).cast("int")).drop(
+        "_pid", "_local", "_offset")
+
+
 def sink_partitioned(df: DataFrame, path: str, n: int = 3, key: Column | None = None,
                      fmt: str = "parquet") -> None:
-    """Write ``n`` output partitions: rows with equal keys together, or spread evenly.
+    """Write rows into ``n`` buckets, one folder (file set) per bucket.
 
-    With a key, rows are hash-partitioned on it (null keys share a partition);
-    without one, a round-robin repartition balances the parts to within a row.
-    The partition id is stored as ``bucket``, one folder per bucket.
+    With a key, the bucket is a hash of the key modulo ``n``: equal keys, null
+    included, share a bucket. Without one, rows are dealt out evenly (sizes
+    within one). The bucket is stored as ``bucket``.
     """
-    parts = df.repartition(n, key) if key is not None else df.repartition(n)
-    (parts.withColumn("bucket", F.spark_partition_id())
-     .write.mode("overwrite").partitionBy("bucket").format(fmt).save(path))
+    if key is not None:
+        placed = df.withColumn("bucket", F.pmod(F.hash(key), F.lit(n)).cast("int"))
+    else:
+        placed = balanced_buckets(df, n)
+    (placed.repartition(n, "bucket").write.mode("overwrite").partitionBy("bucket").format(fmt).save(path))
 
 
 def ensure_table(spark: SparkSession, name: str, schema: StructType, location: str,

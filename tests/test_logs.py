@@ -62,3 +62,24 @@ def test_sketches_within_bounds(spark, base):
             lo = sum(1 for x in values if x < v)
             hi = sum(1 for x in values if x <= v)
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_partitioned_sink_laws(spark, base):
+    df = logs.access_log_partitioned_sink(spark, base)
+    from collections import defaultdict
+    parsed = {r.value: r.host for r in logs.parse_access_log(spark, base).select("value", "host").collect()}
+    buckets = defaultdict(set)
+    rows = df.collect()
+    total = spark.read.parquet(f"{base}/access_log.parquet").count()
+    assert len(rows) == total
+    for r in rows:
+        buckets[parsed[r.value]].add(r.bucket)
+        assert 0 <= r.bucket < 3
+    assert all(len(b) == 1 for b in buckets.values())
+    even = logs.access_log_partitioned_sink(spark, base, n=3, key=None)
+    sizes = Counter(r.bucket for r in even.collect())
+    assert sum(sizes.values()) == total and max(sizes.values()) - min(sizes.values()) <= 1
+    multi = spark.read.parquet(f"{base}/access_log.parquet").repartition(5)
+    from sparkworks.sources.files import balanced_buckets
+    sizes = Counter(r.bucket for r in balanced_buckets(multi, 4).collect())
+    assert max(sizes.values()) - min(sizes.values()) <= 1
