@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import math
 import random
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
@@ -118,6 +120,9 @@ def factorise(values: pd.Series) -> pd.Series:
     return pd.Series([f if m else [] for f, m in zip(found, mask)])
 
 
+# Ship this module's code with the function, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 prime_factors_udf = F.pandas_udf(factorise, ArrayType(LongType()))
 
 

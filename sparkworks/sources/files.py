@@ -7,6 +7,7 @@ the data, and only the declared leading columns are materialised.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,9 +25,32 @@ def file_name(col: Column | None = None) -> Column:
     return F.regexp_extract(F.input_file_name() if col is None else col, r"([^/]+)$", 1)
 
 
-def scan_text(spark: SparkSession, path: str, with_path: bool = False, **options) -> DataFrame:
-    """One row per line (``value``); optionally the source file path as ``path``."""
-    df = spark.read.options(**options).text(path)
+@contextmanager
+def _session_conf(spark: SparkSession, key: str, value: str | None):
+    old = spark.conf.get(key, None)
+    if value is not None:
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if value is not None:
+            if old is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, old)
+
+
+def scan_text(spark: SparkSession, path: str, with_path: bool = False, listing_tasks: int | None = None,
+              **options) -> DataFrame:
+    """One row per line (``value``); optionally the source file path as ``path``.
+
+    Landed folders can hold thousands of small files in ``key=value`` folders;
+    Spark lists them with a parallel job, one task per folder by default.
+    ``listing_tasks`` caps that job's tasks so each lists many folders.
+    """
+    tasks = str(listing_tasks) if listing_tasks else None
+    with _session_conf(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
+        df = spark.read.options(**options).text(path)
     if with_path:
         df = df.withColumn("path", F.col("_metadata.file_path"))
     return df

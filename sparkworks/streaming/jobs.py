@@ -6,10 +6,12 @@ a stream's final state can be checked against the same logic in batch.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -102,6 +104,9 @@ def domain_windows(events: DataFrame, size: str = "1 hour") -> DataFrame:
     return counts.select(F.col("_w.start").alias("window_start"), "domain", "events", "bot_events")
 
 
+# The state function is shipped by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RECORD_HIGHS_SCHEMA = "call_id long, seq long, number long"
 RECORD_HIGHS_STATE = "best long"
 
