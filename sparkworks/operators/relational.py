@@ -122,3 +122,22 @@ def lookup(df: DataFrame, dim: DataFrame, on: str, cols: Sequence[str]) -> DataF
     time), and falls back to a shuffle join beyond it.
     """
     return df.join(dim.select(on, *cols), on=on, how="left")
+
+
+def sql_over_view(query: str, **tables: DataFrame) -> DataFrame:
+    """Run Spark SQL over DataFrames registered as temporary views.
+
+    ``query`` names each table as ``{name}``; views get a unique name per call,
+    so concurrent jobs in one session never see each other's views.
+    """
+    import uuid
+
+    if not tables:
+        raise ValueError("at least one table is required")
+    spark = next(iter(tables.values())).sparkSession
+    names = {}
+    for name, df in tables.items():
+        view = f"{name}_{uuid.uuid4().hex[:8]}"
+        df.createOrReplaceTempView(view)
+        names[name] = view
+    return spark.sql(query.format(**names))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkworks.operators.relational import count_by_key, mean_by_key, truncated_mean_by_key
+from sparkworks.operators.relational import count_by_key, mean_by_key, sql_over_view, truncated_mean_by_key
 from sparkworks.sources.tables import read_table
 
 # People older than 18, with their age ten years on.
@@ -73,9 +73,11 @@ def friends_by_age_truncated(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def teenagers(spark: SparkSession, base_dir: str, lo: int = 13, hi: int = 19) -> DataFrame:
-    """People aged ``lo`` to ``hi`` inclusive, all columns as stored."""
-    people = _people(spark, base_dir)
-    return people.filter(F.col("age").between(lo, hi)).select("id", "name", "age", "friends")
+    """People aged ``lo`` to ``hi`` inclusive, all columns as stored, selected in
+    SQL over a view of the table."""
+    query = (f"SELECT id, name, age, friends FROM {{people}} "
+             f"WHERE age BETWEEN {int(lo)} AND {int(hi)}")
+    return sql_over_view(query, people=_people(spark, base_dir))
 
 
 def people_count_by_age(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,6 +21,14 @@ SELECT station_id, CAST(max(value) AS DOUBLE) * CAST(0.1 AS DOUBLE) AS max_temp_
 FROM readings WHERE measure_type = 'TMAX' GROUP BY station_id
 """
 
+# Lowest TMIN and highest TMAX per station from one scan.
+STATION_TEMPERATURE_RANGE_SQL = """
+SELECT station_id,
+       CAST(min(value) FILTER (WHERE measure_type = 'TMIN') AS DOUBLE) * CAST(0.1 AS DOUBLE) AS min_temp_c,
+       CAST(max(value) FILTER (WHERE measure_type = 'TMAX') AS DOUBLE) * CAST(0.1 AS DOUBLE) AS max_temp_c
+FROM readings WHERE measure_type IN ('TMIN', 'TMAX') GROUP BY station_id
+"""
+
 # Days whose TMAX beats every earlier TMAX of the station.
 STATION_RECORD_HIGHS_SQL = """
 WITH t AS (SELECT DISTINCT station_id, ymd, value FROM readings
@@ -54,3 +62,13 @@ def station_record_highs(spark: SparkSession, base_dir: str, floor: int | None =
                        ["station_id", "ymd"])
     highs = record_highs(rows, ["station_id"], ["ymd"], "value", floor=floor)
     return highs.select("station_id", "ymd", "value")
+
+
+def station_temperature_range(spark: SparkSession, base_dir: str, factor: float = 0.1) -> DataFrame:
+    """Lowest TMIN and highest TMAX per station in degrees, from a single scan and
+    a single aggregation (conditional aggregates instead of two jobs)."""
+    readings = read_table(spark, base_dir, "readings").select("station_id", "measure_type", "value")
+    rows = readings.filter(F.col("measure_type").isin("TMIN", "TMAX"))
+    return rows.groupBy("station_id").agg(
+        (F.min(F.when(F.col("measure_type") == "TMIN", F.col("value"))) * F.lit(factor)).alias("min_temp_c"),
+        (F.max(F.when(F.col("measure_type") == "TMAX", F.col("value"))) * F.lit(factor)).alias("max_temp_c"))

@@ -112,3 +112,14 @@ def test_watermarked_stream_and_batch_replay(spark, small):
     spark_sql = replay_sql.replace("AND 1 PRECEDING", "AND 2 PRECEDING")
     assert spark_sql != replay_sql
     assert_same(got, con, spark_sql)
+
+
+def test_topic_envelope_round_trip(spark):
+    from sparkworks.streaming.topics import decode_envelope, encode_for_topic
+    raw = spark.createDataFrame(
+        [(None, bytearray(b'{"bot":true}'), "t", 0, 5, None), (bytearray(b"k"), bytearray("é".encode()), "t", 1, 0, None)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    env = decode_envelope(raw)
+    assert [(r.key, r.value) for r in env.collect()] == [(None, '{"bot":true}'), ("k", "é")]
+    out = encode_for_topic(env, "value", "key")
+    assert out.columns == ["key", "value"] and out.count() == 2
