@@ -12,8 +12,10 @@ ACCESS_LOG_PATTERN = (
 )
 
 
-def _group(col: Column, idx: int) -> Column:
-    return F.regexp_extract(col, ACCESS_LOG_PATTERN, idx)
+# Separator for packing the captured fields into one string (a control character).
+_SEP = "\u0001"
+# Captured groups used: host, time, request, status, size.
+_GROUPS = (1, 4, 5, 6, 7)
 
 
 def parse_access_log(df: DataFrame, col: str = "value") -> DataFrame:
@@ -22,19 +24,32 @@ def parse_access_log(df: DataFrame, col: str = "value") -> DataFrame:
     Lines that do not match the pattern get null in every parsed column. The
     request is split on single spaces; requests of fewer than two tokens give
     null method, endpoint and protocol.
+
+    One ``rlike`` and one ``regexp_replace`` that packs the captured groups
+    into a separator-joined string replace a regex pass per field; a line
+    whose fields contain the separator falls back to per-field extraction.
     """
     line = F.col(col)
-    ok = F.coalesce(line.rlike(ACCESS_LOG_PATTERN), F.lit(False))
-    tokens = F.split(_group(line, 5), " ")
-    has_request = F.size(tokens) >= 2
-    size = _group(line, 7)
+    packed = F.regexp_replace(line, ACCESS_LOG_PATTERN, _SEP.join(f"${g}" for g in _GROUPS))
+    staged = df.withColumn("_ok", F.coalesce(line.rlike(ACCESS_LOG_PATTERN), F.lit(False))).withColumn(
+        "_parts", F.when(F.col("_ok"), F.split(packed, _SEP)))
+    fast = F.size(F.col("_parts")) == len(_GROUPS)
+    fields = {
+        name: F.when(fast, F.get(F.col("_parts"), i)).otherwise(F.regexp_extract(line, ACCESS_LOG_PATTERN, g))
+        for i, (name, g) in enumerate(zip(["_host", "_time", "_request", "_status", "_size"], _GROUPS))
+    }
+    staged = staged.withColumns(fields).withColumn("_tokens", F.split(F.col("_request"), " "))
+    ok = F.col("_ok")
+    has_request = F.size(F.col("_tokens")) >= 2
+    size = F.col("_size")
     parsed = {
-        "host": F.when(ok, _group(line, 1)),
-        "ts": F.when(ok, F.try_to_timestamp(_group(line, 4), F.lit("dd/MMM/yyyy:HH:mm:ss xx"))),
-        "method": F.when(ok & has_request, F.get(tokens, 0)),
-        "endpoint": F.when(ok & has_request, F.get(tokens, 1)),
-        "protocol": F.when(ok & has_request, F.get(tokens, 2)),
-        "status": F.when(ok, _group(line, 6).try_cast("int")),
+        "host": F.when(ok, F.col("_host")),
+        "ts": F.when(ok, F.try_to_timestamp(F.col("_time"), F.lit("dd/MMM/yyyy:HH:mm:ss xx"))),
+        "method": F.when(ok & has_request, F.get(F.col("_tokens"), 0)),
+        "endpoint": F.when(ok & has_request, F.get(F.col("_tokens"), 1)),
+        "protocol": F.when(ok & has_request, F.get(F.col("_tokens"), 2)),
+        "status": F.when(ok, F.col("_status").try_cast("int")),
         "content_size": F.when(ok & (size != "-"), size.try_cast("bigint")),
     }
-    return df.withColumns(parsed)
+    return staged.withColumns(parsed).drop("_ok", "_parts", "_host", "_time", "_request", "_status", "_size",
+                                           "_tokens")
