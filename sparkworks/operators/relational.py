@@ -114,6 +114,23 @@ def rows_at_min(df: DataFrame, col: str) -> DataFrame:
     return df.join(F.broadcast(low), F.col(col) == F.col("_min")).drop("_min")
 
 
+def attach_to_few(few: DataFrame, dim: DataFrame, on: str, cols: Sequence[str]) -> DataFrame:
+    """Attach dimension columns to a result of a few rows (a top-k, one row).
+
+    The few rows are checkpointed once (a tiny write), so the pipeline that
+    produced them does not run twice; their keys are broadcast (bounded by the
+    row count) to cut the dimension down map-side, so a large dimension is
+    never shuffled for a handful of rows. Keys missing from ``dim`` give null.
+    """
+    from sparkworks.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(few.sparkSession)
+    few = few.checkpoint(eager=True)
+    keys = F.broadcast(few.select(on).distinct())
+    wanted = dim.select(on, *cols).join(keys, on)
+    return few.join(wanted, on, "left")
+
+
 def lookup(df: DataFrame, dim: DataFrame, on: str, cols: Sequence[str]) -> DataFrame:
     """Attach ``cols`` of a dimension whose ``on`` key is unique; misses give null.
 

@@ -99,14 +99,15 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
                 sort_within: Sequence[str] = ()) -> None:
     """Write Parquet, optionally partitioned and sorted within each output file.
 
-    Overwrite replaces the whole target, so a rerun or a retried job leaves the
-    same table.
+    With sort keys, rows are range-partitioned on (partition columns, sort
+    keys): a partition value holding most rows is cut into many tasks instead of
+    one, and each task writes sorted runs into few folders. Overwrite replaces
+    the whole target, so a rerun or a retried job leaves the same table.
     """
     out = df
-    if partition_by:
-        out = out.repartition(*[F.col(c) for c in partition_by])
     if sort_within:
-        out = out.sortWithinPartitions(*[*partition_by, *sort_within])
+        keys = [*partition_by, *sort_within]
+        out = out.repartitionByRange(*[F.col(c) for c in keys]).sortWithinPartitions(*keys)
     writer = out.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -130,14 +131,17 @@ def sink_text(df: DataFrame, path: str, col: str = "value", partition_by: Sequen
 
 
 def sink_documents(df: DataFrame, path: str, index_col: str, mode: str = "append",
-                   fmt: str = "json", **options) -> None:
+                   fmt: str = "json", spread_by: str | None = None, **options) -> None:
     """Append rows as JSON documents under one folder per value of ``index_col``.
 
     The index value lives in the folder name (``index=<value>``); documents get
-    no caller-chosen id. Rows of one index are gathered by a shuffle on the
-    index so each task writes to few folders.
+    no caller-chosen id. Rows are range-partitioned on (index, ``spread_by``),
+    so a busy index is split over several tasks while small ones share a task,
+    and each task writes to few folders.
     """
-    docs = df.withColumn("index", F.col(index_col)).repartition("index")
+    docs = df.withColumn("index", F.col(index_col))
+    keys = ["index"] + ([spread_by] if spread_by else [])
+    docs = docs.repartitionByRange(*[F.col(c) for c in keys])
     docs.write.mode(mode).partitionBy("index").format(fmt).options(**options).save(path)
 
 
