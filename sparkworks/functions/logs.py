@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # HOST IDENT USER [dd/Mon/yyyy:HH:MM:SS +hhmm] "REQUEST" STATUS SIZE, then optionally " anything".
@@ -25,14 +25,18 @@ def parse_access_log(df: DataFrame, col: str = "value") -> DataFrame:
     request is split on single spaces; requests of fewer than two tokens give
     null method, endpoint and protocol.
 
-    One ``rlike`` and one ``regexp_replace`` that packs the captured groups
-    into a separator-joined string replace a regex pass per field; a line
+    A single ``regexp_replace`` packs the captured groups into a
+    separator-joined string. A matching line always packs to something shorter
+    than itself and a line that does not match comes back unchanged, so
+    ``packed != line`` tells whether it parsed without a second regex pass
+    (filters pushed below this projection repeat only that one pass). A line
     whose fields contain the separator falls back to per-field extraction.
     """
     line = F.col(col)
     packed = F.regexp_replace(line, ACCESS_LOG_PATTERN, _SEP.join(f"${g}" for g in _GROUPS))
-    staged = df.withColumn("_ok", F.coalesce(line.rlike(ACCESS_LOG_PATTERN), F.lit(False))).withColumn(
-        "_parts", F.when(F.col("_ok"), F.split(packed, _SEP)))
+    staged = df.withColumn("_packed", packed).withColumn(
+        "_ok", F.coalesce(F.col("_packed") != line, F.lit(False))).withColumn(
+        "_parts", F.when(F.col("_ok"), F.split(F.col("_packed"), _SEP)))
     fast = F.size(F.col("_parts")) == len(_GROUPS)
     fields = {
         name: F.when(fast, F.get(F.col("_parts"), i)).otherwise(F.regexp_extract(line, ACCESS_LOG_PATTERN, g))
@@ -51,5 +55,9 @@ def parse_access_log(df: DataFrame, col: str = "value") -> DataFrame:
         "status": F.when(ok, F.col("_status").try_cast("int")),
         "content_size": F.when(ok & (size != "-"), size.try_cast("bigint")),
     }
-    return staged.withColumns(parsed).drop("_ok", "_parts", "_host", "_time", "_request", "_status", "_size",
-                                           "_tokens")
+    # Emitting the fields through a generator keeps later filters on them (ts,
+    # host, endpoint not null) above the parse: Catalyst cannot push a
+    # predicate on generated columns below the generator, so the regex runs
+    # once per line instead of once more inside every pushed-down filter.
+    fields_row = F.struct(*[c.alias(n) for n, c in parsed.items()])
+    return staged.select(*df.columns, F.inline(F.array(fields_row)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkworks.functions import json as J
@@ -17,13 +17,12 @@ def with_event_fields(envelopes: DataFrame) -> DataFrame:
     non-empty string; otherwise the reason is 'malformed_json' (not a JSON
     object) or 'missing_id'. The value is parsed once into a variant.
     """
-    v = J.parse(F.col("value"))
+    v = F.col("_v")
     meta_id = J.string_at(v, "$.meta.id")
     reason = (F.when(~J.is_object(v), F.lit("malformed_json"))
               .when(F.coalesce(meta_id, F.lit("")) == "", F.lit("missing_id")))
     dt = J.string_at(v, "$.meta.dt")
-    return envelopes.select(
-        *envelopes.columns,
+    fields = F.struct(
         F.when(J.is_object(v), meta_id).alias("meta_id"),
         reason.alias("reason"),
         J.flag_label(v).alias("label"),
@@ -31,12 +30,11 @@ def with_event_fields(envelopes: DataFrame) -> DataFrame:
         F.try_to_timestamp(dt, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")).alias("event_time"),
         J.string_at(v, "$.user").alias("editor"),
     )
-
-
-def split_rejects(df: DataFrame, reason: Column | str = "reason") -> tuple[DataFrame, DataFrame]:
-    """Valid rows (null reason) and rejects (with their reason), from one pass of rules."""
-    r = F.col(reason) if isinstance(reason, str) else reason
-    return df.filter(r.isNull()), df.filter(r.isNotNull())
+    # The fields come out of a generator so that filters on them (valid rows
+    # only, say) stay above the JSON parse instead of re-parsing inside the
+    # pushed-down filter; the variant is parsed once per envelope.
+    parsed = envelopes.withColumn("_v", J.parse(F.col("value")))
+    return parsed.select(*envelopes.columns, F.inline(F.array(fields)))
 
 
 def first_envelope_per_event(events: DataFrame, fields: list[str]) -> DataFrame:

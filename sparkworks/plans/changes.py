@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkworks.operators.changes import (
-    first_envelope_per_event, partition_lag as lag_per_partition, replay_from, split_rejects,
-    with_event_fields,
+    first_envelope_per_event, partition_lag as lag_per_partition, replay_from, with_event_fields,
 )
+from sparkworks.operators.validation import outcome, read_outcomes
 from sparkworks.session import scratch_dir
 from sparkworks.sources.files import write_table
 from sparkworks.sources.tables import read_table
@@ -70,25 +70,25 @@ ORDER BY partition, "offset"
 """
 
 
-def envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The change_envelopes table."""
-    return read_table(spark, base_dir, "change_envelopes")
+def envelopes(spark: SparkSession, base_dir: str, spread: bool = False) -> DataFrame:
+    """The change_envelopes table (``spread`` as in :func:`read_table`)."""
+    return read_table(spark, base_dir, "change_envelopes", spread=spread)
 
 
 def events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Envelopes with their parsed event fields and validation result."""
-    return with_event_fields(envelopes(spark, base_dir))
+    return with_event_fields(envelopes(spark, base_dir, spread=True))
 
 
 def change_validation(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every envelope with its meta.id and reject reason; valid rows and rejects are
     written to separate tables, and the job returns both, read back."""
     checked = events(spark, base_dir).select("topic", "partition", "offset", "meta_id", "reason")
-    valid, rejects = split_rejects(checked)
     out = out_dir or scratch_dir(spark, "change_validation")
-    write_table(valid, f"{out}/valid")
-    write_table(rejects, f"{out}/rejects")
-    return spark.read.parquet(f"{out}/valid").unionByName(spark.read.parquet(f"{out}/rejects"))
+    # One pass writes both outputs: outcome=valid and outcome=rejected folders.
+    write_table(checked.withColumn("outcome", outcome(F.col("reason"))), out, partition_by=["outcome"])
+    valid, rejects = read_outcomes(spark, out)
+    return valid.unionByName(rejects).select("topic", "partition", "offset", "meta_id", "reason")
 
 
 def first_events(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ GROUP BY endpoint ORDER BY estimate DESC, endpoint LIMIT 20
 
 def parsed_access_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """The access_log table with its parsed fields."""
-    return parse_lines(read_table(spark, base_dir, "access_log").select("value"))
+    return parse_lines(read_table(spark, base_dir, "access_log", ["value"], spread=True))
 
 
 def parse_access_log(spark: SparkSession, base_dir: str) -> DataFrame:

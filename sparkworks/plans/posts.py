@@ -33,12 +33,12 @@ WHERE word <> '' GROUP BY word ORDER BY n, word
 
 def word_count_unicode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word frequencies over post content with Unicode-aware tokens."""
-    return word_count(read_table(spark, base_dir, "posts").select("content"), "content", "unicode")
+    return word_count(read_table(spark, base_dir, "posts", ["content"], spread=True), "content", "unicode")
 
 
 def word_count_ascii(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word frequencies over post content with ASCII word tokens."""
-    return word_count(read_table(spark, base_dir, "posts").select("content"), "content", "ascii")
+    return word_count(read_table(spark, base_dir, "posts", ["content"], spread=True), "content", "ascii")
 
 
 # Posts after applying the change log: latest change per post wins, deletes remove.

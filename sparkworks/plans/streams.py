@@ -179,7 +179,8 @@ def endpoint_window_counts_late_rows(spark: SparkSession, base_dir: str, delay_s
     the same result is computed in one batch pass from each file's watermark;
     :func:`stream_window_counts_late_rows` is the streaming form.
     """
-    logs = parse_access_log(read_table(spark, base_dir, "access_log"))
+    logs = parse_access_log(read_table(spark, base_dir, "access_log", ["value", "source_file", "landed_at"],
+                                       spread=True))
     return jobs.late_row_window_counts(logs, delay_seconds, size, slide)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sparkworks.functions import json as J
+from sparkworks.operators.validation import outcome, read_outcomes
 from sparkworks.session import scratch_dir
 from sparkworks.sources.files import bulk_append, ensure_table, scan_csv_schema, sink_csv, write_table
 from sparkworks.sources.tables import read_table
@@ -93,20 +94,18 @@ def first_result_profiles(payloads: DataFrame) -> DataFrame:
     return checked.select("request_id", *[c.alias(n) for n, c in fields.items()], reason.alias("reason"))
 
 
-def all_result_profiles(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Candidates from every result of the usable responses, and the rejects:
-    (request_id, pos, reason) with pos null for whole responses."""
+def all_result_profiles(payloads: DataFrame) -> DataFrame:
+    """One row per candidate result of the usable responses, plus one row per
+    rejected response (null pos): request_id, pos, the six fields and reason
+    (null when the candidate passes). The body is parsed once."""
     checked = checked_responses(payloads)
-    bad = checked.filter(F.col("reason").isNotNull()).select(
-        "request_id", F.lit(None).cast("int").alias("pos"), "reason")
-    each = checked.filter(F.col("reason").isNull()).select(
-        "request_id", F.posexplode("results").alias("pos", "_r"))
+    each = checked.select(
+        "request_id", "reason",
+        F.posexplode_outer(F.when(F.col("reason").isNull(), F.col("results"))).alias("pos", "_r"))
     fields = _profile(F.col("_r"))
-    cands = each.select("request_id", F.col("pos").cast("int"), *[c.alias(n) for n, c in fields.items()],
-                        F.when(_missing(fields), F.lit("missing_field")).alias("reason"))
-    passed = cands.filter(F.col("reason").isNull()).drop("reason")
-    rejects = bad.unionByName(cands.filter(F.col("reason").isNotNull()).select("request_id", "pos", "reason"))
-    return passed, rejects
+    reason = F.coalesce(F.col("reason"), F.when(_missing(fields), F.lit("missing_field")))
+    return each.select("request_id", F.col("pos").cast("int"), *[c.alias(n) for n, c in fields.items()],
+                       reason.alias("reason"))
 
 
 def user_profile_load(spark: SparkSession, base_dir: str, table: str | None = None,
@@ -121,7 +120,7 @@ def user_profile_load(spark: SparkSession, base_dir: str, table: str | None = No
     loc = location or scratch_dir(spark, "users")
     name = table or f"users_{uuid.uuid4().hex[:8]}"
     ensure_table(spark, name, USERS_SCHEMA, f"{loc}/table")
-    checked = first_result_profiles(read_table(spark, base_dir, "user_payloads"))
+    checked = first_result_profiles(read_table(spark, base_dir, "user_payloads", spread=True))
     batch = f"{loc}/batch-{uuid.uuid4().hex[:8]}"
     write_table(checked, batch)
     staged = spark.read.parquet(batch)
@@ -136,16 +135,17 @@ def user_profiles_all_results(spark: SparkSession, base_dir: str, out_dir: str |
     """Profiles from every result of each usable response; rejected responses and
     results are quarantined with their reasons."""
     out = out_dir or scratch_dir(spark, "user_results")
-    passed, rejects = all_result_profiles(read_table(spark, base_dir, "user_payloads"))
-    write_table(rejects, f"{out}/rejects")
-    write_table(passed, f"{out}/profiles")
-    return spark.read.parquet(f"{out}/profiles").select("request_id", "pos", *PROFILE_COLUMNS)
+    rows = all_result_profiles(read_table(spark, base_dir, "user_payloads", spread=True))
+    # One pass writes both outputs: outcome=valid (profiles) and outcome=rejected (with reasons).
+    write_table(rows.withColumn("outcome", outcome(F.col("reason"))), out, partition_by=["outcome"])
+    passed, _ = read_outcomes(spark, out)
+    return passed.select("request_id", "pos", *PROFILE_COLUMNS)
 
 
 def user_profiles_csv_export(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Overwrite a headerless CSV file with the loaded profiles (no index column)
     and return it read back as six text columns."""
     out = target or scratch_dir(spark, "users_csv")
-    rows = first_result_profiles(read_table(spark, base_dir, "user_payloads"))
+    rows = first_result_profiles(read_table(spark, base_dir, "user_payloads", spread=True))
     sink_csv(rows.filter(F.col("reason").isNull()).select(*PROFILE_COLUMNS), out, header=False)
     return scan_csv_schema(spark, out, USERS_SCHEMA)

@@ -5,10 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, base_dir: str, name: str, columns: list[str] | None = None,
+               spread: bool = False) -> DataFrame:
     """Read table ``name`` stored as ``<base_dir>/<name>.parquet``.
 
     Projections and filters applied later are pushed into the Parquet scan by
-    Catalyst, so callers should select only what they use.
+    Catalyst, so callers should select only what they use. With ``spread``,
+    the selected ``columns`` of a table that arrives in fewer splits than the
+    cluster has cores (a few large files) are dealt round-robin over that many
+    tasks, for jobs whose per-row work (regex, JSON) dominates; a table
+    already read in at least that many splits is left as it is.
     """
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    if columns is not None:
+        df = df.select(*columns)
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df

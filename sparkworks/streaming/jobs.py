@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sparkworks.functions.json import single_entry_json
-from sparkworks.operators.changes import ENVELOPE_COLUMNS, split_rejects, with_event_fields
+from sparkworks.operators.changes import ENVELOPE_COLUMNS, with_event_fields
+from sparkworks.operators.validation import split_rejects
 from sparkworks.operators.relational import latest_per_key
 
 

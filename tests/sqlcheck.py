@@ -32,12 +32,6 @@ def _norm(v):
         return v.as_py()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    try:
-        from decimal import Decimal
-        if isinstance(v, Decimal):
-            return v
-    except ImportError:
-        pass
     return v
 
 

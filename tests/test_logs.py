@@ -1,6 +1,5 @@
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from sparkworks.plans import logs
 
