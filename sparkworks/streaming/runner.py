@@ -36,13 +36,18 @@ def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
     streamed with a name filter) or a folder of part files that keep landing.
     """
     path = f"{base_dir.rstrip('/')}/{name}.parquet"
-    batch = spark.read.parquet(path)
-    files = batch.inputFiles()
-    single = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
-    if single:
-        return file_stream(spark, base_dir, batch.schema, glob=f"{name}.parquet",
+    schema = spark.read.parquet(path).schema
+    if _is_file(spark, path):
+        return file_stream(spark, base_dir, schema, glob=f"{name}.parquet",
                            max_files_per_trigger=max_files_per_trigger)
-    return file_stream(spark, path, batch.schema, glob="*.parquet", max_files_per_trigger=max_files_per_trigger)
+    return file_stream(spark, path, schema, glob="*.parquet", max_files_per_trigger=max_files_per_trigger)
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, asked of the path's file system (one call)."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.getFileStatus(hadoop_path).isFile())
 
 
 def run(writer: DataStreamWriter, checkpoint: str, until_done: bool = True) -> StreamingQuery:
