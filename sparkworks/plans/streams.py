@@ -198,21 +198,22 @@ def call_record_highs_stream(spark: SparkSession, base_dir: str, floor: int | No
 
 
 def call_averages_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running mean per Average call; retransmissions are dropped across triggers."""
+                         max_files_per_trigger: int | None = None, dedupe_within: str | None = None) -> DataFrame:
+    """Running mean per Average call; retransmissions are dropped across triggers
+    (all of them by default, or those within ``dedupe_within`` to bound state)."""
     work = _work(spark, "averages_stream", work_dir)
     msgs = _messages_stream(spark, base_dir, max_files_per_trigger).filter(F.col("method") == "Average")
-    writer = jobs.call_means(msgs).writeStream.outputMode("update").foreachBatch(batch_sink(f"{work}/out"))
+    writer = jobs.call_means(msgs, dedupe_within).writeStream.outputMode("update").foreachBatch(batch_sink(f"{work}/out"))
     run(writer, f"{work}/checkpoint")
     final = latest_updates(spark, f"{work}/out", "call_id long, n long, total decimal(38,0)", ["call_id"])
     return final.select("call_id", "n", (F.col("total").cast("double") / F.col("n")).alias("mean"))
 
 
 def greet_replies(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None, dedupe_within: str | None = None) -> DataFrame:
     """Reply text per Greet and GreetEveryone message, appended as messages arrive."""
     work = _work(spark, "greet_replies", work_dir)
-    replies = jobs.greet_replies(_messages_stream(spark, base_dir, max_files_per_trigger))
+    replies = jobs.greet_replies(_messages_stream(spark, base_dir, max_files_per_trigger), dedupe_within)
     run(append_files(replies, f"{work}/out"), f"{work}/checkpoint")
     return spark.read.schema("call_id long, seq long, reply string").parquet(f"{work}/out")
 
@@ -263,10 +264,10 @@ def change_archive(spark: SparkSession, base_dir: str, work_dir: str | None = No
 
 
 def domain_edit_windows(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, dedupe_within: str | None = None) -> DataFrame:
     """Events and bot events per wiki domain in hourly windows of event time."""
     work = _work(spark, "domain_windows", work_dir)
-    events = jobs.distinct_events(_envelope_stream(spark, base_dir, max_files_per_trigger))
+    events = jobs.distinct_events(_envelope_stream(spark, base_dir, max_files_per_trigger), dedupe_within)
     writer = jobs.domain_windows(events).writeStream.outputMode("complete").foreachBatch(
         snapshot_sink(f"{work}/out"))
     run(writer, f"{work}/checkpoint")

@@ -75,26 +75,37 @@ def flag_counts(events: DataFrame) -> DataFrame:
     return counts.select("label", "n", single_entry_json(F.col("label"), F.col("n")).alias("update"))
 
 
-def call_means(messages: DataFrame) -> DataFrame:
+def dedupe(df: DataFrame, keys: list[str], time_col: str, within: str | None) -> DataFrame:
+    """Drop repeated keys. Exact by default, keeping every key seen in state; with
+    ``within`` (e.g. '2 hours') a stream keeps a key only until the watermark on
+    ``time_col`` passes it, which bounds the state for copies arriving within
+    that delay of each other."""
+    if within is None or not df.isStreaming:
+        return df.dropDuplicates(keys)
+    return df.withWatermark(time_col, within).dropDuplicatesWithinWatermark(keys)
+
+
+def call_means(messages: DataFrame, dedupe_within: str | None = None) -> DataFrame:
     """Count and exact sum per call of de-duplicated, non-null numbers."""
-    rows = messages.filter(F.col("number").isNotNull()).dropDuplicates(["call_id", "seq"])
+    rows = dedupe(messages.filter(F.col("number").isNotNull()), ["call_id", "seq"], "received_at", dedupe_within)
     return rows.groupBy("call_id").agg(F.count("number").alias("n"),
                                        F.sum(F.col("number").cast("decimal(38,0)")).alias("total"))
 
 
-def greet_replies(messages: DataFrame) -> DataFrame:
+def greet_replies(messages: DataFrame, dedupe_within: str | None = None) -> DataFrame:
     """Reply per Greet / GreetEveryone message: 'Hello NAME' and 'Hello NAME!\\n'."""
-    rows = messages.filter(F.col("method").isin("Greet", "GreetEveryone")).dropDuplicates(["call_id", "seq"])
+    rows = dedupe(messages.filter(F.col("method").isin("Greet", "GreetEveryone")), ["call_id", "seq"],
+                  "received_at", dedupe_within)
     name = F.coalesce(F.col("first_name"), F.lit(""))
     reply = F.when(F.col("method") == "Greet", F.concat(F.lit("Hello "), name)).otherwise(
         F.concat(F.lit("Hello "), name, F.lit("!\n")))
     return rows.select("call_id", "seq", reply.alias("reply"))
 
 
-def distinct_events(envelopes: DataFrame) -> DataFrame:
+def distinct_events(envelopes: DataFrame, dedupe_within: str | None = None) -> DataFrame:
     """Valid change events, one per meta.id (redelivered and republished copies dropped)."""
     fields = with_event_fields(envelopes)
-    return fields.filter(F.col("reason").isNull()).dropDuplicates(["meta_id"])
+    return dedupe(fields.filter(F.col("reason").isNull()), ["meta_id"], "timestamp", dedupe_within)
 
 
 def domain_windows(events: DataFrame, size: str = "1 hour") -> DataFrame:
