@@ -4,9 +4,10 @@ A plain ``Window.partitionBy(group).orderBy(seq)`` sends a whole group to one
 task, so one hot key (a very long call, a very active user, or the global order
 with no group at all) serialises the job. Here the rows are range-partitioned on
 ``(group, order)`` first, so a hot group is cut into contiguous slices spread over
-many tasks. The slicing is checkpointed once, so every use agrees on it. Each slice computes its local prefix with a window over
-``(slice, group)``; a small table of per-slice totals, one row per
-``(slice, group)``, supplies what the earlier slices of the same group carry in.
+many tasks; the slicing is checkpointed once, so every use agrees on it. Each
+slice computes its local prefix with a window over ``(slice, group)``; a small
+table of per-slice totals, one row per ``(slice, group)``, supplies what the
+earlier slices of the same group carry in.
 """
 
 from __future__ import annotations

@@ -203,7 +203,8 @@ def call_averages_stream(spark: SparkSession, base_dir: str, work_dir: str | Non
     (all of them by default, or those within ``dedupe_within`` to bound state)."""
     work = _work(spark, "averages_stream", work_dir)
     msgs = _messages_stream(spark, base_dir, max_files_per_trigger).filter(F.col("method") == "Average")
-    writer = jobs.call_means(msgs, dedupe_within).writeStream.outputMode("update").foreachBatch(batch_sink(f"{work}/out"))
+    means = jobs.call_means(msgs, dedupe_within)
+    writer = means.writeStream.outputMode("update").foreachBatch(batch_sink(f"{work}/out"))
     run(writer, f"{work}/checkpoint")
     final = latest_updates(spark, f"{work}/out", "call_id long, n long, total decimal(38,0)", ["call_id"])
     return final.select("call_id", "n", (F.col("total").cast("double") / F.col("n")).alias("mean"))
