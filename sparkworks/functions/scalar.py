@@ -44,3 +44,13 @@ def words_ascii(col: Column) -> Column:
 def words_unicode(col: Column) -> Column:
     """Tokens: runs of Unicode letters, numbers and underscore after lower-casing."""
     return F.split(F.lower(col), r"[^\p{L}\p{N}_]+")
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """An instant truncated to its UTC hour, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)

@@ -27,7 +27,7 @@ def with_event_fields(envelopes: DataFrame) -> DataFrame:
         reason.alias("reason"),
         J.flag_label(v).alias("label"),
         J.string_at(v, "$.meta.domain").alias("domain"),
-        F.try_to_timestamp(dt, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")).alias("event_time"),
+        F.when(dt.endswith("Z"), F.try_to_timestamp(dt, F.lit("yyyy-MM-dd'T'HH:mm:ssX"))).alias("event_time"),
         J.string_at(v, "$.user").alias("editor"),
     )
     # The fields come out of a generator so that filters on them (valid rows

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkworks.functions.logs import parse_access_log as parse_lines
+from sparkworks.functions.scalar import utc_day, utc_hour
 from sparkworks.operators.relational import top_k
 from sparkworks.session import scratch_dir
 from sparkworks.sources.files import sink_partitioned
@@ -84,7 +85,7 @@ def parse_access_log(spark: SparkSession, base_dir: str) -> DataFrame:
 def hourly_endpoint_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests, bytes served and 5xx errors per UTC hour and endpoint."""
     logs = parsed_access_log(spark, base_dir).filter(F.col("ts").isNotNull())
-    return (logs.groupBy(F.date_trunc("hour", "ts").alias("hour"), "endpoint")
+    return (logs.groupBy(utc_hour(F.col("ts")).alias("hour"), "endpoint")
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.coalesce(F.sum("content_size"), F.lit(0)).cast("long").alias("bytes"),
                  F.count(F.when(F.col("status").between(500, 599), 1)).alias("errors")))
@@ -118,7 +119,7 @@ def distinct_hosts_per_day_approx(spark: SparkSession, base_dir: str, lg_k: int
     relative error is about 1.04 / sqrt(2^lg_k) (0.8% at 14) beyond that.
     """
     logs = parsed_access_log(spark, base_dir).filter(F.col("ts").isNotNull() & F.col("host").isNotNull())
-    return (logs.groupBy(F.to_date("ts").alias("day"))
+    return (logs.groupBy(utc_day(F.col("ts")).alias("day"))
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("host", lg_k)).alias("hosts_estimate")))
 
 
@@ -132,7 +133,7 @@ def content_size_quantiles_approx(spark: SparkSession, base_dir: str,
     logs = parsed_access_log(spark, base_dir).filter(
         F.col("ts").isNotNull() & F.col("content_size").isNotNull())
     q = F.percentile_approx("content_size", [0.5, 0.9, 0.99], accuracy)
-    return (logs.groupBy(F.to_date("ts").alias("day")).agg(q.alias("_q"))
+    return (logs.groupBy(utc_day(F.col("ts")).alias("day")).agg(q.alias("_q"))
             .select("day", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                     F.col("_q")[2].alias("p99")))
 
