@@ -82,3 +82,23 @@ def test_partitioned_sink_laws(spark, base):
     from sparkworks.sources.files import balanced_buckets
     sizes = Counter(r.bucket for r in balanced_buckets(multi, 4).collect())
     assert max(sizes.values()) - min(sizes.values()) <= 1
+
+
+def test_utc_grouping_under_another_session_zone(spark, base):
+    from sparkworks.plans import streams
+    con = duck(base)
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        hourly = logs.hourly_endpoint_traffic(spark, base).collect()
+        days = {r.day for r in logs.distinct_hosts_per_day_approx(spark, base).collect()}
+        windows = streams.domain_edit_windows(spark, base).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    want = {tuple(r) for r in con.execute(logs.HOURLY_ENDPOINT_TRAFFIC_SQL).fetchall()}
+    assert {(r.hour.replace(tzinfo=None) if r.hour.tzinfo else r.hour, r.endpoint, r.requests, r.bytes, r.errors)
+            for r in hourly} == {(h.replace(tzinfo=None), *rest) for h, *rest in want}
+    want_days = {d for (d,) in con.execute(
+        f"WITH parsed AS ({logs.PARSED_ACCESS_LOG_SQL}) SELECT DISTINCT CAST(ts AS DATE) FROM parsed "
+        "WHERE ts IS NOT NULL AND host IS NOT NULL").fetchall()}
+    assert days == want_days
+    assert len(windows) == len(con.execute(streams.DOMAIN_EDIT_WINDOWS_SQL).fetchall())
