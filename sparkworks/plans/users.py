@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,13 +110,15 @@ def all_result_profiles(payloads: DataFrame) -> DataFrame:
 
 
 def user_profile_load(spark: SparkSession, base_dir: str, table: str | None = None,
-                      location: str | None = None) -> DataFrame:
+                      location: str | None = None, hash_columns: Sequence[str] = ()) -> DataFrame:
     """Load profiles from the first result of each passing response into a users
     table with six required text columns.
 
     Creates the table if absent, quarantines rejected responses with their
     reason next to it, appends the passing rows (the same person in several
-    responses gives several rows) and returns this load's rows.
+    responses gives several rows) and returns this load's rows. Columns named
+    in ``hash_columns`` (the password, say) are stored as SHA-256 hex digests
+    instead of as given.
     """
     loc = location or scratch_dir(spark, "users")
     name = table or f"users_{uuid.uuid4().hex[:8]}"
@@ -127,6 +130,8 @@ def user_profile_load(spark: SparkSession, base_dir: str, table: str | None = No
     write_table(staged.filter(F.col("reason").isNotNull()).select("request_id", "reason"), f"{loc}/rejects",
                 mode="append")
     passed = staged.filter(F.col("reason").isNull()).select("request_id", *PROFILE_COLUMNS)
+    if hash_columns:
+        passed = passed.withColumns({c: F.sha2(F.col(c), 256) for c in hash_columns})
     bulk_append(passed, name)
     return passed
 

@@ -90,3 +90,11 @@ def test_feature_vectors_and_models(spark, base):
         base_rmse = math.sqrt(sum((mean - r.label) ** 2 for r in pred) / len(pred))
         assert rmse < base_rmse
         assert sorted(map(tuple, job(spark, base).collect())) == sorted(map(tuple, pred))
+
+
+def test_user_load_can_hash_a_column(spark, small):
+    import hashlib
+    plain = {r.request_id: r.password for r in users.user_profile_load(spark, small).collect()}
+    hashed = {r.request_id: r.password for r in users.user_profile_load(spark, small, hash_columns=["password"]).collect()}
+    assert plain.keys() == hashed.keys() and plain
+    assert all(hashed[k] == hashlib.sha256(v.encode()).hexdigest() for k, v in plain.items())
