@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 
 def complete_rows(df: DataFrame, label: str, features: Sequence[str],
-                  observation: Observation | None = None) -> DataFrame:
-    """Rows with no null label or feature; the dropped count is reported through
-    ``observation`` (metrics ``rows_in`` and ``rows_left_out``) once an action runs."""
+                  observation: Observation | str | None = None) -> DataFrame:
+    """Rows with no null label or feature; the dropped count is reported as the
+    metrics ``rows_in`` and ``rows_left_out`` once an action runs, through an
+    ``Observation`` or, given a name, to the session's query listeners."""
     complete = F.col(label).isNotNull()
     for c in features:
         complete = complete & F.col(c).isNotNull()

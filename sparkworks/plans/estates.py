@@ -33,9 +33,12 @@ def estates_feature_vectors(spark: SparkSession, base_dir: str, features: Sequen
                             label: str = LABEL, observation: Observation | None = None) -> DataFrame:
     """Deal id, the feature vector (as array<double>) and label of each complete deal.
 
-    Pass an ``Observation`` to learn how many rows were left out for nulls.
+    How many rows were left out for nulls is reported when the result is
+    computed: to ``observation`` if given, else as the named metrics
+    ``estates_feature_vectors`` seen by the session's query listeners.
     """
-    rows = ml.complete_rows(_estates(spark, base_dir), label, features, observation)
+    rows = ml.complete_rows(_estates(spark, base_dir), label, features,
+                            observation if observation is not None else "estates_feature_vectors")
     assembled = ml.assemble_features(rows, features, "_vec")
     return assembled.select("deal_id", ml.as_array("_vec").alias("features"),
                             F.col(label).cast("double").alias("label"))
