@@ -125,5 +125,6 @@ def post_documents_sink(spark: SparkSession, base_dir: str, index_col: str = "au
     out = target or scratch_dir(spark, "post_documents")
     posts = read_table(spark, base_dir, "posts").select("post_id", "author_id", "title", "content", "created_at")
     sink_documents(posts, out, index_col, spread_by="post_id", timestampFormat=MICROS_FORMAT)
-    docs = read_documents(spark, out, DOCUMENT_SCHEMA, timestampFormat=MICROS_FORMAT)
+    docs = read_documents(spark, out, DOCUMENT_SCHEMA, listing_tasks=2 * spark.sparkContext.defaultParallelism,
+                          timestampFormat=MICROS_FORMAT)
     return docs.select("index", "post_id", "author_id", "title", "content", "created_at")

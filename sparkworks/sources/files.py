@@ -146,9 +146,15 @@ def sink_documents(df: DataFrame, path: str, index_col: str, mode: str = "append
 
 
 def read_documents(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "json",
-                   **options) -> DataFrame:
-    """Read documents written by :func:`sink_documents`; ``index`` comes back as text."""
-    return spark.read.schema(schema).format(fmt).options(**options).load(path)
+                   listing_tasks: int | None = None, **options) -> DataFrame:
+    """Read documents written by :func:`sink_documents`; ``index`` comes back as text.
+
+    ``listing_tasks`` caps the parallel listing of the index folders, as in
+    :func:`scan_text`.
+    """
+    tasks = str(listing_tasks) if listing_tasks else None
+    with _session_conf(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
+        return spark.read.schema(schema).format(fmt).options(**options).load(path)
 
 
 def balanced_buckets(df: DataFrame, n: int, out_col: str = "bucket") -> DataFrame:
