@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,19 @@ def insert_with_ids(requests: DataFrame, source_key: str, id_col: str = "new_id"
     return requests.withColumn(id_col, generated_id(source_key))
 
 
+def only_new(spark: SparkSession, rows: DataFrame, target: str, key: str) -> DataFrame:
+    """Rows whose ``key`` the Parquet table at ``target`` does not hold yet.
+
+    Appending only these makes an insert idempotent: rerunning a job that
+    already wrote (after a driver restart, say) adds nothing twice.
+    """
+    try:
+        existing = spark.read.parquet(target).select(key)
+    except AnalysisException:
+        return rows
+    return rows.join(existing, key, "left_anti")
+
+
 def apply_changes(base: DataFrame, changes: DataFrame, key: str, order: Sequence[str], fields: Sequence[str],
                   base_time: str, op_col: str = "op", change_id: str | None = None,
                   time_out: str = "updated_at") -> DataFrame:

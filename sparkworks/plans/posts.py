@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkworks.operators.tables import apply_changes, insert_with_ids, read_records
+from sparkworks.operators.tables import apply_changes, insert_with_ids, only_new, read_records
 from sparkworks.operators.text import word_count
 from sparkworks.session import scratch_dir
 from sparkworks.sources.files import MICROS_FORMAT, read_documents, sink_documents, write_table
@@ -107,10 +107,10 @@ def post_insert_with_ids(spark: SparkSession, base_dir: str, target: str | None
     """
     requests = read_table(spark, base_dir, "posts").select(
         F.col("post_id").alias("source_key"), "author_id", "title", "content", "created_at")
-    created = insert_with_ids(requests, "source_key")
+    created = insert_with_ids(requests, "source_key").select(
+        "source_key", "new_id", "author_id", "title", "content", "created_at")
     out = target or scratch_dir(spark, "post_collection")
-    write_table(created.select("source_key", "new_id", "author_id", "title", "content", "created_at"),
-                out, mode="append")
+    write_table(only_new(spark, created, out, "new_id"), out, mode="append")
     return spark.read.parquet(out)
 
 

@@ -98,3 +98,11 @@ def test_user_load_can_hash_a_column(spark, small):
     hashed = {r.request_id: r.password for r in users.user_profile_load(spark, small, hash_columns=["password"]).collect()}
     assert plain.keys() == hashed.keys() and plain
     assert all(hashed[k] == hashlib.sha256(v.encode()).hexdigest() for k, v in plain.items())
+
+
+def test_insert_twice_keeps_one_copy(spark, small):
+    import tempfile
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/collection"
+    first = posts.post_insert_with_ids(spark, small, target=target).count()
+    again = posts.post_insert_with_ids(spark, small, target=target)
+    assert again.count() == first == again.select("new_id").distinct().count()
