@@ -34,6 +34,7 @@ def test_labels_small_case(spark):
 
 
 def test_validation_reasons(spark):
+    # Made-up envelope values, including deliberately broken JSON.
     df = spark.createDataFrame([('{"meta":{"id":"a"}}',), ('{"meta":{"id":""}}',), ('{"meta":{"id":5}}',),
                                 ("{broken",), ('{"meta":{}}',)], "value string")
     got = [(r.meta_id, r.reason) for r in with_event_fields(df).collect()]

@@ -16,6 +16,7 @@ def test_log_jobs_match_sql(spark, base):
 
 def test_parse_small_cases(spark):
     from sparkworks.functions.logs import parse_access_log
+    # Made-up log lines, some deliberately truncated or empty.
     lines = [
         'localhost - - [01/Mar/2026:00:00:07 +0100] "GET /a HTTP/1.1" 200 -',
         'h1 - - [01/Mar/2026:00:00:07 -0300] "GET /b" 404 12 "ref" "agent"',

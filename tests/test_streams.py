@@ -116,6 +116,7 @@ def test_watermarked_stream_and_batch_replay(spark, small):
 
 def test_topic_envelope_round_trip(spark):
     from sparkworks.streaming.topics import decode_envelope, encode_for_topic
+    # Made-up topic records.
     raw = spark.createDataFrame(
         [(None, bytearray(b'{"bot":true}'), "t", 0, 5, None), (bytearray(b"k"), bytearray("é".encode()), "t", 1, 0, None)],
         "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
