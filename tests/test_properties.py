@@ -91,3 +91,24 @@ def test_bfs_edge_law(spark, base):
             assert r.dst in dist and dist[r.dst] <= dist[r.src] + 1
     alone = spark.createDataFrame([(1, 2), (2, 3)], "src long, dst long")
     assert {r.id: r.distance for r in bfs_distances(alone, 1, max_depth=1).collect()} == {1: 0, 2: 1}
+
+
+def test_hot_group_is_cut_into_slices(spark):
+    from pyspark.sql import functions as F
+
+    from sparkworks.operators.ordered import _slices
+    hot = spark.range(0, 3000).select(F.lit(1).cast("long").alias("call_id"), F.col("id").alias("seq"))
+    cold = spark.range(0, 300).select((F.col("id") % 10 + 2).alias("call_id"), F.col("id").alias("seq"))
+    df = hot.unionByName(cold).withColumn("number", F.col("seq") % 97)
+    sliced = _slices(df, ["call_id", "seq"], 8)
+    spread = sliced.filter("call_id = 1").select("_slice").distinct().count()
+    assert spread >= 4
+    highs = record_highs(df, ["call_id"], ["seq"], "number", floor=None, partitions=8)
+    got = {r.seq for r in highs.filter("call_id = 1").collect()}
+    want, best = set(), None
+    for s in range(3000):
+        v = s % 97
+        if best is None or v > best:
+            want.add(s)
+            best = v if best is None else max(best, v)
+    assert got == want
