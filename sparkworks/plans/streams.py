@@ -118,7 +118,8 @@ def status_counts(spark: SparkSession, base_dir: str, work_dir: str | None = Non
     Complete mode: every trigger rewrites the whole (small) result.
     """
     work = _work(spark, "status_counts", work_dir)
-    logs = parse_access_log(table_stream(spark, base_dir, "access_log", max_files_per_trigger).select("value"))
+    lines = table_stream(spark, base_dir, "access_log", max_files_per_trigger, spread=True).select("value")
+    logs = parse_access_log(lines)
     writer = jobs.status_counts(logs).writeStream.outputMode("complete").foreachBatch(
         snapshot_sink(f"{work}/out"))
     run(writer, f"{work}/checkpoint")
@@ -131,7 +132,8 @@ def endpoint_window_counts(spark: SparkSession, base_dir: str, size: str = "30 s
     """Requests per endpoint in sliding event-time windows, the complete result
     emitted sorted (n descending, window start, endpoint) on every trigger."""
     work = _work(spark, "endpoint_windows", work_dir)
-    logs = parse_access_log(table_stream(spark, base_dir, "access_log", max_files_per_trigger).select("value"))
+    lines = table_stream(spark, base_dir, "access_log", max_files_per_trigger, spread=True).select("value")
+    logs = parse_access_log(lines)
     counts = jobs.window_counts(logs, "ts", size, slide)
     writer = counts.writeStream.outputMode("complete").foreachBatch(
         snapshot_sink(f"{work}/out", jobs.window_order()))
@@ -143,7 +145,8 @@ def endpoint_window_counts_ingest_time(spark: SparkSession, base_dir: str, size:
                                        slide: str = "10 seconds", work_dir: str | None = None) -> DataFrame:
     """Sliding-window endpoint counts keyed on the processing time each line is read."""
     work = _work(spark, "endpoint_windows_ingest", work_dir)
-    logs = stamp_ingest_time(parse_access_log(table_stream(spark, base_dir, "access_log").select("value")))
+    lines = table_stream(spark, base_dir, "access_log", spread=True).select("value")
+    logs = stamp_ingest_time(parse_access_log(lines))
     counts = jobs.window_counts(logs, "ingest_time", size, slide)
     writer = counts.writeStream.outputMode("complete").foreachBatch(
         snapshot_sink(f"{work}/out", jobs.window_order()))
@@ -220,7 +223,7 @@ def greet_replies(spark: SparkSession, base_dir: str, work_dir: str | None = Non
 
 
 def _envelope_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return table_stream(spark, base_dir, "change_envelopes", max_files_per_trigger)
+    return table_stream(spark, base_dir, "change_envelopes", max_files_per_trigger, spread=True)
 
 
 def change_relay(spark: SparkSession, base_dir: str, target: str | None = None, work_dir: str | None = None,

@@ -29,18 +29,27 @@ def file_stream(spark: SparkSession, folder: str, schema, fmt: str = "parquet",
     return reader.load(folder)
 
 
-def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None,
+                 spread: bool = False) -> DataFrame:
     """A landed Parquet table read as a file stream.
 
     ``<base_dir>/<name>.parquet`` is either one file (then the folder is
     streamed with a name filter) or a folder of part files that keep landing.
+    With ``spread``, a table that lands in fewer splits than the cluster has
+    cores is dealt round-robin over that many tasks in every micro-batch, for
+    streams whose per-row parsing dominates.
     """
     path = f"{base_dir.rstrip('/')}/{name}.parquet"
-    schema = spark.read.parquet(path).schema
+    batch = spark.read.parquet(path)
     if _is_file(spark, path):
-        return file_stream(spark, base_dir, schema, glob=f"{name}.parquet",
-                           max_files_per_trigger=max_files_per_trigger)
-    return file_stream(spark, path, schema, glob="*.parquet", max_files_per_trigger=max_files_per_trigger)
+        stream = file_stream(spark, base_dir, batch.schema, glob=f"{name}.parquet",
+                             max_files_per_trigger=max_files_per_trigger)
+    else:
+        stream = file_stream(spark, path, batch.schema, glob="*.parquet", max_files_per_trigger=max_files_per_trigger)
+    cores = spark.sparkContext.defaultParallelism
+    if spread and batch.rdd.getNumPartitions() < cores:
+        stream = stream.repartition(cores)
+    return stream
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
