@@ -50,3 +50,12 @@ def test_key_value_and_lag(spark):
     committed = spark.createDataFrame([("t", 0, 3), ("t", 9, 1)], "topic string, partition int, offset long")
     rows = sorted(tuple(r) for r in partition_lag(env, committed).collect())
     assert rows == [("t", 0, 5, 3, 2), ("t", 1, 3, None, None)]
+
+
+def test_replay_from_given_offsets_matches_sql(spark, base):
+    con = duck(base)
+    got = changes.replay_from_offsets(spark, base, starts={0: 5, 2: 40})
+    sql = changes.REPLAY_FROM_OFFSETS_SQL.replace(
+        "FROM change_envelopes",
+        'FROM change_envelopes WHERE NOT ((partition = 0 AND "offset" < 5) OR (partition = 2 AND "offset" < 40))')
+    assert_same(got, con, sql, ordered=True)

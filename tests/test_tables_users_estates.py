@@ -106,3 +106,10 @@ def test_insert_twice_keeps_one_copy(spark, small):
     first = posts.post_insert_with_ids(spark, small, target=target).count()
     again = posts.post_insert_with_ids(spark, small, target=target)
     assert again.count() == first == again.select("new_id").distinct().count()
+
+
+def test_post_read_by_ids(spark, base):
+    state = {r.post_id: r for r in posts.post_read(spark, base).collect()}
+    some = sorted(state)[:3]
+    got = posts.post_read(spark, base, ids=some + [some[0], "no-such-id", some[1].upper()]).collect()
+    assert sorted(r.post_id for r in got) == some
