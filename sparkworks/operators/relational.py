@@ -6,11 +6,14 @@ aggregation: a hot key is collapsed inside each task before the shuffle.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkworks.session import ensure_checkpoint_dir
+
 
 def distinct_on(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, for tables whose rows equal on ``keys`` are exact copies."""
@@ -122,8 +125,6 @@ def attach_to_few(few: DataFrame, dim: DataFrame, on: str, cols: Sequence[str])
     row count) to cut the dimension down map-side, so a large dimension is
     never shuffled for a handful of rows. Keys missing from ``dim`` give null.
     """
-    from sparkworks.session import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(few.sparkSession)
     few = few.checkpoint(eager=True)
     keys = F.broadcast(few.select(on).distinct())
@@ -147,8 +148,6 @@ def sql_over_view(query: str, **tables: DataFrame) -> DataFrame:
     ``query`` names each table as ``{name}``; views get a unique name per call,
     so concurrent jobs in one session never see each other's views.
     """
-    import uuid
-
     if not tables:
         raise ValueError("at least one table is required")
     spark = next(iter(tables.values())).sparkSession
