@@ -2,8 +2,9 @@
 
 Jobs that write intermediate tables, stream checkpoints or sink output need a
 folder every executor can reach. We take it from ``spark.checkpoint.dir`` (the
-cluster's shared checkpoint location) and never fall back to a machine-local
-temporary folder.
+cluster's shared checkpoint location); when a session has none, from a
+``_scratch`` folder under ``spark.sql.warehouse.dir``, the session's shared
+table storage. A machine-local temporary folder is never used.
 """
 
 from __future__ import annotations
@@ -24,10 +25,15 @@ RECOMMENDED_CONF = {
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session, or an error if none is set."""
+    """The shared checkpoint folder named by the session, else a scratch folder in
+    its warehouse; an error if the session names neither."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if warehouse:
+            base = f"{warehouse.rstrip('/')}/_scratch"
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
