@@ -29,6 +29,16 @@ SELECT station_id,
 FROM readings WHERE measure_type IN ('TMIN', 'TMAX') GROUP BY station_id
 """
 
+# Precipitation per station and month: total (tenths of mm), days reported and their share.
+STATION_PRECIPITATION_TOTALS_SQL = """
+WITH d AS (SELECT DISTINCT station_id, ymd, value FROM readings
+           WHERE measure_type = 'PRCP' AND value IS NOT NULL AND ymd IS NOT NULL)
+SELECT station_id, CAST(ymd // 100 AS INTEGER) AS yyyymm, CAST(sum(value) AS BIGINT) AS total_tenths_mm,
+       count(*) AS days_reported,
+       CAST(count(*) AS DOUBLE) / day(last_day(make_date(ymd // 10000, (ymd // 100) % 100, 1))) AS reported_share
+FROM d GROUP BY station_id, ymd // 100, day(last_day(make_date(ymd // 10000, (ymd // 100) % 100, 1)))
+"""
+
 # Days whose TMAX beats every earlier TMAX of the station.
 STATION_RECORD_HIGHS_SQL = """
 WITH t AS (SELECT DISTINCT station_id, ymd, value FROM readings
@@ -72,3 +82,21 @@ def station_temperature_range(spark: SparkSession, base_dir: str, factor: float
     return rows.groupBy("station_id").agg(
         (F.min(F.when(F.col("measure_type") == "TMIN", F.col("value"))) * F.lit(factor)).alias("min_temp_c"),
         (F.max(F.when(F.col("measure_type") == "TMAX", F.col("value"))) * F.lit(factor)).alias("max_temp_c"))
+
+
+def station_precipitation_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station and month (yyyymm): total precipitation in tenths of mm, the
+    number of days with a reported value and their share of the month's days.
+
+    One row per station and day is assumed, as the readings promise; exact
+    repeats count once.
+    """
+    reported = _measure(spark, base_dir, "PRCP").filter(F.col("value").isNotNull() & F.col("ymd").isNotNull())
+    rows = distinct_on(reported, ["station_id", "ymd"])
+    month = F.expr("ymd div 100").cast("int")
+    first = F.try_to_date(F.format_string("%d01", month), "yyyyMMdd")
+    days = F.dayofmonth(F.last_day(first)).alias("_days")
+    per_month = rows.groupBy("station_id", month.alias("yyyymm"), days).agg(
+        F.sum("value").cast("long").alias("total_tenths_mm"), F.count(F.lit(1)).alias("days_reported"))
+    return per_month.select("station_id", "yyyymm", "total_tenths_mm", "days_reported",
+                            (F.col("days_reported") / F.col("_days")).alias("reported_share"))

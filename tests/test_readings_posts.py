@@ -11,6 +11,8 @@ def test_readings_match_sql(spark, base, odd):
         assert_same(readings.station_max_temperature(spark, d), con, readings.STATION_MAX_TEMPERATURE_SQL)
         assert_same(readings.station_record_highs(spark, d), con, readings.STATION_RECORD_HIGHS_SQL)
         assert_same(readings.station_temperature_range(spark, d), con, readings.STATION_TEMPERATURE_RANGE_SQL)
+        assert_same(readings.station_precipitation_totals(spark, d), con,
+                    readings.STATION_PRECIPITATION_TOTALS_SQL)
 
 
 def test_word_counts_match_sql(spark, base):
