@@ -2,12 +2,29 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkworks.llm import simhash
+from sparkworks.llm import packing, risk_rules, simhash
 from sparkworks.sources.tables import read_table
 
 
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents as pieces of 2048-token training sequences."""
+    return packing.pack(read_table(spark, base_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def risk_controlled_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rule metrics and verdict of every document, with cutoffs certified on the labels."""
+    return risk_rules.apply_rules(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
