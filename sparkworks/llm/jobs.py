@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkworks.llm import packing, risk_rules, simhash
+from sparkworks.llm import capture_index, packing, risk_rules, simhash
 from sparkworks.sources.tables import read_table
 
 
@@ -28,3 +28,9 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 def risk_controlled_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rule metrics and verdict of every document, with cutoffs certified on the labels."""
     return risk_rules.apply_rules(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page as read back from WARC archives through their capture index."""
+    return capture_index.archive_and_read_back(read_table(spark, base_dir, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
