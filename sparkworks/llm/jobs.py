@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkworks.llm import capture_index, packing, risk_rules, simhash
+from sparkworks.llm import capture_index, packing, risk_rules, simhash, voronoi
 from sparkworks.sources.tables import read_table
 
 
@@ -34,3 +34,8 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every page as read back from WARC archives through their capture index."""
     return capture_index.archive_and_read_back(read_table(spark, base_dir, "pages")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the largest inner product."""
+    return voronoi.top_k(read_table(spark, base_dir, "embeddings"))
