@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkworks.llm import capture_index, packing, risk_rules, simhash, voronoi
+from sparkworks.llm import capture_index, packing, paragraphs, risk_rules, simhash, voronoi
 from sparkworks.sources.tables import read_table
 
 
@@ -39,3 +39,8 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the largest inner product."""
     return voronoi.top_k(read_table(spark, base_dir, "embeddings"))
+
+
+def repeated_paragraphs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Paragraphs of all documents that repeat one of an earlier document."""
+    return paragraphs.repeated_paragraphs(read_table(spark, base_dir, "documents"))
