@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkworks.llm import capture_index, packing, paragraphs, risk_rules, simhash, voronoi
+from sparkworks.llm import capture_index, packing, paragraphs, risk_rules, simhash, toxicity, voronoi
 from sparkworks.sources.tables import read_table
 
 
@@ -44,3 +44,8 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_paragraphs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Paragraphs of all documents that repeat one of an earlier document."""
     return paragraphs.repeated_paragraphs(read_table(spark, base_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score of every document, learnt from the labels that are not held out."""
+    return toxicity.score_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
