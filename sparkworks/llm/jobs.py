@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sparkworks.llm import capture_index, packing, paragraphs, risk_rules, simhash, toxicity, voronoi
+from sparkworks.llm import (
+    capture_index, licences, packing, paragraphs, pieces, risk_rules, simhash, site_quality, toxicity, voronoi)
 from sparkworks.sources.tables import read_table
 
 
@@ -49,3 +50,25 @@ def repeated_paragraphs(spark: SparkSession, base_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity score of every document, learnt from the labels that are not held out."""
     return toxicity.score_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def site_quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality of every document, from its text and its source and language."""
+    return site_quality.assess(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def piece_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, checked to decode to its text."""
+    return pieces.encode_texts(read_table(spark, base_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence of every document that has one or lies below a licence file.
+
+    A document's path is its source, its language and its id.
+    """
+    path = F.concat_ws("/", F.coalesce("source", F.lit("-")), F.coalesce("lang", F.lit("-")), "doc_id")
+    found = licences.scan(read_table(spark, base_dir, "documents").select(path.alias("path"), "text"))
+    last = lambda c: F.substring_index(c, "/", -1).cast("long")
+    return found.select(last("path").alias("doc_id"), "licence", "similarity", "source",
+                        last("licence_path").alias("licence_doc_id"), "path")

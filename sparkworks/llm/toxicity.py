@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from sparkworks.llm.common import materialize, text_bytes
-from sparkworks.llm.gru import BUCKETS, SIZE, TRIGRAMS, Network, features, words_of
+from sparkworks.llm.gru import BUCKETS, SIZE, TRIGRAMS, Network, features, sigmoid, words_of
 
 WINDOW, STEP = 64, 48
 #: Labelled documents that the network and the calibration see at most, and windows of each for training.
@@ -78,38 +78,39 @@ def train(sample: DataFrame) -> Network | None:
     return network
 
 
-def highest_logits(docs: DataFrame, network: Network) -> DataFrame:
-    """``doc_id``, the highest ``logit`` of any window (null without words) and the number of ``windows``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, inputs = Words(), np.zeros((2, KNOWN_WORDS, 3 * SIZE), np.float32)
-        filled = 0
-        for batch in batches:
-            logits, counts = [], []
-            for text in in_parts(text_bytes(batch["text"])):
-                if len(words) > KNOWN_WORDS // 2:
-                    words, filled = Words(), 0
-                windows = [words.windows(t) for t in text]
-                if len(words) >= inputs.shape[1]:  # one text alone may bring more words
-                    inputs = np.concatenate([inputs, np.zeros((2, len(words), 3 * SIZE), np.float32)], 1)
-                new = np.array(words.found, np.int64).reshape(-1, 1 + TRIGRAMS)
-                inputs[:, filled:filled + len(new)] = network.inputs(network.vectors(new))
-                filled += len(new)
-                words.found = []
-                sizes = np.array([len(w) for w in windows])
-                every = np.concatenate(windows)
-                found = np.concatenate([network.forward(inputs, every[k:k + WINDOWS_AT_ONCE])
-                                        for k in range(0, len(every), WINDOWS_AT_ONCE)] or [np.zeros(0)])
-                top = np.full(len(text), np.nan)
-                if len(every):
-                    top[sizes > 0] = np.maximum.reduceat(found, (np.cumsum(sizes) - sizes)[sizes > 0])
-                logits.append(top)
-                counts.append(sizes)
-            if logits:
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"], pa.array(np.concatenate(logits), pa.float64(), from_pandas=True),
-                     pa.array(np.concatenate(counts), pa.int64())], ["doc_id", "logit", "windows"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, logit double, windows long")
+class Reader:
+    """Runs the network over whole texts, remembering what each word feeds it."""
+
+    def __init__(self, network: Network):
+        self.network = network
+        self.forget()
+
+    def forget(self) -> None:
+        self.words, self.filled = Words(), 0
+        self.inputs = np.zeros((2, KNOWN_WORDS, 3 * SIZE), np.float32)
+
+    def highest(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Highest logit of any window of each text (NaN without words), and its number of windows."""
+        parts = [self.read(part) for part in in_parts(texts)]
+        return tuple(np.concatenate(x) for x in zip(*parts)) if parts else (np.zeros(0), np.zeros(0, np.int64))
+
+    def read(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.words) > KNOWN_WORDS // 2:
+            self.forget()
+        windows = [self.words.windows(t) for t in texts]
+        new = np.array(self.words.found, np.int64).reshape(-1, 1 + TRIGRAMS)
+        self.words.found, end = [], self.filled + len(new)
+        if end > self.inputs.shape[1]:  # one text alone may bring more words
+            self.inputs = np.concatenate([self.inputs, np.zeros((2, end, 3 * SIZE), np.float32)], 1)
+        self.inputs[:, self.filled:end] = self.network.inputs(self.network.vectors(new))
+        self.filled = end
+        sizes, every = np.array([len(w) for w in windows]), np.concatenate(windows)
+        top = np.full(len(texts), np.nan)
+        if len(every):
+            logits = np.concatenate([self.network.forward(self.inputs, every[k:k + WINDOWS_AT_ONCE])
+                                     for k in range(0, len(every), WINDOWS_AT_ONCE)])
+            top[sizes > 0] = np.maximum.reduceat(logits, (np.cumsum(sizes) - sizes)[sizes > 0])
+        return top, sizes
 
 
 def in_parts(texts: list[bytes], size: int = 1 << 18) -> Iterator[list[bytes]]:
@@ -148,14 +149,25 @@ def calibrate(rows: list[tuple[float, int, int]], rate: float) -> np.ndarray:
     return weights
 
 
-def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Toxicity of every row of ``docs`` (``doc_id``, ``text``), learnt from ``labels`` (``doc_id``, ``toxic``).
+class Model:
+    """A fitted network with its calibration; without one, every text scores ``rate``."""
 
-    Returns ``doc_id``, ``held_out``, ``score`` from 0 to 1 and ``predicted`` (1 from
-    0.5 on). Texts without words, null ones included, score the share of toxic
-    labels, and so does everything if the labels do not hold both kinds. A repeated
-    label counts once, as toxic if any says so. Rows without a doc_id are scored, never learnt from.
-    """
+    def __init__(self, rate: float, network: Network | None):
+        self.rate, self.network, self.weights = rate, network, None
+
+    def reader(self) -> Reader | None:
+        return self.network and Reader(self.network)
+
+    def scores(self, reader: Reader | None, texts: list[bytes]) -> np.ndarray:
+        if reader is None:
+            return np.full(len(texts), self.rate)
+        top, sizes = reader.highest(texts)
+        total = self.weights[0] + self.weights[1] * top + self.weights[2] * np.log(np.maximum(sizes, 1))
+        return np.where(np.isnan(top), self.rate, sigmoid(total))
+
+
+def fit(docs: DataFrame, labels: DataFrame) -> Model:
+    """Learn from the labelled documents that are not held out."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     known = (labels.where("toxic is not null and doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
              .agg(F.max("toxic").cast("int").alias("toxic")).withColumn("fold", fold()).where("fold > 0"))
@@ -163,25 +175,53 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     chosen = (known.where("fold > 1").orderBy(order).limit(TRAINING)
               .union(known.where("fold = 1").orderBy(order).limit(CALIBRATION)))
     sample = materialize(docs.join(F.broadcast(chosen), "doc_id"), "toxicity-sample")
-    rate = sample.agg((F.sum("toxic") + 1) / (F.count("*") + 2)).first()[0]
-    network = train(sample.where("fold > 1"))
-    held_out = F.coalesce(fold() == 0, F.lit(False)).alias("held_out")
-    if network is None:
-        score = F.lit(float(rate))
-        return docs.select("doc_id", held_out, score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
-    checked = highest_logits(sample.where("fold = 1"), network).join(F.broadcast(chosen), "doc_id")
-    weights = calibrate([(r.logit, r.windows, r.toxic) for r in checked.where("logit is not null").collect()], rate)
-    total = F.lit(float(weights[0])) + float(weights[1]) * F.col("logit") + float(weights[2]) * F.log("windows")
-    scored = highest_logits(docs, network).select(
-        "doc_id", held_out, F.coalesce(1 / (1 + F.exp(-total)), F.lit(float(rate))).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    rate = float(sample.agg((F.coalesce(F.sum("toxic"), F.lit(0)) + 1) / (F.count("*") + 2)).first()[0])
+    model = Model(min(rate, 0.49), train(sample.where("fold > 1")))
+    network = model.network
 
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = Reader(network)
+        for batch in batches:
+            top, sizes = reader.highest(text_bytes(batch["text"]))
+            yield pa.RecordBatch.from_arrays([pa.array(top), pa.array(sizes, pa.int64()), batch["toxic"]],
+                                             ["logit", "windows", "toxic"])
 
-def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents predicted toxic; columns unchanged.
+    if network:
+        checked = (sample.where("fold = 1").select("text", "toxic")
+                   .mapInArrow(check, "logit double, windows long, toxic int").where("not isnan(logit)"))
+        model.weights = calibrate([tuple(r) for r in checked.collect()], rate)  # CALIBRATION rows at most
+    return model
+
+
+def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Toxicity of every row of ``docs`` (``doc_id``, ``text``), learnt from ``labels`` (``doc_id``, ``toxic``).
 
-    Rows that share a doc_id go together if any of them is predicted toxic.
+    Returns ``doc_id``, ``held_out``, ``score`` from 0 to 1 and ``predicted`` (1 from
+    0.5 on). Texts without words, null ones included, score the share of toxic
+    labels, and so does everything if the labels do not hold both kinds. A repeated
+    label counts once, as toxic if any says so. Rows without a doc_id are scored, never learnt from.
     """
-    toxic = score_documents(docs, labels).where("predicted = 1 and doc_id is not null").select("doc_id").distinct()
-    toxic = materialize(toxic.withColumnRenamed("doc_id", "toxic_id"), "toxic-documents")
-    return docs.join(toxic, F.col("doc_id").cast("long") == F.col("toxic_id"), "left_anti")
+    model = fit(docs, labels)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = model.reader()
+        for batch in batches:
+            scores = model.scores(reader, text_bytes(batch["text"]))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["held_out"], pa.array(scores, pa.float64()),
+                                              pa.array(scores >= 0.5).cast(pa.int32())],
+                                             ["doc_id", "held_out", "score", "predicted"])
+
+    return (docs.select(F.col("doc_id").cast("long"), F.coalesce(fold() == 0, F.lit(False)).alias("held_out"), "text")
+            .mapInArrow(run, "doc_id long, held_out boolean, score double, predicted int"))
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text is not predicted toxic; columns unchanged."""
+    model = fit(docs, labels)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = model.reader()
+        for batch in batches:
+            yield batch.filter(pa.array(model.scores(reader, text_bytes(batch["text"])) < 0.5))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -60,6 +60,8 @@ def test_learns_and_scores_odd_rows(spark, monkeypatch):
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 5 == 0) for r in known)
     held = [r.predicted == (r.doc_id % 5 == 0) for r in known if r.held_out]
     assert sum(held) >= 0.95 * len(held)
+    left = toxicity.without_toxic(docs, labels)
+    assert left.dtypes == docs.dtypes and left.count() == sum(r.predicted == 0 for r in got)
     one_kind = toxicity.score_documents(docs, labels.where("toxic = 0"))
     assert one_kind.where("predicted = 1").count() == 0 and one_kind.count() == len(got)
     assert toxicity.score_documents(docs.limit(0), labels).count() == 0
