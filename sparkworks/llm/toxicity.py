@@ -19,7 +19,7 @@ from sparkworks.llm.gru import BUCKETS, SIZE, TRIGRAMS, Network, features, sigmo
 
 WINDOW, STEP = 64, 48
 #: Labelled documents that the network and the calibration see at most, and windows of each for training.
-TRAINING, CALIBRATION, WINDOWS_EACH = 4000, 2000, 8
+TRAINING, CALIBRATION, WINDOWS_EACH = 8000, 3000, 8
 FIT_STEPS = 300
 KNOWN_WORDS = 300_000
 WINDOWS_AT_ONCE = 512
@@ -72,9 +72,21 @@ def train(sample: DataFrame) -> Network | None:
         return None
     words = Words()
     windows = np.concatenate([words.windows(bytes(r[2])) for r in rows])
-    network, found = Network(), np.array(words.found)
-    network.start_from_odds(found, windows, labels, np.array([r[0] for r in rows]))
-    network.fit(found, windows, labels, FIT_STEPS)
+    found, documents = np.array(words.found), np.array([r[0] for r in rows])
+    first = Network()
+    first.start_from_odds(found, windows, labels, documents)
+    first.fit(found, windows, labels, FIT_STEPS // 3)
+    # Most windows of a toxic document are harmless: learn again from its most toxic third alone.
+    logits = np.concatenate([first.forward(first.inputs(first.vectors(found)), windows[k:k + WINDOWS_AT_ONCE])
+                             for k in range(0, len(windows), WINDOWS_AT_ONCE)])
+    order = np.lexsort((-logits, documents))
+    rank = np.empty(len(order), int)
+    rank[order] = np.arange(len(order)) - np.searchsorted(documents, documents[order])
+    size = np.searchsorted(documents, documents, "right") - np.searchsorted(documents, documents)
+    kept = (labels == 0) | (3 * rank < size)
+    network = Network()
+    network.start_from_odds(found, windows[kept], labels[kept], documents[kept])
+    network.fit(found, windows[kept], labels[kept], FIT_STEPS)
     return network
 
 
