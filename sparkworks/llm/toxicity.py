@@ -19,7 +19,7 @@ from sparkworks.llm.gru import BUCKETS, SIZE, TRIGRAMS, Network, features, sigmo
 
 WINDOW, STEP = 64, 48
 #: Labelled documents that the network and the calibration see at most, and windows of each for training.
-TRAINING, CALIBRATION, WINDOWS_EACH = 8000, 3000, 8
+TRAINING, CALIBRATION, WINDOWS_EACH = 6000, 3000, 8
 FIT_STEPS = 300
 KNOWN_WORDS = 300_000
 WINDOWS_AT_ONCE = 512
