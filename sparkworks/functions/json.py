@@ -14,8 +14,14 @@ INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parse(col: Column) -> Column:
-    """Variant of the JSON text, null when it is not valid JSON."""
-    return F.try_parse_json(col)
+    """Variant of the JSON text, null when it is not valid JSON.
+
+    The parser stops after the first value, so text behind it would pass. Only a
+    text that is a single value parses both as an object's field and as an array's element.
+    """
+    field_value = F.try_parse_json(F.concat(F.lit('{"v":'), col, F.lit("}")))
+    element = F.try_parse_json(F.concat(F.lit("["), col, F.lit("]")))
+    return F.when(field_value.isNotNull() & element.isNotNull(), F.try_parse_json(col))
 
 
 def field(v: Column, path: str) -> Column:
@@ -50,7 +56,7 @@ def flag_label(v: Column, path: str = "$.bot") -> Column:
     t = kind(f)
     is_bot = (F.when(t == "BOOLEAN", F.try_variant_get(f, "$", "boolean"))
               .when(t == "STRING", F.try_variant_get(f, "$", "string") == F.lit("true"))
-              .when(t.isin(*INTEGER_TYPES), F.try_variant_get(f, "$", "decimal(38,0)") != 0)
+              .when(t.isin(*INTEGER_TYPES) | t.rlike(r"^DECIMAL\(\d+,0\)$"), F.try_variant_get(f, "$", "decimal(38,0)") != 0)
               .otherwise(F.lit(False)))
     return (F.when(~is_object(v) | f.isNull(), F.lit(""))
             .when(F.coalesce(is_bot, F.lit(False)), F.lit("bot"))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # HOST IDENT USER [dd/Mon/yyyy:HH:MM:SS +hhmm] "REQUEST" STATUS SIZE, then optionally " anything".
 ACCESS_LOG_PATTERN = (
-    r'^(\S+) (\S+) (\S+) \[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\] '
-    r'"([^"]*)" (\d{3}) (\d+|-)( .*)?$'
+    r'(?s)^(\S+) (\S+) (\S+) \[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\] '
+    r'"(.*?)" (\d{3}) (\d+|-)( .*)?\z'
 )
 
 

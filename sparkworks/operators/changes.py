@@ -89,9 +89,9 @@ def replay_from(envelopes: DataFrame, starts: DataFrame | None) -> DataFrame:
     the earliest offset; it has one row per partition, so broadcasting it is
     bounded by the partition count.
     """
-    rows = distinct_envelopes(envelopes)
+    rows = envelopes
     if starts is not None:
         s = F.broadcast(starts.select(F.col("partition").alias("_p"), F.col("start").alias("_s")))
         rows = (rows.join(s, rows["partition"] == s["_p"], "left")
                 .filter(F.col("_s").isNull() | (F.col("offset") >= F.col("_s"))).drop("_p", "_s"))
-    return rows.select(*ENVELOPE_COLUMNS).orderBy("partition", "offset")
+    return distinct_envelopes(rows).select(*ENVELOPE_COLUMNS).orderBy("partition", "offset")

@@ -81,7 +81,7 @@ def post_state(spark: SparkSession, base_dir: str) -> DataFrame:
     base = read_table(spark, base_dir, "posts")
     changes = read_table(spark, base_dir, "post_changes")
     return apply_changes(base, changes, "post_id", ["changed_at", "change_id"], POST_FIELDS,
-                         base_time="created_at", change_id="change_id")
+                         base_time="created_at")
 
 
 def post_apply_changes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -149,7 +149,8 @@ def record_highs_state(floor: int | None = 0):
 
 def stream_record_highs(messages: DataFrame, floor: int | None = 0) -> DataFrame:
     """Running-maximum replies of Maximum calls with one number of state per call."""
-    rows = messages.filter(F.col("method") == "Maximum").select("call_id", "seq", "number", "received_at")
+    # A null among the numbers would turn them into doubles in pandas.
+    rows = messages.filter((F.col("method") == "Maximum") & F.col("number").isNotNull()).select("call_id", "seq", "number", "received_at")
     return rows.groupBy("call_id").applyInPandasWithState(
         record_highs_state(floor), RECORD_HIGHS_SCHEMA, RECORD_HIGHS_STATE, "append",
         GroupStateTimeout.NoTimeout)
