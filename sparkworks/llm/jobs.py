@@ -43,8 +43,8 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def repeated_paragraphs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Paragraphs of all documents that repeat one of an earlier document."""
-    return paragraphs.repeated_paragraphs(read_table(spark, base_dir, "documents"))
+    """Paragraphs and passages of all documents that repeat one of an earlier document."""
+    return paragraphs.all_repeats(read_table(spark, base_dir, "documents"))
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:

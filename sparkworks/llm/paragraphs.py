@@ -5,6 +5,7 @@ MinHash signature cut into bands; paragraphs that share a band are candidates, a
 the exact Jaccard similarity of their shingle sets decides. Similar paragraphs form
 clusters by connected components, and every paragraph but the first of its cluster
 counts as repeated. Equal paragraphs are one class throughout, so copies cost nothing.
+Passages that repeat in the middle of other text are found in what is left.
 """
 
 from __future__ import annotations
@@ -14,10 +15,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from sparkworks.llm.common import materialize
 from sparkworks.llm.components import connected_components
+from sparkworks.llm.passages import cut_spans, repeated_passages
 
 SHINGLE = 5
 #: Larger buckets are cut into blocks of about this many paragraphs.
@@ -181,20 +183,49 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, min_words: int
                     "cluster_size"))
 
 
+def rewritten(docs: DataFrame, found: DataFrame, text: Column) -> DataFrame:
+    """``docs`` with ``text`` where ``found`` has the document; ``row`` holds it as it was.
+
+    All rows and columns stay; ``n_chars``, if there is one, follows the new text.
+    """
+    found = found.withColumnsRenamed({"doc_id": "id", "text_hash": "hash"}).withColumn("found", F.lit(True))
+    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    joined = row.join(found, F.col("row.doc_id").cast("long").eqNullSafe(F.col("id"))
+                      & (F.xxhash64("row.text") == F.col("hash")), "left")
+    joined = joined.select("row", "found", F.when(F.col("found"), text).otherwise(F.col("row.text")).alias("new_text"))
+    changed = {"text": F.col("new_text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(F.col("found"), F.length("new_text")).otherwise(F.col("row.n_chars")).cast(
+            docs.schema["n_chars"].dataType)
+    return joined.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
+
+
+def listed_lines(repeats: DataFrame) -> DataFrame:
+    return materialize(repeats.groupBy("doc_id", "text_hash").agg(F.collect_set("number").alias("numbers")), "repeated-lines")
+
+
+def all_repeats(docs: DataFrame, similarity: float = 0.8, min_words: int = 25) -> DataFrame:
+    """Repeated paragraphs of ``docs``, and passages repeated within the other ones.
+
+    Returns ``doc_id``, ``start``, ``length``, ``n_words``, ``kept_doc_id``, ``kept_start`` and
+    ``kind`` (``paragraph`` or ``passage``); see ``repeated_paragraphs`` and ``repeated_passages``.
+    """
+    repeats = materialize(repeated_paragraphs(docs, similarity, min_words), "repeated-paragraphs")
+    blank = F.transform(F.split("row.text", "\n", -1), lambda line, n: F.when(
+        F.array_contains("numbers", n.cast("long")), F.repeat(F.lit(" "), F.length(line))).otherwise(line))
+    rest = rewritten(docs.select("doc_id", "text"), listed_lines(repeats), F.array_join(blank, "\n"))
+    columns = ["doc_id", "start", "length", "n_words", "kept_doc_id", "kept_start"]
+    return (repeats.select(*columns, F.lit("paragraph").alias("kind"))
+            .union(repeated_passages(rest).select(*columns, F.lit("passage").alias("kind"))))
+
+
 def without_repeats(docs: DataFrame, similarity: float = 0.8, min_words: int = 25) -> DataFrame:
-    """``docs`` with repeated paragraphs cut from ``text``; all rows and columns stay.
+    """``docs`` with repeated paragraphs and passages cut from ``text``; all rows and columns stay.
 
     ``n_chars``, if there is one, follows the new text.
     """
-    repeats = (repeated_paragraphs(docs, similarity, min_words).groupBy("doc_id", "text_hash")
-               .agg(F.collect_set("number").alias("numbers")))
-    repeats = materialize(repeats.withColumnsRenamed({"doc_id": "id", "text_hash": "hash"}), "repeats")
-    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    cut = row.join(repeats, F.col("row.doc_id").cast("long").eqNullSafe(F.col("id"))
-                   & (F.xxhash64("row.text") == F.col("hash")), "left")
     rest = F.array_join(F.filter(F.split("row.text", "\n", -1),
                                  lambda _, n: ~F.array_contains("numbers", n.cast("long"))), "\n")
-    text = F.when(F.col("numbers").isNull(), F.col("row.text")).otherwise(rest)
-    changed = {"text": text, "n_chars": F.when(F.col("numbers").isNull(), F.col("row.n_chars")).otherwise(
-        F.length(text)).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {"text": text}
-    return cut.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
+    docs = materialize(rewritten(docs, listed_lines(repeated_paragraphs(docs, similarity, min_words)), rest), "without-lines")
+    spans = repeated_passages(docs).groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "length")).alias("spans"))
+    return rewritten(docs, materialize(spans, "repeated-passages"), cut_spans("row.text", "spans"))
