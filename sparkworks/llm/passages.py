@@ -9,7 +9,6 @@ compared with those in the first document, which gives the exact ends of the pas
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,12 +38,24 @@ class WordCodes(dict):
         return code
 
     def of(self, text: str | None) -> np.ndarray:
-        return np.array([self[w] for w in (text or "").lower().split()], np.uint64)
+        words = (text or "").lower().split()
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+
+
+#: For each code point up to the last white space, and one more for all others, whether it is white space.
+WHITE = np.array([chr(i).isspace() for i in range(0x3002)])
+
+
+def word_bounds(text: str) -> np.ndarray:
+    """Start and end of each word, as ``str.split`` finds them."""
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    inside = np.concatenate(([False], ~WHITE[np.minimum(points, len(WHITE) - 1)], [False]))
+    return np.flatnonzero(inside[1:] != inside[:-1]).astype(np.int32).reshape(-1, 2)
 
 
 def run_codes(words: np.ndarray) -> np.ndarray:
     """A code for each run of ``SHINGLE`` words, put together from runs of 1, 2, 4, ... words."""
-    n, codes, width, done, part = len(words) - SHINGLE + 1, np.zeros(0, np.uint64), 1, 0, words
+    n, width, done, part = len(words) - SHINGLE + 1, 1, 0, words
     codes = np.zeros(n, np.uint64)
     while True:
         if SHINGLE & width:
@@ -75,12 +86,12 @@ def anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     codes = run_codes(words)
     least = running(np.minimum, codes, REACH)
     edge = np.zeros(REACH - 1, np.uint64)
-    chosen = running(np.maximum, np.concatenate((edge, least, edge)), REACH) == codes
-    # In a word said over and over, every run is the same: a few of them do.
-    same = np.zeros(len(codes), bool)
-    same[1:-1] = (codes[1:-1] == codes[:-2]) & (codes[1:-1] == codes[2:])
-    place = np.flatnonzero(chosen & ~(same & (np.arange(len(codes)) % REACH > 0)))
-    return place, codes[place]
+    place = np.flatnonzero(running(np.maximum, np.concatenate((edge, least, edge)), REACH) == codes)
+    # Where a few words are said over and over, the same runs come again and again: some of them do.
+    code, block = codes[place], place // REACH
+    needed = np.ones(len(place), bool)
+    needed[1:-1] = (code[1:-1] != code[:-2]) | (code[1:-1] != code[2:]) | (block[1:-1] != block[:-2])
+    return place[needed], code[needed]
 
 
 def found_anchors(docs: DataFrame) -> DataFrame:
@@ -111,7 +122,7 @@ def surroundings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         codes, steps = WordCodes(), np.arange(REACH + 1)
         for batch in batches:
             for doc_id, text_hash, text, places in zip(*[batch[c].to_pylist() for c in ("doc_id", "text_hash", "text", "places")]):
-                bounds = np.array([m.span() for m in re.finditer(r"\S+", text)], np.int32)
+                bounds = word_bounds(text)
                 words, places = codes.of(text).astype(np.uint32) | np.uint32(1), np.unique(places)
                 for k in range(0, len(places), 4096):
                     place = places[k:k + 4096, None]

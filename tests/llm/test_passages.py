@@ -13,7 +13,13 @@ def test_equal_runs_share_an_anchor():
             rng.integers(1, 2**63, rng.integers(0, 80), np.uint64), shared,
             rng.integers(1, 2**63, rng.integers(0, 80), np.uint64))))[1].tolist()) for _ in range(2)]
         assert codes[0] & codes[1]
-    assert len(passages.anchors(np.full(10_000, 7, np.uint64))[0]) < 1000
+    for said in ([7], [7, 8], [7, 8, 9]):  # over and over
+        assert len(passages.anchors(np.resize(np.array(said, np.uint64), 10_000))[0]) < 1000
+
+
+def test_word_bounds():
+    for text in ("", " ", "a", " añ\u3000b\x1c😀c\x85\n ", "la la"):
+        assert [text[a:b] for a, b in passages.word_bounds(text)] == text.split()
 
 
 def test_repeats_within_other_text(spark):
