@@ -64,7 +64,7 @@ def split_key_value(lines: DataFrame, col: str = "value", sep: str = ":") -> Dat
     ok = F.coalesce(at > 0, F.lit(False))
     return lines.select(
         F.when(ok, F.substring(line, F.lit(1), at - 1)).alias("key"),
-        F.when(ok, F.expr(f"substr({col}, instr({col}, '{sep}') + {len(sep)})")).alias("value"),
+        F.when(ok, F.substring(line, at + len(sep), F.length(line))).alias("value"),
         (~ok).alias("rejected"))
 
 

@@ -59,3 +59,10 @@ def test_replay_from_given_offsets_matches_sql(spark, base):
         "FROM change_envelopes",
         'FROM change_envelopes WHERE NOT ((partition = 0 AND "offset" < 5) OR (partition = 2 AND "offset" < 40))')
     assert_same(got, con, sql, ordered=True)
+
+
+def test_separators_are_taken_literally(spark):
+    for sep in ("'", "\\", "=>"):
+        lines = spark.createDataFrame([(f"key{sep}a{sep}b",), (f"key{sep}",), ("none",), (None,)], "value string")
+        assert [tuple(r) for r in split_key_value(lines, sep=sep).collect()] == [
+            ("key", f"a{sep}b", False), ("key", "", False), (None, None, True), (None, None, True)]
