@@ -1,13 +1,19 @@
-"""Licences of files, from notices in their text and from licence files above them.
+"""Licences of files, from licence texts and notices in them and from licence files above them.
 
-Lines and whole texts are compared with licence notices by the cosine of their TF-IDF
-vectors. A file whose whole text resembles a notice is a licence file and speaks for its
-directory; files without a notice of their own take the licence of the nearest
-directory above them that has one. Everything is a DataFrame expression.
+Whole texts, single lines and runs of words are compared with licence texts, standard
+headers and one-line notices by the cosine of their TF-IDF vectors. A file whose whole
+text resembles one is a licence file and speaks for its directory; files that state no
+licence of their own take that of the nearest directory above them that has one.
+Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+from importlib.resources import files as resources
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from sparkworks.llm.common import materialize
@@ -27,29 +33,123 @@ NOTICES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
+GNU_HEADER = """This {what} is free software: you can redistribute it and/or modify it under the terms of the
+GNU {name} as published by the Free Software Foundation, either version {version} of the License, or (at your option)
+any later version. This {what} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details.
+You should have received a copy of the GNU {name} along with this {what}. If not, see https://www.gnu.org/licenses/."""
+#: The headers that licences recommend for source files.
+HEADERS = {
+    "GPL-2.0": GNU_HEADER.format(what="program", name="General Public License", version="2"),
+    "GPL-3.0": GNU_HEADER.format(what="program", name="General Public License", version="3"),
+    "LGPL-2.1": GNU_HEADER.format(what="library", name="Lesser General Public License", version="2.1"),
+    "LGPL-3.0": GNU_HEADER.format(what="program", name="Lesser General Public License", version="3"),
+    "AGPL-3.0": GNU_HEADER.format(what="program", name="Affero General Public License", version="3"),
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
+"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
+specific language governing permissions and limitations under the License.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
+MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+}
 BREAKS = r"[^\p{L}\p{N}]+"
+#: Longer licence texts are looked for within other text by their first words, this many.
+OPENING = 250
 
 
 def terms(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), BREAKS), lambda t: t != "")
 
 
-def weigh_notices(texts: DataFrame, notices: dict[str, str]) -> DataFrame:
-    """Weight of each term in each notice, by how few of all ``texts`` have the term.
+def licence_texts() -> dict[str, str]:
+    """Full texts of common licences, by SPDX identifier.
 
-    Returns ``licence``, ``term``, ``idf``, ``weight`` (the notice's vector has length 1).
+    AGPL-3.0, CC-BY-4.0 and CC-BY-NC-4.0 are pieced together from GPL-3.0 and CC-BY-SA-4.0:
+    close enough to compare with, but not for handing on as the licence.
     """
-    named = texts.sparkSession.createDataFrame(list(notices.items()), "licence string, notice string")
-    counted = (named.select("licence", F.explode(terms(F.col("notice"))).alias("term"))
-               .groupBy("licence", "term").agg(F.count("*").alias("tf")))
-    vocabulary = [r.term for r in counted.select("term").distinct().collect()]  # the notices' own words
-    found = (texts.select(F.explode(F.array_intersect(terms(F.col("text")), F.array(*map(F.lit, vocabulary)))).alias("term"))
+    folder = resources("sparkworks.llm") / "licence_texts"
+    return {x.name.removesuffix(".txt"): x.read_text("utf-8") for x in folder.iterdir() if x.name.endswith(".txt")}
+
+
+def templates(notices: dict[str, str]) -> list[tuple[str, bool, str]]:
+    """Licence, whether it is (the opening of) the licence's own text, and wording of each template."""
+    texts = licence_texts()
+    openings = {k: " ".join(t.split()[:OPENING]) for k, t in texts.items() if len(t.split()) > OPENING}
+    return [(licence, own, text) for own, group in ((True, texts), (True, openings), (False, HEADERS), (False, notices))
+            for licence, text in sorted(group.items())]
+
+
+def damped(count: str) -> Column:
+    """Weight of a term's count: words that any long text repeats must not decide."""
+    return 1 + F.log(count)
+
+
+def weigh_templates(texts: DataFrame, known: list[tuple[str, bool, str]]) -> DataFrame:
+    """Weight of each term in each template, by how few of all ``texts`` have the term.
+
+    Returns ``template``, ``licence``, ``own``, ``n_words``, ``term``, ``places`` (in words),
+    ``idf`` and ``weight`` (the template's vector has length 1).
+    """
+    named = texts.sparkSession.createDataFrame([(i, *t) for i, t in enumerate(known)],
+                                               "template int, licence string, own boolean, text string")
+    counted = (named.select("template", "licence", "own", F.posexplode(terms(F.col("text"))).alias("place", "term"))
+               .groupBy("template", "licence", "own", "term")
+               .agg(F.count("*").alias("tf"), F.collect_list("place").alias("places")))
+    vocabulary = [r.term for r in counted.select("term").distinct().collect()]  # the templates' own words
+    found = (texts.select(F.explode(F.array_intersect(terms(F.col("text")), listed(vocabulary))).alias("term"))
              .groupBy("term").agg(F.count("*").alias("df")))
     n = texts.count()
-    vector = Window.partitionBy("licence")
+    value, vector = damped("tf") * F.col("idf"), Window.partitionBy("template")
     return (counted.join(found, "term", "left")
             .withColumn("idf", F.log((F.lit(n) + 2) / (F.coalesce("df", F.lit(0)) + 1)))
-            .withColumn("weight", F.col("tf") * F.col("idf") / F.sqrt(F.sum((F.col("tf") * F.col("idf")) ** 2).over(vector))))
+            .withColumn("n_words", F.sum("tf").over(vector))
+            .withColumn("weight", value / F.sqrt(F.sum(value ** 2).over(vector)))
+            .drop("tf", "df"))
+
+
+def listed(words: Iterable[str]) -> Column:
+    """The words as one constant array."""
+    return F.split(F.lit(" ".join(sorted(words))), " ")
+
+
+def may_match(weights: DataFrame, similarity: float) -> Column:
+    """Whether ``text`` has enough of some template's words to reach the similarity.
+
+    The lightest words of a template give at most half of the squared similarity, so the
+    others must give the rest: at least as many of them as the heaviest ones that do.
+    """
+    half = similarity ** 2 / 2 - 1e-9
+    by_weight = Window.partitionBy("template").orderBy("weight", "term")
+    heavy = (weights.withColumn("below", F.sum(F.col("weight") ** 2).over(by_weight)).where(F.col("below") > half)
+             .withColumn("above", F.sum(F.col("weight") ** 2).over(
+                 Window.partitionBy("template").orderBy(F.desc("weight"), F.desc("term"))) - F.col("weight") ** 2)
+             .groupBy("template").agg(F.collect_list("term").alias("terms"), F.count_if(F.col("above") < half).alias("least")))
+    groups: dict[int, set[str]] = {}
+    for row in heavy.collect():  # one row for each template
+        groups.setdefault(min(1 << row.least.bit_length() - 1, 16), set()).update(row.terms)
+    # Within exists() the text is split into terms once for all groups.
+    return F.exists(F.array(terms(F.col("text"))), lambda t: reduce(or_, [
+        F.size(F.array_intersect(t, listed(words))) >= least for least, words in sorted(groups.items())]))
+
+
+def runs(near: DataFrame, weights: DataFrame, similarity: float) -> DataFrame:
+    """Runs of words of ``near`` that are as long as a template and may resemble it, word by word.
+
+    A run can only reach the similarity with one of the template's heavier words, so runs
+    start where such a word has its place in the template. Starts of long runs are rounded to
+    an eighth of the length.
+    """
+    light = Window.partitionBy("template").orderBy("weight", "term")
+    telling = (weights.where(F.col("n_words") <= 2 * OPENING).withColumn("reach", F.sqrt(F.sum(F.col("weight") ** 2).over(light)))
+               .where(F.col("reach") >= similarity - 1e-9).select("term", "n_words", F.explode("places").alias("place")))
+    words = near.select("path", "copy", F.posexplode(terms(F.col("text"))).alias("at", "term"))
+    step = F.greatest(F.floor(F.col("n_words") / 8), F.lit(1))
+    start = F.greatest(F.round((F.col("at") - F.col("place")) / step) * step, F.lit(0)).cast("int")
+    starts = words.join(F.broadcast(telling), "term").select("path", "copy", start.alias("start"), "n_words").distinct()
+    return (starts.withColumn("at", F.explode(F.sequence("start", F.col("start") + F.col("n_words") - 1)))
+            .join(words, ["path", "copy", "at"])
+            .select("path", "copy", F.lit(0).alias("line"), "start", F.col("n_words").alias("width"), "term"))
 
 
 def scan(files: DataFrame, similarity: float = 0.6, notices: dict[str, str] = NOTICES) -> DataFrame:
@@ -57,34 +157,35 @@ def scan(files: DataFrame, similarity: float = 0.6, notices: dict[str, str] = NO
 
     Returns ``path``, ``licence``, ``similarity``, ``source`` (``notice``, ``file`` or
     ``inherited``) and ``licence_path``, the file that states it. Repeated rows count
-    once. A text or line is like a notice from a cosine of ``similarity`` on; words outside
-    all notices weigh as much as the average word inside. Of equally similar notices
+    once. A text, line or run of words is like a licence text, header or notice from a cosine of
+    ``similarity`` on; words outside all of them weigh as much as the average word inside.
+    A licence's own text outweighs notices that name one. Of equally similar ones
     the one first by name wins, of several licence files in a directory the most similar,
     then the first path. Null texts hold no notice; null paths neither take nor give a licence.
     """
     files = files.where("path is not null").select("path", F.coalesce("text", F.lit("")).alias("text"))
-    weights = materialize(weigh_notices(files, notices), "notice-weights")
-    # Without these terms the rest of a notice's vector is too short to reach the similarity.
-    light = Window.partitionBy("licence").orderBy("weight", "term")
-    telling = [r.term for r in weights.withColumn("reach", F.sqrt(F.sum(F.col("weight") ** 2).over(light)))
-               .where(F.col("reach") >= similarity - 1e-9).select("term").distinct().collect()]
-    rarity = dict(map(tuple, weights.select("term", "idf").distinct().collect()))  # the notices' own words
-    other = sum(rarity.values()) / len(rarity)
-    idf = F.create_map(*[F.lit(x) for item in rarity.items() for x in item])
-
-    has = F.arrays_overlap(terms(F.col("text")), F.array(*map(F.lit, telling)))
-    near = files.where(has)
-    lines = near.select("path", F.posexplode(F.split("text", "\n")).alias("line", "text")).where(has)
-    units = lines.union(near.select("path", F.lit(-1), "text"))  # -1: the whole text
-    counts = (units.distinct().select("path", "line", F.explode(terms(F.col("text"))).alias("term"))
-              .groupBy("path", "line", "term").agg(F.count("*").alias("tf"))
-              .withColumn("value", F.col("tf") * F.coalesce(F.element_at(idf, F.col("term")), F.lit(other))))
-    lengths = counts.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
-    matches = (counts.join(F.broadcast(weights.select("term", "licence", "weight")), "term")
-               .groupBy("path", "line", "licence").agg(F.sum(F.col("value") * F.col("weight")).alias("product"))
-               .join(lengths, ["path", "line"])
+    weights = materialize(weigh_templates(files, templates(notices)), "template-weights")
+    rarity = weights.select("term", "idf").distinct()
+    other = rarity.agg(F.avg("idf")).first()[0]
+
+    has = may_match(weights, similarity)
+    near = materialize(files.where(has).distinct().withColumn("copy", F.xxhash64("text")), "near-texts")
+    lines = near.select("path", "copy", F.posexplode(F.split("text", "\n")).alias("line", "text")).where(has)
+    pieces = lines.union(near.select("path", "copy", F.lit(-1), "text"))  # -1: the whole text
+    unit = ["path", "copy", "line", "start", "width"]
+    counts = (pieces.select("path", "copy", "line", F.lit(0).alias("start"), F.lit(0).alias("width"),
+                            F.explode(terms(F.col("text"))).alias("term"))
+              .union(runs(near, weights, similarity)).groupBy(*unit, "term").agg(F.count("*").alias("tf"))
+              .join(F.broadcast(rarity), "term", "left")
+              .withColumn("value", damped("tf") * F.coalesce("idf", F.lit(other))).drop("idf"))
+    lengths = counts.groupBy(*unit).agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
+    same_length = (F.col("width") == 0) | (F.col("width") == F.col("n_words"))
+    matches = (counts.join(F.broadcast(weights.select("term", "template", "licence", "own", "n_words", "weight")), "term")
+               .where(same_length).groupBy(*unit, "template", "licence", "own")
+               .agg(F.sum(F.col("value") * F.col("weight")).alias("product"))
+               .join(lengths, unit)
                .withColumn("similarity", F.col("product") / F.col("length")).where(F.col("similarity") >= similarity))
-    first = F.struct(-F.round("similarity", 9), "licence")
+    first = F.struct(~F.col("own"), -F.round("similarity", 9), "licence")
     own = materialize(matches.groupBy("path").agg(
         F.min_by(F.struct("licence", "similarity"), first).alias("best"),
         F.min("line").alias("first_line")), "own-licences")
