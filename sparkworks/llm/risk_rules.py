@@ -93,8 +93,10 @@ def ratio(rule: str) -> Column:
 
 
 def choose_cutoffs(labelled: DataFrame, false_rejection: float, error: float) -> DataFrame:
-    """Cutoff of each rule and stratum, in thousandths; rules without a useful one are absent.
+    """Cutoff of each rule and stratum, in thousandths; rules without a certified one are absent.
 
+    A stratum without a useful cutoff of its own takes the one chosen over all documents,
+    if the stratum's own labels certify it.
     ``labelled`` has the metrics, ``stratum`` (null: all documents) and boolean ``good``.
     """
     ratios = labelled.select("stratum", "good", F.explode(F.create_map(
@@ -118,9 +120,16 @@ def choose_cutoffs(labelled: DataFrame, false_rejection: float, error: float) ->
     allowed = strata.mapInArrow(run, "stratum string, allowed long")
     gain = (F.col("bad_above") / F.greatest("n_bad", F.lit(1))
             - FALSE_REJECTION_COST * F.col("good_above") / F.greatest("n_good", F.lit(1)))
-    return (counted.join(allowed.withColumnRenamed("stratum", "s"), F.col("stratum").eqNullSafe(F.col("s")))
-            .where((F.col("good_above") <= F.col("allowed")) & (gain > 0))
-            .groupBy("stratum", "rule").agg(F.max_by("value", F.struct(gain, "value")).alias("cutoff")))
+    allowed = materialize(allowed.withColumnRenamed("stratum", "s"), "allowed-rejections")
+    same = F.col("stratum").eqNullSafe(F.col("s"))
+    chosen = materialize(counted.join(allowed, same).where((F.col("good_above") <= F.col("allowed")) & (gain > 0))
+                         .groupBy("stratum", "rule").agg(F.max_by("value", F.struct(gain, "value")).alias("cutoff")), "chosen-cutoffs")
+    # The test of a stratum holds for all cutoffs, so also for the one chosen over all documents.
+    overall = chosen.where("stratum is null").select("rule", "cutoff")
+    certified = (by_value.where("stratum is not null").join(overall, "rule").groupBy("stratum", "rule", "cutoff")
+                 .agg(F.sum(F.when(F.col("value") > F.col("cutoff"), F.col("good")).otherwise(0)).alias("good_above"))
+                 .join(allowed, same).where(F.col("good_above") <= F.col("allowed")))
+    return chosen.union(certified.join(chosen, ["stratum", "rule"], "left_anti").select("stratum", "rule", "cutoff"))
 
 
 def apply_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
@@ -129,9 +138,10 @@ def apply_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
 
     ``labels`` has ``doc_id`` and ``quality`` (1: good); repeated ids count once, with
     the lowest quality. With probability ``1 - error`` the rules reject at most
-    the share ``false_rejection`` of the good documents of each stratum. A stratum
-    with too few labels for a rule takes the cutoff certified over all documents,
-    if there is one. Texts under 50 words, or with more than half their words
+    the share ``false_rejection`` of the good documents of each stratum that has labelled
+    ones. A rule that such a stratum's labels cannot certify is off there. Strata without
+    any labels take the cutoffs certified over all documents, which promise nothing for
+    them alone. Texts under 50 words, or with more than half their words
     in repeated windows, fail without a rule; null texts have no words.
     """
     rows = materialize(measured(docs, stratum).withColumn(
@@ -142,9 +152,10 @@ def apply_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
     cutoffs = (choose_cutoffs(held_out.union(pooled.select(held_out.columns)), false_rejection, error)
                .groupBy("stratum").pivot("rule", list(RULES)).agg(F.first("cutoff")))
     cutoffs = materialize(cutoffs, "rule-cutoffs")
-    own = cutoffs.where("stratum is not null").withColumnsRenamed({rule: f"max_{rule}" for rule in RULES})
+    own = (held_out.select("stratum").distinct().join(cutoffs, "stratum", "left").withColumn("labelled", F.lit(True))
+           .withColumnsRenamed({rule: f"max_{rule}" for rule in RULES}))
     overall = cutoffs.where("stratum is null").agg(*[F.max(rule).alias(rule) for rule in RULES]).first()
-    broken = [F.coalesce(ratio(r) > F.coalesce(f"max_{r}", F.lit(overall[r])), F.lit(False)) for r in RULES]
+    broken = [F.coalesce(ratio(r) > F.when(F.col("labelled"), F.col(f"max_{r}")).otherwise(F.lit(overall[r])), F.lit(False)) for r in RULES]
     return (rows.join(own, "stratum", "left")
             .withColumn("broken_rules", F.array_compact(F.array(
                 *[F.when(b, F.lit(r)) for r, b in zip(RULES, broken)])))

@@ -53,3 +53,15 @@ def test_rules_reject_bad_and_bound_good(spark):
     assert got[3002].base_failed and not got[3002].kept
     assert risk_rules.apply_rules(docs, labels.limit(0)).where("not base_failed and not kept").count() == 0
     assert risk_rules.apply_rules(docs.limit(0), labels).count() == 0
+
+
+def test_overall_cutoff_needs_the_labels_of_each_stratum(spark):
+    # Made-up texts: prose has symbols only when it is bad, good code is full of them.
+    words, symbols = " ".join(f"w{i}" for i in range(60)), " ".join(f"w{i}##" for i in range(60))
+    rows = [(i, words, "prose") for i in range(3000)] + [(i, symbols, "prose") for i in range(3000, 3300)]
+    rows += [(i, symbols, "code") for i in range(4000, 4020)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(r[0], int(not 3000 <= r[0] < 3300)) for r in rows], "doc_id long, quality int")
+    got = {r.doc_id: r for r in risk_rules.apply_rules(docs, labels).collect()}
+    assert not any(got[i].kept for i in range(3000, 3300))
+    assert all(got[i].kept for i in range(4000, 4020))
