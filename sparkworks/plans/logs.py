@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sparkworks.functions.logs import parse_access_log as parse_lines
 from sparkworks.functions.scalar import utc_day, utc_hour
 from sparkworks.operators.relational import top_k
+from sparkworks.operators.sessions import sessions
 from sparkworks.session import scratch_dir
 from sparkworks.sources.files import sink_partitioned
 from sparkworks.sources.tables import read_table
@@ -70,6 +71,21 @@ FROM parsed WHERE endpoint IS NOT NULL
 GROUP BY endpoint ORDER BY estimate DESC, endpoint LIMIT 20
 """
 
+# Visits per host: a request more than 30 minutes after the host's previous one starts a new session.
+HOST_SESSIONS_SQL = f"""
+WITH parsed AS (SELECT * FROM ({PARSED_ACCESS_LOG_SQL}) WHERE host IS NOT NULL AND ts IS NOT NULL),
+marked AS (SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY host ORDER BY ts) > INTERVAL 30 MINUTE, true) AS starts
+           FROM parsed),
+numbered AS (SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY host ORDER BY ts) AS session FROM marked),
+spans AS (SELECT *, min(ts) OVER (PARTITION BY host, session) AS first_ts,
+                 max(ts) OVER (PARTITION BY host, session) AS last_ts FROM numbered)
+SELECT host, first_ts AS session_start, last_ts AS session_end, count(*) AS requests,
+       CAST(coalesce(sum(content_size), 0) AS BIGINT) AS bytes,
+       min(endpoint) FILTER (WHERE ts = first_ts) AS entry_endpoint,
+       min(endpoint) FILTER (WHERE ts = last_ts) AS exit_endpoint
+FROM spans GROUP BY host, session, first_ts, last_ts
+"""
+
 
 def parsed_access_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """The access_log table with its parsed fields."""
@@ -101,6 +117,16 @@ def top_hosts_by_bytes(spark: SparkSession, base_dir: str, k: int = 10) -> DataF
     return ranked.select(F.col("rank").cast("int"), "host", "bytes", "requests")
 
 
+def host_sessions(spark: SparkSession, base_dir: str, gap_seconds: float = 1800) -> DataFrame:
+    """Visits per client host: its requests split wherever it paused for more than
+    ``gap_seconds``, with their number, bytes served, entry and exit page."""
+    logs = parsed_access_log(spark, base_dir).filter(F.col("ts").isNotNull() & F.col("host").isNotNull())
+    visits = sessions(logs, "host", "ts", gap_seconds, amount="content_size", label="endpoint")
+    return visits.select("host", "session_start", "session_end", F.col("events").alias("requests"),
+                         F.coalesce("amount", F.lit(0)).cast("long").alias("bytes"),
+                         F.col("first_label").alias("entry_endpoint"), F.col("last_label").alias("exit_endpoint"))
+
+
 def top_endpoints_approx(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most requested endpoints with their counts.
 

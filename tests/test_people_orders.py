@@ -34,3 +34,9 @@ def test_mean_rounding_small_case(spark):
     assert got == {1: (1.67, 3), 2: (-1.67, 3)}
     tr = {r.k: r.avg_int for r in truncated_mean_by_key(df, "k", "v").collect()}
     assert tr == {1: 1, 2: -1}
+
+
+def test_cohort_retention(spark, base, odd):
+    for folder in (base, odd):
+        rows = assert_same(orders.customer_cohort_retention(spark, folder), duck(folder), orders.CUSTOMER_COHORT_RETENTION_SQL)
+        assert all(r[4] == 1 for r in rows if r[1] == 0)
