@@ -1,9 +1,15 @@
-"""Loading the raw Parquet tables the jobs receive, one file per table."""
+"""Loading the raw Parquet tables the jobs receive, and tables kept while a job runs."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkworks.session import scratch_dir
+
 
 def read_table(spark: SparkSession, base_dir: str, name: str, columns: list[str] | None = None,
                spread: bool = False) -> DataFrame:
@@ -24,3 +30,22 @@ def read_table(spark: SparkSession, base_dir: str, name: str, columns: list[str]
         if df.rdd.getNumPartitions() < cores:
             df = df.repartition(cores)
     return df
+
+
+@contextmanager
+def bucketed(df: DataFrame, *keys: str) -> Iterator[DataFrame]:
+    """``df`` stored once, bucketed by ``keys``, for repeated joins on them.
+
+    Each join then reads the stored buckets in place and shuffles only its other
+    side. The table leaves the catalogue when the block ends, so results must be
+    written or checkpointed inside it.
+    """
+    spark = df.sparkSession
+    name = f"bucketed_{uuid.uuid4().hex}"
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(n, *keys).write.bucketBy(n, *keys).sortBy(*keys).option("path", scratch_dir(spark, "bucketed"))
+     .saveAsTable(name))
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")

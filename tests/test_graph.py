@@ -1,4 +1,11 @@
+import math
+import random
+
+import numpy as np
+
 from sparkworks.operators import graph as g
+from sparkworks.operators.influence import influence
+from sparkworks.operators.suggestions import suggest_links
 from sparkworks.plans import graph
 
 from .sqlcheck import assert_same, duck
@@ -38,3 +45,60 @@ def test_separation_small_case(spark):
     dist = {r.id: r.distance for r in g.bfs_distances(edges, 1).collect()}
     assert dist == {1: 0, 2: 1, 3: 1, 4: 2}
     assert {r.id: r.distance for r in g.bfs_distances(edges, 7).collect()} == {7: 0}
+
+
+def test_influence_solves_its_equation(spark, base):
+    con = duck(base)
+    rows = con.execute(f"SELECT src, dst FROM ({graph.ADJACENCY_TO_EDGES_SQL})").fetchall()
+    people = sorted({v for r in rows for v in r if v is not None})
+    links = {(a, b) for a, b in rows if a is not None and b is not None and a != b}
+    at = {p: i for i, p in enumerate(people)}
+    u, v = np.array([(at[a], at[b]) for a, b in links]).T
+    n, out = len(people), np.bincount(u, minlength=len(people))
+    x = np.full(n, 1 / n)
+    for _ in range(200):
+        x = 0.15 / n + 0.85 * (np.bincount(v, x[u] / out[u], minlength=n) + x[out == 0].sum() / n)
+    got = {r.id: r.influence for r in graph.person_influence(spark, base).collect()}
+    assert got.keys() == set(people) and abs(sum(got.values()) - 1) < 1e-9
+    assert all(abs(got[p] - x[i]) < 0.001 * x[i] for p, i in at.items())
+
+
+def test_influence_small_cases(spark):
+    # 2 has no outgoing link; 3 links to itself only and 4 stands alone. Slices do not matter.
+    edges = spark.createDataFrame([(1, 2), (1, 2), (3, 3), (4, None)], "src long, dst long")
+    for links_each in (1, 100):
+        got = {r.id: r.influence for r in influence(edges, tolerance=1e-9, slice_links=links_each).collect()}
+        assert abs(got[2] - 1.85 * got[1]) < 1e-6 and abs(sum(got.values()) - 1) < 1e-9
+        assert abs(got[1] - got[3]) < 1e-9 and abs(got[1] - got[4]) < 1e-9
+    assert influence(edges.limit(0)).count() == 0
+
+
+def test_friend_suggestions_match_sql(spark, base, odd):
+    for folder in (base, odd):
+        assert_same(graph.friend_suggestions(spark, folder), duck(folder), graph.FRIEND_SUGGESTIONS_SQL)
+
+
+def test_suggestions_do_not_depend_on_the_split(spark):
+    # Made-up graph: two vertices know almost everyone, others share nothing but them.
+    rng = random.Random(5)
+    rows = [(h, i) for h in (0, 1) for i in range(2, 120) if rng.random() < 0.7]
+    rows += [(rng.randrange(120), rng.randrange(120)) for _ in range(90)] + [(7, None), (None, 3), (5, 5)]
+    contacts = {}
+    for a, b in rows:
+        if a is not None and b is not None and a != b:
+            contacts.setdefault(a, set()).add(b)
+            contacts.setdefault(b, set()).add(a)
+    want = set()
+    for a in contacts:
+        scored = []
+        for b in contacts:
+            shared = contacts[a] & contacts[b]
+            if a != b and b not in contacts[a] and shared:
+                scored.append((-round(sum(1 / math.log(len(contacts[c])) for c in shared), 6), b, len(shared)))
+        want |= {(a, rank, b, n, -s) for rank, (s, b, n) in enumerate(sorted(scored)[:10], 1)}
+    edges = spark.createDataFrame(rows, "src long, dst long")
+    for busy in (1, 4, 30, 1000):
+        assert {tuple(r) for r in suggest_links(edges, busy_links=busy).collect()} == want
+    assert suggest_links(edges.limit(0)).count() == 0
+    path = spark.createDataFrame([(1, 2), (2, 3)], "src long, dst long")
+    assert {tuple(r) for r in suggest_links(path).collect()} == {(1, 1, 3, 1, 1.442695), (3, 1, 1, 1, 1.442695)}
