@@ -7,7 +7,7 @@ from a JSON ``null`` and a string from a number.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -18,10 +18,13 @@ def parse(col: Column) -> Column:
 
     The parser stops after the first value, so text behind it would pass. Only a
     text that is a single value parses both as an object's field and as an array's element.
+    An object may hold a key twice, as in JSON itself; Spark rejects that unless the
+    session says otherwise, so this sets ``spark.sql.variant.allowDuplicateKeys`` there.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     field_value = F.try_parse_json(F.concat(F.lit('{"v":'), col, F.lit("}")))
     element = F.try_parse_json(F.concat(F.lit("["), col, F.lit("]")))
-    return F.when(field_value.isNotNull() & element.isNotNull(), F.try_parse_json(col))
+    return F.when(element.isNotNull(), F.try_variant_get(field_value, "$.v", "variant"))
 
 
 def field(v: Column, path: str) -> Column:
@@ -45,6 +48,12 @@ def string_at(v: Column, path: str) -> Column:
     return F.when(kind(f) == "STRING", F.try_variant_get(f, "$", "string"))
 
 
+def integer_at(v: Column, path: str) -> Column:
+    """The 64-bit integer at ``path``, or null when absent or anything else."""
+    f = field(v, path)
+    return F.when(kind(f).isin(*INTEGER_TYPES), F.try_variant_get(f, "$", "bigint"))
+
+
 def flag_label(v: Column, path: str = "$.bot") -> Column:
     """'bot', 'non-bot' or '' for a change event's flag.
 

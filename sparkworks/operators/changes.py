@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkworks.functions import json as J
@@ -10,8 +12,9 @@ from sparkworks.functions import json as J
 ENVELOPE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
 
-def with_event_fields(envelopes: DataFrame) -> DataFrame:
-    """Add meta_id, reason (null when valid), label, domain, event_time and editor.
+def with_event_fields(envelopes: DataFrame, **more: Callable[[Column], Column]) -> DataFrame:
+    """Add meta_id, reason (null when valid), label, domain, event_time and editor,
+    and what the functions in ``more`` take from the parsed event.
 
     An envelope is valid when its value is a JSON object whose ``meta.id`` is a
     non-empty string; otherwise the reason is 'malformed_json' (not a JSON
@@ -29,6 +32,7 @@ def with_event_fields(envelopes: DataFrame) -> DataFrame:
         J.string_at(v, "$.meta.domain").alias("domain"),
         F.when(dt.endswith("Z"), F.try_to_timestamp(dt, F.lit("yyyy-MM-dd'T'HH:mm:ssX"))).alias("event_time"),
         J.string_at(v, "$.user").alias("editor"),
+        *[take(v).alias(name) for name, take in more.items()],
     )
     # The fields come out of a generator so that filters on them (valid rows
     # only, say) stay above the JSON parse instead of re-parsing inside the

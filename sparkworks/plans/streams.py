@@ -106,6 +106,22 @@ SELECT date_trunc('hour', event_time) AS window_start, domain, count(*) AS event
 FROM ({FIRST_EVENTS_SQL}) WHERE event_time IS NOT NULL GROUP BY 1, 2
 """
 
+# The ten users with the most edits and new pages per UTC day, bots left out.
+DAILY_TOP_EDITORS_SQL = f"""
+WITH e AS (
+  SELECT CAST(event_time AS DATE) AS day, editor AS "user",
+         CASE WHEN json_type(value, '$.length.new') IN ('BIGINT', 'UBIGINT')
+                   AND json_type(value, '$.length.old') IN ('BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(value, '$.length.new') AS BIGINT) - CAST(json_extract(value, '$.length.old') AS BIGINT)
+         END AS net
+  FROM ({FIRST_EVENTS_SQL})
+  WHERE event_time IS NOT NULL AND label <> 'bot' AND editor IS NOT NULL
+        AND json_type(value, '$.type') = 'VARCHAR' AND json_extract_string(value, '$.type') IN ('edit', 'new')
+), c AS (SELECT day, "user", count(*) AS edits, CAST(coalesce(sum(net), 0) AS BIGINT) AS net_length FROM e GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY edits DESC, "user") AS INTEGER) AS rank FROM c)
+SELECT day, rank, "user", edits, net_length FROM r WHERE rank <= 10
+"""
+
 
 def _work(spark: SparkSession, name: str, work_dir: str | None) -> str:
     return work_dir or scratch_dir(spark, name)
@@ -201,12 +217,11 @@ def call_record_highs_stream(spark: SparkSession, base_dir: str, floor: int | No
 
 
 def call_averages_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                         max_files_per_trigger: int | None = None, dedupe_within: str | None = None) -> DataFrame:
-    """Running mean per Average call; retransmissions are dropped across triggers
-    (all of them by default, or those within ``dedupe_within`` to bound state)."""
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running mean per Average call; retransmissions are dropped across triggers."""
     work = _work(spark, "averages_stream", work_dir)
     msgs = _messages_stream(spark, base_dir, max_files_per_trigger).filter(F.col("method") == "Average")
-    means = jobs.call_means(msgs, dedupe_within)
+    means = jobs.call_means(msgs)
     writer = means.writeStream.outputMode("update").foreachBatch(batch_sink(f"{work}/out"))
     run(writer, f"{work}/checkpoint")
     final = latest_updates(spark, f"{work}/out", "call_id long, n long, total decimal(38,0)", ["call_id"])
@@ -214,10 +229,10 @@ def call_averages_stream(spark: SparkSession, base_dir: str, work_dir: str | Non
 
 
 def greet_replies(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                  max_files_per_trigger: int | None = None, dedupe_within: str | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Reply text per Greet and GreetEveryone message, appended as messages arrive."""
     work = _work(spark, "greet_replies", work_dir)
-    replies = jobs.greet_replies(_messages_stream(spark, base_dir, max_files_per_trigger), dedupe_within)
+    replies = jobs.greet_replies(_messages_stream(spark, base_dir, max_files_per_trigger))
     run(append_files(replies, f"{work}/out"), f"{work}/checkpoint")
     return spark.read.schema("call_id long, seq long, reply string").parquet(f"{work}/out")
 
@@ -253,8 +268,24 @@ def change_index_upsert(spark: SparkSession, base_dir: str, work_dir: str | None
     """Index change events by meta.id: redelivery overwrites, rejects are quarantined."""
     work = _work(spark, "change_index", work_dir)
     stream = _envelope_stream(spark, base_dir, max_files_per_trigger)
-    run(stream.writeStream.foreachBatch(jobs.upsert_batch(f"{work}/out")), f"{work}/checkpoint")
-    return jobs.read_index(spark, f"{work}/out")
+    index = jobs.change_index(spark, f"{work}/out")
+    run(stream.writeStream.foreachBatch(jobs.upsert_batch(f"{work}/out", index)), f"{work}/checkpoint")
+    return index.read()
+
+
+def change_index_compaction(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                            max_files_per_trigger: int | None = None, compact_every: int = 2) -> DataFrame:
+    """The index of change events with one stored document per id.
+
+    The index is compacted after every ``compact_every`` batches and once more at
+    the end; the result is what it then holds in storage.
+    """
+    work = _work(spark, "compacted_index", work_dir)
+    stream = _envelope_stream(spark, base_dir, max_files_per_trigger)
+    index = jobs.change_index(spark, f"{work}/out")
+    run(stream.writeStream.foreachBatch(jobs.upsert_batch(f"{work}/out", index, compact_every)), f"{work}/checkpoint")
+    index.compact()
+    return index.stored()
 
 
 def change_archive(spark: SparkSession, base_dir: str, work_dir: str | None = None,
@@ -267,12 +298,23 @@ def change_archive(spark: SparkSession, base_dir: str, work_dir: str | None = No
     return spark.read.schema(schema).parquet(f"{work}/out")
 
 
+def _collected_events(spark: SparkSession, base_dir: str, work: str, max_files_per_trigger: int | None) -> DataFrame:
+    events = jobs.first_events(spark, f"{work}/events")
+    stream = _envelope_stream(spark, base_dir, max_files_per_trigger)
+    run(stream.writeStream.foreachBatch(jobs.collect_events(events)), f"{work}/checkpoint")
+    return events.read()
+
+
 def domain_edit_windows(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                        max_files_per_trigger: int | None = None, dedupe_within: str | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Events and bot events per wiki domain in hourly windows of event time."""
     work = _work(spark, "domain_windows", work_dir)
-    events = jobs.distinct_events(_envelope_stream(spark, base_dir, max_files_per_trigger), dedupe_within)
-    writer = jobs.domain_windows(events).writeStream.outputMode("complete").foreachBatch(
-        snapshot_sink(f"{work}/out"))
-    run(writer, f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/out")
+    return jobs.domain_windows(_collected_events(spark, base_dir, work, max_files_per_trigger))
+
+
+def daily_top_editors(spark: SparkSession, base_dir: str, k: int = 10, work_dir: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """The ``k`` most active human editors of each UTC day over the change stream, with
+    the text they added or removed. Late events count in their own day."""
+    work = _work(spark, "top_editors", work_dir)
+    return jobs.top_editors(_collected_events(spark, base_dir, work, max_files_per_trigger), k)

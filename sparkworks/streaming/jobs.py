@@ -12,15 +12,16 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sparkworks.functions.json import single_entry_json
+from sparkworks.functions import json as J
+from sparkworks.functions.scalar import utc_day
 from sparkworks.operators.changes import ENVELOPE_COLUMNS, with_event_fields
 from sparkworks.operators.ordered import prefix_aggregate
-from sparkworks.operators.relational import latest_per_key
 from sparkworks.operators.validation import split_rejects
+from sparkworks.streaming.store import KeyedStore
 
 
 def status_counts(parsed: DataFrame) -> DataFrame:
@@ -71,42 +72,25 @@ def late_row_window_counts(parsed: DataFrame, delay_seconds: int, size: str = "3
 def flag_counts(events: DataFrame) -> DataFrame:
     """Running count per label with its one-entry JSON update, e.g. {"bot":3}."""
     counts = events.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    return counts.select("label", "n", single_entry_json(F.col("label"), F.col("n")).alias("update"))
+    return counts.select("label", "n", J.single_entry_json(F.col("label"), F.col("n")).alias("update"))
 
 
-def dedupe(df: DataFrame, keys: list[str], time_col: str, within: str | None) -> DataFrame:
-    """Drop repeated keys. Exact by default, keeping every key seen in state; with
-    ``within`` (e.g. '2 hours') a stream keeps a key only until the watermark on
-    ``time_col`` passes it, which bounds the state for copies arriving within
-    that delay of each other."""
-    if within is None or not df.isStreaming:
-        return df.dropDuplicates(keys)
-    return df.withWatermark(time_col, within).dropDuplicatesWithinWatermark(keys)
-
-
-def call_means(messages: DataFrame, dedupe_within: str | None = None) -> DataFrame:
+def call_means(messages: DataFrame) -> DataFrame:
     """Count and exact sum per call of de-duplicated, non-null numbers."""
-    rows = dedupe(messages.filter(F.col("number").isNotNull()), ["call_id", "seq"], "received_at", dedupe_within)
+    rows = messages.filter(F.col("number").isNotNull()).dropDuplicates(["call_id", "seq"])
     return rows.groupBy("call_id").agg(F.count("number").alias("n"),
                                        F.sum(F.col("number").cast("decimal(38,0)")).alias("total"))
 
 
-def greet_replies(messages: DataFrame, dedupe_within: str | None = None) -> DataFrame:
+def greet_replies(messages: DataFrame) -> DataFrame:
     """Reply per Greet / GreetEveryone message: 'Hello NAME' and 'Hello NAME!\\n'."""
-    rows = dedupe(messages.filter(F.col("method").isin("Greet", "GreetEveryone")), ["call_id", "seq"],
-                  "received_at", dedupe_within)
+    rows = messages.filter(F.col("method").isin("Greet", "GreetEveryone")).dropDuplicates(["call_id", "seq"])
     name = F.coalesce(F.col("first_name"), F.lit(""))
     reply = F.when(F.col("method") == "Greet", F.concat(F.lit("Hello "), name)).otherwise(
         F.concat(F.lit("Hello "), name, F.lit("!\n")))
     return rows.select("call_id", "seq", reply.alias("reply"))
 
 
-def distinct_events(envelopes: DataFrame, dedupe_within: str | None = None) -> DataFrame:
-    """Valid change events, one per meta.id (redelivered and republished copies dropped)."""
-    fields = with_event_fields(envelopes)
-    return dedupe(fields.filter(F.col("reason").isNull()), ["meta_id"], "timestamp", dedupe_within)
-
-
 def domain_windows(events: DataFrame, size: str = "1 hour") -> DataFrame:
     """Events and bot events per domain in tumbling event-time windows."""
     timed = events.filter(F.col("event_time").isNotNull())
@@ -157,16 +141,20 @@ def stream_record_highs(messages: DataFrame, floor: int | None = 0) -> DataFrame
 
 
 INDEX_SCHEMA = "doc_id string, value string, timestamp timestamp, partition int, offset long"
-REJECT_SCHEMA = "key string, value string, topic string, partition int, offset long, timestamp timestamp, reason string"
+ENVELOPE_ORDER = ["timestamp", "partition", "offset"]
+
+
+def change_index(spark: SparkSession, out: str) -> KeyedStore:
+    """The index of change events: per meta.id the document of its latest envelope."""
+    return KeyedStore(spark, f"{out}/index", INDEX_SCHEMA, "doc_id", ENVELOPE_ORDER)
 
 
-def upsert_batch(out: str):
+def upsert_batch(out: str, index: KeyedStore, compact_every: int | None = None):
     """``foreachBatch`` writer of the change index.
 
-    Rejects go to ``rejects/batch_id=<id>`` with their reason; valid events are
-    reduced to the latest envelope per meta.id and written to
-    ``index/batch_id=<id>``. A replayed batch overwrites its own folders, and a
-    failed write raises, so the batch is not committed.
+    Rejects go to ``rejects/batch_id=<id>`` with their reason, valid events to the
+    index, which is compacted after every ``compact_every`` batches. A replayed batch
+    overwrites its own folders, and a failed write raises, so the batch is not committed.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         fields = with_event_fields(batch).persist()
@@ -174,22 +162,40 @@ def upsert_batch(out: str):
             valid, rejects = split_rejects(fields)
             rejects.select(*ENVELOPE_COLUMNS, "reason").write.mode("overwrite").parquet(
                 f"{out}/rejects/batch_id={batch_id}")
-            docs = valid.select(F.col("meta_id").alias("doc_id"), "value", "timestamp", "partition", "offset")
-            latest = latest_per_key(docs, ["doc_id"], ["timestamp", "partition", "offset"], ["value"])
-            latest.write.mode("overwrite").parquet(f"{out}/index/batch_id={batch_id}")
+            index.add(valid.select(F.col("meta_id").alias("doc_id"), "value", *ENVELOPE_ORDER), batch_id)
         finally:
             fields.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            index.compact()
     return write
 
 
-def read_index(spark, out: str) -> DataFrame:
-    """The index as of the last committed batch: per doc_id, the document from the
-    greatest (timestamp, partition, offset) over all batches."""
-    docs = spark.read.schema(f"{INDEX_SCHEMA}, batch_id long").parquet(f"{out}/index")
-    return latest_per_key(docs, ["doc_id"], ["timestamp", "partition", "offset"], ["value"]).select(
-        "doc_id", "value", "timestamp", "partition", "offset")
+EVENT_SCHEMA = ("meta_id string, timestamp timestamp, partition int, offset long, event_time timestamp, "
+                "label string, domain string, editor string, type string, net_length long")
+
+
+def first_events(spark: SparkSession, out: str) -> KeyedStore:
+    """Change events, each as its first envelope gives it, whichever copy arrives first."""
+    return KeyedStore(spark, out, EVENT_SCHEMA, "meta_id", ENVELOPE_ORDER, earliest=True)
+
+
+def collect_events(events: KeyedStore, compact_every: int = 50):
+    """``foreachBatch`` writer that adds the valid events of a batch of envelopes."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fields = with_event_fields(
+            batch, type=lambda v: J.string_at(v, "$.type"),
+            net_length=lambda v: J.integer_at(v, "$.length.new") - J.integer_at(v, "$.length.old"))
+        valid = fields.where("reason IS NULL")
+        events.add(valid.select(*events.columns), batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            events.compact()
+    return write
 
 
-def compact_index(spark, out: str, target: str) -> None:
-    """Write the current index as one table into a new folder."""
-    read_index(spark, out).write.mode("overwrite").parquet(target)
+def top_editors(events: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` users with the most edits and new pages per UTC day, bots left out."""
+    edits = events.where("event_time IS NOT NULL AND label <> 'bot' AND type IN ('edit', 'new') AND editor IS NOT NULL")
+    counts = edits.groupBy(utc_day(F.col("event_time")).alias("day"), F.col("editor").alias("user")).agg(
+        F.count(F.lit(1)).alias("edits"), F.coalesce(F.sum("net_length"), F.lit(0)).alias("net_length"))
+    place = F.row_number().over(Window.partitionBy("day").orderBy(F.col("edits").desc(), "user"))
+    return counts.withColumn("rank", place).where(F.col("rank") <= k).select("day", "rank", "user", "edits", "net_length")

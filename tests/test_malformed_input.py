@@ -11,7 +11,7 @@ from sparkworks.streaming.jobs import stream_record_highs
 @pytest.mark.parametrize("text,label", [
     ('{"bot":true}', "bot"), (' {"bot":1} ', "bot"), ('{"bot":12345678901234567890}', "bot"), ('{"bot":0}', "non-bot"),
     ('{"bot":1.5}', "non-bot"), ('{"bot":true} trailing', ""), ('{"bot":true}}', ""), ('{"bot":true}] x', ""),
-    ('{"bot":true},{"bot":true}', ""), ("[]", ""), ("", ""), (None, "")])
+    ('{"bot":true},{"bot":true}', ""), ('{"bot":0,"x":1,"x":2}', "non-bot"), ("[]", ""), ("", ""), (None, "")])
 def test_flag_needs_a_whole_object(spark, text, label):
     row = spark.createDataFrame([(text,)], "value string").select(J.flag_label(J.parse(F.col("value"))).alias("l")).first()
     assert (row.l or "") == label

@@ -20,6 +20,8 @@ JOBS = [
     (streams.change_relay, streams.CHANGE_RELAY_SQL, "change_envelopes"),
     (streams.bot_counts, streams.BOT_COUNTS_SQL, "change_envelopes"),
     (streams.change_index_upsert, streams.CHANGE_INDEX_UPSERT_SQL, "change_envelopes"),
+    (streams.change_index_compaction, streams.CHANGE_INDEX_UPSERT_SQL, "change_envelopes"),
+    (streams.daily_top_editors, streams.DAILY_TOP_EDITORS_SQL, "change_envelopes"),
     (streams.change_archive, streams.CHANGE_ARCHIVE_SQL, "change_envelopes"),
     (streams.domain_edit_windows, streams.DOMAIN_EDIT_WINDOWS_SQL, "change_envelopes"),
 ]
@@ -124,10 +126,3 @@ def test_topic_envelope_round_trip(spark):
     assert [(r.key, r.value) for r in env.collect()] == [(None, '{"bot":true}'), ("k", "é")]
     out = encode_for_topic(env, "value", "key")
     assert out.columns == ["key", "value"] and out.count() == 2
-
-
-def test_bounded_dedupe_matches_exact_when_copies_are_close(spark, odd):
-    con = duck(odd)
-    assert_same(streams.greet_replies(spark, odd, dedupe_within="1 hour"), con, streams.GREET_REPLIES_SQL)
-    assert_same(streams.call_averages_stream(spark, odd, dedupe_within="1 hour"), con,
-                streams.CALL_AVERAGES_STREAM_SQL)
