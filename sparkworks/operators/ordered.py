@@ -4,9 +4,9 @@ A plain ``Window.partitionBy(group).orderBy(seq)`` sends a whole group to one
 task, so one hot key (a very long call, a very active user, or the global order
 with no group at all) serialises the job. Here the rows are range-partitioned on
 ``(group, order)`` first, so a hot group is cut into contiguous slices spread over
-many tasks; the slicing is checkpointed once, so every use agrees on it. Each
-slice computes its local prefix with a window over ``(slice, group)``; a small
-table of per-slice totals, one row per ``(slice, group)``, supplies what the
+many tasks, and stored in buckets by slice. Each slice computes its local prefix in
+place with a window over ``(slice, group)``. Only a slice's first and last group can
+go on in another slice, so a table of at most two rows per slice supplies what the
 earlier slices of the same group carry in.
 """
 
@@ -17,24 +17,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkworks.session import ensure_checkpoint_dir
+from sparkworks.sources.tables import bucketed
 
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
 def _slices(df: DataFrame, keys: Sequence[str], partitions: int | None) -> DataFrame:
-    """Range-partition on ``keys`` and number the slices, materialised once.
+    """Range-partition on ``keys`` and number the slices, stored once.
 
     Range bounds come from sampling, and Spark samples again, with another
     seed, whenever the plan is re-run; both branches of the carry join must see
-    the same slices, so the sliced rows are checkpointed to the shared
-    checkpoint folder (which also survives executor loss).
+    the same slices, so they read stored ones (which also survive executor loss).
     """
-    ensure_checkpoint_dir(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_first() for c in keys]
-    sliced = df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id())
-    return sliced.checkpoint(eager=True)
+    return bucketed(df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id()), "_slice", deal=False)
 
 
 def prefix_aggregate(
@@ -60,31 +57,26 @@ def prefix_aggregate(
     value_col = F.col(value) if isinstance(value, str) else value
     sliced = _slices(df.withColumn("_v", value_col), group_cols + order_cols, partitions)
 
-    local_w = (Window.partitionBy("_slice", *group_cols)
-               .orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+    in_slice = Window.partitionBy("_slice", *group_cols)
+    local_w = (in_slice.orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
                .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
     local = sliced.withColumn("_local", agg("_v").over(local_w))
-
-    per_slice = local.groupBy("_slice", *group_cols).agg(agg("_v").alias("_part"))
-    carry_w = Window.partitionBy(*group_cols).orderBy("_slice")
-    carry = per_slice.withColumn(
-        "_carry", agg("_part").over(carry_w.rowsBetween(Window.unboundedPreceding, -1)))
     if total_col:
-        carry = carry.withColumn(
-            "_total",
-            agg("_part").over(Window.partitionBy(*group_cols)
-                              .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-    carry = carry.drop("_part")
-
-    # Rename the carry keys: both sides descend from one plan, so their column
-    # references would otherwise be ambiguous in the self-join.
-    renamed = {c: f"_k{i}" for i, c in enumerate(group_cols)}
-    carry = carry.select(F.col("_slice").alias("_cslice"), "_carry",
-                         *(["_total"] if total_col else []),
-                         *[F.col(c).alias(a) for c, a in renamed.items()])
-    cond = [F.col("_slice") == F.col("_cslice")] + [
-        F.col(c).eqNullSafe(F.col(a)) for c, a in renamed.items()]
-    joined = local.join(carry, on=cond, how="left").drop("_cslice", *renamed.values())
+        local = local.withColumn("_own", agg("_v").over(in_slice))
+
+    keys = [f"_k{i}" for i in range(len(group_cols))]
+    part = (sliced.groupBy("_slice", *[F.col(c).alias(k) for c, k in zip(group_cols, keys)])
+            .agg(agg("_v").alias("_part")))
+    ends = F.struct(*keys, "_part")
+    ends = part.groupBy("_slice").agg(F.array_distinct(F.array(F.min(ends), F.max(ends))).alias("_ends")).select(
+        F.col("_slice").alias("_cslice"), F.inline("_ends"))
+    group_w = Window.partitionBy(*keys)
+    carry = ends.withColumn("_carry", agg("_part").over(
+        group_w.orderBy("_cslice").rowsBetween(Window.unboundedPreceding, -1)))
+    if total_col:
+        carry = carry.withColumn("_total", agg("_part").over(group_w))
+    cond = [F.col("_slice") == F.col("_cslice")] + [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(group_cols, keys)]
+    joined = local.join(F.broadcast(carry.drop("_part")), on=cond, how="left")
 
     if how == "sum":
         result = F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))
@@ -94,8 +86,8 @@ def prefix_aggregate(
         result = F.least(F.col("_local"), F.col("_carry"))
     out = joined.withColumn(out_col, result)
     if total_col:
-        out = out.withColumn(total_col, F.col("_total"))
-    return out.drop("_v", "_slice", "_local", "_carry", "_total")
+        out = out.withColumn(total_col, F.coalesce("_total", "_own"))
+    return out.drop("_v", "_slice", "_local", "_own", "_carry", "_total", "_cslice", *keys)
 
 
 def sequence_position(

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,20 +30,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str, columns: list[str]
     return df
 
 
-@contextmanager
-def bucketed(df: DataFrame, *keys: str) -> Iterator[DataFrame]:
-    """``df`` stored once, bucketed by ``keys``, for repeated joins on them.
+def bucketed(df: DataFrame, *keys: str, deal: bool = True) -> DataFrame:
+    """``df`` stored once, bucketed by ``keys``, for joins and windows on them.
 
-    Each join then reads the stored buckets in place and shuffles only its other
-    side. The table leaves the catalogue when the block ends, so results must be
-    written or checkpointed inside it.
+    Each use then reads the stored buckets in place instead of shuffling them. Rows
+    are dealt out by ``keys`` first, unless ``deal`` is False: for rows whose tasks
+    hold a value of ``keys`` each already. Only the files remain; the table leaves the
+    catalogue at once.
     """
     spark = df.sparkSession
     name = f"bucketed_{uuid.uuid4().hex}"
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartition(n, *keys).write.bucketBy(n, *keys).sortBy(*keys).option("path", scratch_dir(spark, "bucketed"))
-     .saveAsTable(name))
-    try:
-        yield spark.table(name)
-    finally:
-        spark.sql(f"DROP TABLE {name}")
+    rows = df.repartition(n, *keys) if deal else df
+    rows.write.bucketBy(n, *keys).option("path", scratch_dir(spark, "bucketed")).saveAsTable(name)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
