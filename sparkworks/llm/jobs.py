@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sparkworks.llm import (
-    capture_index, licences, packing, paragraphs, pieces, risk_rules, simhash, site_quality, toxicity, voronoi)
+    capture_index, licences, packing, paragraphs, pieces, resampling, risk_rules, simhash, site_quality,
+    toxicity, url_filter, voronoi)
 from sparkworks.sources.tables import read_table
 
 
@@ -72,3 +73,33 @@ def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:
     last = lambda c: F.substring_index(c, "/", -1).cast("long")
     return found.select(last("path").alias("doc_id"), "licence", "similarity", "source",
                         last("licence_path").alias("licence_doc_id"), "path")
+
+
+def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by their likeness to the benchmark texts."""
+    return resampling.resample(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def judged_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page's url judged by the rules for whole domains and parts of sites."""
+    return url_filter.judge(read_table(spark, base_dir, "pages"), URL_RULES)
+
+
+# Host with all its subdomains, start of the path, verdict.
+URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+             ("com", "/fr/", "allow"), ("com", "/de/", "block")]
+
+# Each page's url with the longest rule that fits; urls without one are allowed.
+JUDGED_URLS_SQL = """
+WITH r(h, p, v) AS (VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
+                           ('com', '/fr/', 'allow'), ('com', '/de/', 'block')),
+rest AS (SELECT page_id, CASE WHEN contains(url, '://') THEN substr(url, instr(url, '://') + 3) ELSE '' END AS x FROM pages),
+u AS (SELECT page_id, translate(regexp_extract(x, '^[^/?#]*'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+             regexp_extract(x, '^[^/?#]*([^?#]*)', 1) AS path FROM rest)
+SELECT page_id, host, path,
+       (SELECT h || p FROM r WHERE (host = h OR ends_with(host, '.' || h)) AND starts_with(path, p)
+        ORDER BY length(h || p) DESC LIMIT 1) AS rule,
+       coalesce((SELECT v FROM r WHERE (host = h OR ends_with(host, '.' || h)) AND starts_with(path, p)
+                 ORDER BY length(h || p) DESC LIMIT 1), 'allow') AS verdict
+FROM u
+"""
