@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkworks.operators.relational import distinct_on, latest_per_key
@@ -67,6 +67,26 @@ def apply_changes(base: DataFrame, changes: DataFrame, key: str, order: Sequence
         F.when(changed, F.col(f"_w_{order[0]}")).otherwise(F.col("_b_time")).alias(time_out))
 
 
+def version_history(base: DataFrame, changes: DataFrame, key: str, order: Sequence[str], fields: Sequence[str],
+                    base_time: str, op_col: str = "op") -> DataFrame:
+    """Every version of every key: key, version, ``fields``, valid_from and valid_to.
+
+    A key's row in ``base`` comes first, then its changes by ``order``, whose first
+    column is the time and whose last tells exact repeats apart. Each upsert starts a
+    version, and the next entry, a delete included, ends it (null: still valid).
+    """
+    time, *rest = order
+    distinct = distinct_on(changes, [rest[-1] if rest else time])
+    first = base.select(key, F.lit(False).alias("_change"), F.col(base_time).alias("valid_from"),
+                        *[F.lit(None).cast(changes.schema[c].dataType).alias(c) for c in rest], F.lit("upsert").alias(op_col), *fields)
+    entries = first.union(distinct.select(key, F.lit(True), time, *rest, op_col, *fields))
+    in_order = Window.partitionBy(key).orderBy("_change", "valid_from", *rest)
+    upserts = F.sum((F.col(op_col) != "delete").cast("int")).over(in_order)
+    spans = entries.withColumns({"valid_to": F.lead("valid_from").over(in_order), "version": upserts})
+    return spans.where(F.col(op_col) != "delete").select(
+        key, F.col("version").cast("int"), *fields, "valid_from", "valid_to")
+
+
 def read_records(state: DataFrame, key: str, ids: Sequence[str] | None = None) -> DataFrame:
     """Rows for the listed ids (unknown ids give nothing, repeats one row), or all rows.
 

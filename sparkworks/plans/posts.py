@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkworks.operators.tables import apply_changes, insert_with_ids, only_new, read_records
-from sparkworks.operators.text import word_count
+from sparkworks.operators.tables import apply_changes, insert_with_ids, only_new, read_records, version_history
+from sparkworks.operators.text import key_terms, word_count
 from sparkworks.session import scratch_dir
 from sparkworks.sources.files import MICROS_FORMAT, read_documents, sink_documents, write_table
 from sparkworks.sources.tables import read_table
@@ -73,6 +73,32 @@ SELECT author_id AS "index", post_id, author_id, title, content, created_at
 FROM posts
 """
 
+# Every version of every post with the time span in which it was valid.
+POST_VERSION_HISTORY_SQL = """
+WITH entries AS (
+  SELECT post_id, 0 AS source, created_at AS valid_from, CAST(NULL AS BIGINT) AS change_id, 'upsert' AS op, author_id, title, content
+  FROM posts
+  UNION ALL
+  SELECT post_id, 1, changed_at, change_id, op, author_id, title, content FROM (SELECT DISTINCT * FROM post_changes)
+), spans AS (
+  SELECT *, lead(valid_from) OVER (PARTITION BY post_id ORDER BY source, valid_from, change_id) AS valid_to FROM entries
+)
+SELECT post_id, CAST(row_number() OVER (PARTITION BY post_id ORDER BY source, valid_from, change_id) AS INTEGER) AS version,
+       author_id, title, content, valid_from, valid_to
+FROM spans WHERE op = 'upsert'
+"""
+
+# The ten words of each post that are frequent in it and rare elsewhere.
+POST_KEY_TERMS_SQL = r"""
+WITH w AS (SELECT post_id, unnest(regexp_split_to_array(lower(content), '[^\p{L}\p{N}_]+')) AS term
+           FROM posts WHERE content IS NOT NULL),
+t AS (SELECT post_id, term, count(*) AS tf FROM w WHERE term <> '' GROUP BY post_id, term),
+d AS (SELECT term, count(*) AS df FROM t GROUP BY term),
+s AS (SELECT *, round(tf * ln((SELECT count(DISTINCT post_id) FROM t) / df), 6) AS score FROM t JOIN d USING (term)),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY post_id ORDER BY score DESC, term) AS INTEGER) AS rank FROM s)
+SELECT post_id, rank, term, tf, df, score FROM r WHERE rank <= 10
+"""
+
 POST_FIELDS = ["author_id", "title", "content"]
 
 
@@ -128,3 +154,14 @@ def post_documents_sink(spark: SparkSession, base_dir: str, index_col: str = "au
     docs = read_documents(spark, out, DOCUMENT_SCHEMA, listing_tasks=2 * spark.sparkContext.defaultParallelism,
                           timestampFormat=MICROS_FORMAT)
     return docs.select("index", "post_id", "author_id", "title", "content", "created_at")
+
+
+def post_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version that each post has had, with the time span in which it was valid."""
+    return version_history(read_table(spark, base_dir, "posts"), read_table(spark, base_dir, "post_changes"), "post_id",
+                           ["changed_at", "change_id"], POST_FIELDS, base_time="created_at")
+
+
+def post_key_terms(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most telling words of every post, where words common to all posts weigh little."""
+    return key_terms(read_table(spark, base_dir, "posts", ["post_id", "content"], spread=True), "post_id", "content", k)
