@@ -6,7 +6,6 @@ aggregation: a hot key is collapsed inside each task before the shuffle.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -110,11 +109,13 @@ def extreme_by_key(df: DataFrame, key: str, value: str, how: str,
 def rows_at_min(df: DataFrame, col: str) -> DataFrame:
     """All rows tied at the global minimum of ``col``.
 
-    The minimum is a one-row aggregate, so broadcasting it is bounded by
-    construction; the big side is scanned once more with no shuffle.
+    The rows are checkpointed, so finding the minimum and filtering by it do not
+    compute them twice.
     """
-    low = df.agg(F.min(col).alias("_min"))
-    return df.join(F.broadcast(low), F.col(col) == F.col("_min")).drop("_min")
+    ensure_checkpoint_dir(df.sparkSession)
+    # Finding the minimum computes the rows, so the checkpoint need not.
+    rows = df.checkpoint(eager=False)
+    return rows.filter(F.col(col) == F.lit(rows.agg(F.min(col)).first()[0]))
 
 
 def attach_to_few(few: DataFrame, dim: DataFrame, on: str, cols: Sequence[str]) -> DataFrame:
@@ -145,15 +146,9 @@ def lookup(df: DataFrame, dim: DataFrame, on: str, cols: Sequence[str]) -> DataF
 def sql_over_view(query: str, **tables: DataFrame) -> DataFrame:
     """Run Spark SQL over DataFrames registered as temporary views.
 
-    ``query`` names each table as ``{name}``; views get a unique name per call,
-    so concurrent jobs in one session never see each other's views.
+    ``query`` names each table as ``{name}``. Spark names the views itself and drops
+    them once the query is planned.
     """
     if not tables:
         raise ValueError("at least one table is required")
-    spark = next(iter(tables.values())).sparkSession
-    names = {}
-    for name, df in tables.items():
-        view = f"{name}_{uuid.uuid4().hex[:8]}"
-        df.createOrReplaceTempView(view)
-        names[name] = view
-    return spark.sql(query.format(**names))
+    return next(iter(tables.values())).sparkSession.sql(query, **tables)

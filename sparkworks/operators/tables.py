@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkworks.operators.relational import distinct_on, latest_per_key
+from sparkworks.sources.folders import matching
 
 
 def generated_id(source_key, digits: int = 24):
@@ -33,11 +33,9 @@ def only_new(spark: SparkSession, rows: DataFrame, target: str, key: str) -> Dat
     Appending only these makes an insert idempotent: rerunning a job that
     already wrote (after a driver restart, say) adds nothing twice.
     """
-    try:
-        existing = spark.read.parquet(target).select(key)
-    except AnalysisException:
+    if not matching(spark, f"{target}/*.parquet"):
         return rows
-    return rows.join(existing, key, "left_anti")
+    return rows.join(spark.read.parquet(target).select(key), key, "left_anti")
 
 
 def apply_changes(base: DataFrame, changes: DataFrame, key: str, order: Sequence[str], fields: Sequence[str],

@@ -102,10 +102,10 @@ SELECT post_id, rank, term, tf, df, score FROM r WHERE rank <= 10
 POST_FIELDS = ["author_id", "title", "content"]
 
 
-def post_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Posts after applying the change log (lazy, not written)."""
-    base = read_table(spark, base_dir, "posts")
-    changes = read_table(spark, base_dir, "post_changes")
+def post_state(spark: SparkSession, base_dir: str, ids: Sequence[str] | None = None) -> DataFrame:
+    """Posts after applying the change log (lazy, not written); only those listed, given ``ids``."""
+    base = read_records(read_table(spark, base_dir, "posts"), "post_id", ids)
+    changes = read_records(read_table(spark, base_dir, "post_changes"), "post_id", ids)
     return apply_changes(base, changes, "post_id", ["changed_at", "change_id"], POST_FIELDS,
                          base_time="created_at")
 
@@ -121,7 +121,7 @@ def post_apply_changes(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 def post_read(spark: SparkSession, base_dir: str, ids: Sequence[str] | None = None) -> DataFrame:
     """Posts of the current collection by id (exact match), or all of them."""
-    return read_records(post_state(spark, base_dir), "post_id", ids).select(
+    return post_state(spark, base_dir, ids).select(
         "post_id", "author_id", "title", "content", "updated_at")
 
 

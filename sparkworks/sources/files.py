@@ -18,6 +18,14 @@ MICROS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # CSV options that keep text exactly as written: no trimming of outer spaces.
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Quotes within quoted text are doubled.
+_AS_WRITTEN = {**_KEEP_SPACES, "escape": '"'}
+# Only a field with nothing in it is null: "" is empty text. The mark stands for such a field
+# while Spark reads and never occurs in text. Quoted text may hold line breaks, so a file is
+# read by one task; pass multiLine="false" for large files without any. Lines end in \n unless
+# lineSep says otherwise: Spark's guess goes by the first line break, which text may hold too.
+_READ_EXACTLY = {**_AS_WRITTEN, "nullValue": "\u0001", "emptyValue": "", "multiLine": "true",
+                 "lineSep": "\n"}
 
 
 def file_name(col: Column | None = None) -> Column:
@@ -59,13 +67,13 @@ def scan_text(spark: SparkSession, path: str, with_path: bool = False, listing_t
 def scan_csv_schema(spark: SparkSession, path: str, schema: StructType | str, sep: str = ",",
                     **options) -> DataFrame:
     """Headerless delimited text with declared types; fields past the schema are ignored."""
-    return (spark.read.schema(schema).options(sep=sep, header="false", mode="PERMISSIVE",
-                                              **_KEEP_SPACES, **options).csv(path))
+    return spark.read.schema(schema).options(
+        **{"sep": sep, "header": "false", "mode": "PERMISSIVE", **_READ_EXACTLY, **options}).csv(path)
 
 
 def scan_csv_header(spark: SparkSession, path: str, **options) -> DataFrame:
     """CSV whose first line names the columns; every column is read as text."""
-    return spark.read.options(header="true", inferSchema="false", **_KEEP_SPACES, **options).csv(path)
+    return spark.read.options(**{"header": "true", "inferSchema": "false", **_READ_EXACTLY, **options}).csv(path)
 
 
 def scan_csv_infer(spark: SparkSession, path: str, **options) -> DataFrame:
@@ -116,9 +124,8 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
 
 def sink_csv(df: DataFrame, path: str, header: bool = False, sep: str = ",", mode: str = "overwrite",
              **options) -> None:
-    """Write CSV (no index column), keeping outer spaces and quoting as needed."""
-    (df.write.mode(mode)
-     .options(header=str(header).lower(), sep=sep, **_KEEP_SPACES, **options).csv(path))
+    """Write CSV (no index column), quoting as needed; null is left out, empty text is ``""``."""
+    df.write.mode(mode).options(**{"header": str(header).lower(), "sep": sep, **_AS_WRITTEN, **options}).csv(path)
 
 
 def sink_text(df: DataFrame, path: str, col: str = "value", partition_by: Sequence[str] = (),
@@ -183,13 +190,15 @@ def sink_partitioned(df: DataFrame, path: str, n: int = 3, key: Column | None =
 
     With a key, the bucket is a hash of the key modulo ``n``: equal keys, null
     included, share a bucket. Without one, rows are dealt out evenly (sizes
-    within one). The bucket is stored as ``bucket``.
+    within one). The bucket is stored as ``bucket``. Each bucket is written by many tasks.
     """
     if key is not None:
         placed = df.withColumn("bucket", F.pmod(F.hash(key), F.lit(n)).cast("int"))
     else:
         placed = balanced_buckets(df, n)
-    (placed.repartition(n, "bucket").write.mode("overwrite").partitionBy("bucket").format(fmt).save(path))
+    # Without a number of its own, Spark sizes the tasks by the data (AQE).
+    spread = placed.hint("rebalance", "bucket")
+    spread.write.mode("overwrite").partitionBy("bucket").format(fmt).save(path)
 
 
 def ensure_table(spark: SparkSession, name: str, schema: StructType, location: str,
