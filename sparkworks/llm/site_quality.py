@@ -109,5 +109,5 @@ def without_rejected(docs: DataFrame, labels: DataFrame, host: str = "source", p
     Rows that share a doc_id go together if any of them is rejected; rows without one stay.
     """
     rejected = assess(docs, labels, host, path).where("not kept and doc_id is not null").select("doc_id").distinct()
-    rejected = materialize(rejected.withColumnRenamed("doc_id", "rejected_id"), "rejected-documents")
-    return docs.join(rejected, F.col("doc_id").cast("long") == F.col("rejected_id"), "left_anti")
+    rejected = materialize(rejected, "rejected-documents")
+    return docs.join(rejected, docs["doc_id"].cast("long") == rejected["doc_id"], "left_anti")

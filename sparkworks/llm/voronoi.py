@@ -5,8 +5,8 @@ by its radius. For a query q, no member x of a group with pivot p and radius r c
 score above ``q.p + |q| r``. A bounded sample of real vectors gives each query a
 score that its k best reach at least; a query only goes to groups whose limit
 reaches that score. Groups are cut into blocks, and queries stream through a block, so
-memory is bounded however many copies one vector or group has. Scores are integers,
-held exactly.
+memory is bounded however many copies one vector or group has. The number of groups
+grows with the data. Scores are exact as long as they fit into 64-bit integers.
 """
 
 from __future__ import annotations
@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame, functions as F
 from sparkworks.llm.common import materialize
 
 SAMPLE = 4096
+# Fewest pivots; beyond that, the square root of the number of vectors, up to an eighth of the sample.
 PIVOTS = 64
+NO_SCORE = np.iinfo(np.int64).min
 BLOCK = 8192
 QUERIES_AT_ONCE = 256
 ROW = "cell int, block int, is_query boolean, vec_id long, vector array<double>"
@@ -65,11 +67,17 @@ def nearest(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.argmin((pivots ** 2).sum(1) - 2 * rows @ pivots.T, axis=1)
 
 
+def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inner products of whole numbers, exactly: doubles are faster but hold only 53 bits."""
+    most = np.abs(a).max(initial=0) * np.abs(b).max(initial=0) * a.shape[1]
+    return (a @ b.T).astype(np.int64) if most < 2**53 else a.astype(np.int64) @ b.astype(np.int64).T
+
+
 def best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of the k largest finite scores of each row; ties to the lower column."""
+    """Row and column of the k largest scores of each row, NO_SCORE left out; ties to the lower column."""
     k = min(k, scores.shape[1])
     least = np.partition(scores, -k, axis=1)[:, -k, None]
-    row, column = np.nonzero((scores >= least) & np.isfinite(scores))
+    row, column = np.nonzero((scores >= least) & (scores > NO_SCORE))
     order = np.lexsort((column, -scores[row, column], row))
     row, column = row[order], column[order]
     first = np.searchsorted(row, row)
@@ -91,7 +99,7 @@ def top_k(vectors: DataFrame, k: int = 5, every: int = 50) -> DataFrame:
     if taken.empty:
         return rows.selectExpr("vec_id query_id", "0 rank", "vec_id", "0L score").limit(0)
     sample_ids, sample = taken.vec_id.to_numpy(), np.stack(taken.vector)
-    pivots = choose_pivots(sample)
+    pivots = choose_pivots(sample, max(PIVOTS, min(round(rows.count() ** 0.5), SAMPLE // 8)))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,7 +111,7 @@ def top_k(vectors: DataFrame, k: int = 5, every: int = 50) -> DataFrame:
                     ["cell", "distance", "vec_id", "vector"])
 
     data = materialize(rows.mapInArrow(assign, "cell int, distance double, vec_id long, vector array<double>"), "cells")
-    groups = data.groupBy("cell").agg(F.max("distance"), F.count("*")).collect()  # PIVOTS rows
+    groups = data.groupBy("cell").agg(F.max("distance"), F.count("*")).collect()  # One row per pivot.
     radius, blocks = np.full(len(pivots), -np.inf), np.zeros(len(pivots), int)
     for cell, distance, n in groups:
         radius[cell], blocks[cell] = distance * (1 + 1e-9) + 1e-6, -(-n // BLOCK)
@@ -116,7 +124,9 @@ def top_k(vectors: DataFrame, k: int = 5, every: int = 50) -> DataFrame:
                 seen = np.where(ids[:, None] == sample_ids, -np.inf, q @ sample.T)
                 reached = np.partition(seen, -k, axis=1)[:, -k] if len(sample) >= k else np.full(len(q), -np.inf)
                 limit = q @ pivots.T + np.linalg.norm(q, axis=1)[:, None] * radius
-                query, cell = np.nonzero((limit + 1e-6 >= reached[:, None]) & (blocks > 0))
+                # Some slack for rounding, which grows with the numbers.
+                limit += 1e-6 + 1e-9 * np.linalg.norm(q, axis=1)[:, None] * (np.linalg.norm(pivots, axis=1) + np.maximum(radius, 0))
+                query, cell = np.nonzero((limit >= reached[:, None]) & (blocks > 0))
                 copies = blocks[cell]
                 query, cell = np.repeat(query, copies), np.repeat(cell, copies)
                 block = np.arange(len(cell)) - np.repeat(np.cumsum(copies) - copies, copies)
@@ -144,11 +154,11 @@ def top_k(vectors: DataFrame, k: int = 5, every: int = 50) -> DataFrame:
                     for k0 in range(0, b - a, QUERIES_AT_ONCE):
                         few = part.slice(k0, QUERIES_AT_ONCE)
                         own = few["vec_id"].to_numpy()
-                        scores = np.where(own[:, None] == ids[0], -np.inf, as_matrix(few["vector"]) @ x[0].T)
+                        scores = np.where(own[:, None] == ids[0], NO_SCORE, products(as_matrix(few["vector"]), x[0]))
                         row, column = best(scores, k)
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(own[row]), pa.array(ids[0][column]),
-                             pa.array(scores[row, column].astype(np.int64))], ["query_id", "vec_id", "score"])
+                             pa.array(scores[row, column])], ["query_id", "vec_id", "score"])
 
     n_blocks = F.element_at(F.array(*[F.lit(int(max(b, 1))) for b in blocks]), F.col("cell") + 1)
     members = data.select("cell", F.pmod(F.xxhash64("vec_id"), n_blocks).cast("int").alias("block"),

@@ -26,7 +26,8 @@ def test_fullest_is_the_closest_multiset():
 
 def test_words_encode_as_whole_texts_do():
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    texts = ["Don't stop, x's! 12.5%", "Á é́ ß ΑΣ.", "a b c\x85d", "", "x.,y ...", "日本 語 \U0001f600"]
+    texts = ["Don't stop, x's! 12.5%", "Á é́ ß ΑΣ.", "a b c\x85d", "", "x.,y ...", "a <|endoftext|> b", "A<|endoftext|>B", "a <|ENDOFTEXT|> b",
+             "x" * 200 + ". y", "日本 語 \U0001f600"]
     for text, ids in zip(texts, WordEncoder(TOKENIZER).encode(t.encode() for t in texts)):
         assert list(array("I", ids)) == tokenizer.encode(text, add_special_tokens=False).ids
 

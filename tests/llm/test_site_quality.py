@@ -20,6 +20,8 @@ def test_sites_shift_doubtful_documents(spark):
     assert got[3000].path_share > 0.9 and got[3001].path_share < 0.1
     left = site_quality.without_rejected(docs, labels)
     assert left.columns == docs.columns and left.where("doc_id is null").count() == 1
+    named = docs.withColumns({"rejected_id": F.lit(1), "kept": F.lit(1)})
+    assert site_quality.without_rejected(named, labels).count() == left.count()
     assert site_quality.assess(docs, labels.limit(0)).where("not kept").count() == 0
     assert site_quality.assess(docs.limit(0), labels).count() == 0
 

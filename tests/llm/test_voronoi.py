@@ -31,6 +31,13 @@ def test_ties_copies_and_odd_rows(spark, monkeypatch):
     assert voronoi.top_k(few.limit(0)).count() == 0
 
 
+def test_large_scores_are_exact(spark):
+    # Scores of about 2^60 that differ by one or two.
+    rows = [(0, [2.0**22, 2.0**-8])] + [(i, [2.0**22, i / 256]) for i in range(1, 40)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, voronoi.top_k(frame).collect())) == plain(rows)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_vectors_match_all_pairs(spark, folder):
     from tests.conftest import sf_dir
