@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -22,3 +25,18 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 def text_bytes(column: pa.Array) -> list[bytes]:
     """UTF-8 bytes of each text of an Arrow column; null counts as empty."""
     return [x or b"" for x in column.cast(pa.large_binary()).to_pylist()]
+
+
+_held: dict[str, Any] = {}
+
+
+def held(name: str, build: Callable[[], Any] = lambda: None) -> Any:
+    """The large helper called ``name``, kept by this process between tasks.
+
+    Python workers outlive a stage. Asking for another helper, or for none under a name
+    of its own, frees the one held before, so that a later stage has its memory.
+    """
+    if name not in _held:
+        _held.clear()
+        _held[name] = build()
+    return _held[name]

@@ -17,7 +17,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
-from sparkworks.llm.common import materialize
+from sparkworks.llm.common import held, materialize
 from sparkworks.llm.components import connected_components
 from sparkworks.llm.passages import cut_spans, repeated_passages
 
@@ -57,6 +57,7 @@ def signed(docs: DataFrame, min_words: int, bands: int, rows: int = 3) -> DataFr
     factors = np.random.default_rng(1).integers(0, 2**63, bands * rows, np.uint64) * np.uint64(2) + np.uint64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held("paragraphs")
         for batch in batches:
             for k in range(0, batch.num_rows, 256):
                 part, found, codes = batch.slice(k, 256), [], []

@@ -22,7 +22,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from sparkworks.llm.common import materialize, text_bytes
+from sparkworks.llm.common import held, materialize, text_bytes
 from sparkworks.llm.components import connected_components
 
 HASH_SEED = 42
@@ -54,6 +54,7 @@ def fingerprint(text: bytes, shingle: int = 3) -> int:
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """``doc_id``, ``text_hash`` and signed 64-bit ``code`` of each row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held("simhash")
         for batch in batches:
             codes = np.array([fingerprint(x, shingle) for x in text_bytes(batch["text"])], np.uint64)
             yield pa.RecordBatch.from_arrays(

@@ -5,12 +5,13 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+
+from sparkworks.llm.common import held
 
 #: Bytes that always start a new token after an ASCII letter.
 MARKS = b".,!?;:*$%&#|()"
 #: Memory for words already encoded, in bytes per process, and what an entry takes besides its text and ids.
-REMEMBERED = 32 << 20
+REMEMBERED = 96 << 20
 ENTRY = 180
 #: Longer words are not kept.
 KEPT_WORD = 64
@@ -34,10 +35,9 @@ class WordEncoder(dict):
         self.held = 0
 
     @staticmethod
-    @lru_cache(1)
     def of(path: str) -> "WordEncoder":
-        """The encoder of this process, kept between tasks."""
-        return WordEncoder(path)
+        """The encoder of this process, kept between the tasks that encode."""
+        return held(path, lambda: WordEncoder(path))
 
     def encode(self, texts: Iterable[bytes]) -> Iterator[bytes]:
         for text in texts:

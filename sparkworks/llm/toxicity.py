@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from sparkworks.llm.common import materialize, text_bytes
+from sparkworks.llm.common import held, materialize, text_bytes
 from sparkworks.llm.gru import BUCKETS, SIZE, TRIGRAMS, Network, features, sigmoid, words_of
 
 WINDOW, STEP = 64, 48
@@ -216,6 +216,7 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     model = fit(docs, labels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held("toxicity")
         reader = model.reader()
         for batch in batches:
             scores = model.scores(reader, text_bytes(batch["text"]))
@@ -232,6 +233,7 @@ def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     model = fit(docs, labels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held("toxicity")
         reader = model.reader()
         for batch in batches:
             yield batch.filter(pa.array(model.scores(reader, text_bytes(batch["text"])) < 0.5))
