@@ -15,14 +15,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from sparkworks.llm.common import held, materialize
 from sparkworks.llm.components import connected_components
-from sparkworks.llm.passages import cut_spans, repeated_passages
+from sparkworks.llm.passages import cut_spans, shared_passages
+from sparkworks.sources.tables import bucketed
 
 SHINGLE = 5
-#: Larger buckets are cut into blocks of about this many paragraphs.
+#: Larger buckets are compared in blocks of about this many paragraphs.
 BLOCK = 4096
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -52,8 +53,8 @@ def paragraphs(text: str | None, min_words: int) -> Iterator[tuple[int, int, int
         start += len(line) + 1
 
 
-def signed(docs: DataFrame, min_words: int, bands: int, rows: int = 3) -> DataFrame:
-    """Every paragraph of ``docs`` with the code of its words and its band keys."""
+def signed(texts: DataFrame, min_words: int, bands: int, rows: int = 3) -> DataFrame:
+    """Every paragraph of ``texts`` with the code of its words and its band keys."""
     factors = np.random.default_rng(1).integers(0, 2**63, bands * rows, np.uint64) * np.uint64(2) + np.uint64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,103 +78,160 @@ def signed(docs: DataFrame, min_words: int, bands: int, rows: int = 3) -> DataFr
                 yield pa.RecordBatch.from_arrays([*[pa.array(c, pa.int64()) for c in zip(*found)], lists],
                                                  [*COLUMNS, "bands"])
 
-    return with_text_hash(docs).mapInArrow(run, ", ".join(f"{c} long" for c in COLUMNS) + ", bands array<long>")
+    return texts.mapInArrow(run, ", ".join(f"{c} long" for c in COLUMNS) + ", bands array<long>")
 
 
 COLUMNS = ("doc_id", "text_hash", "number", "start", "length", "n_words", "code")
 
 
-def with_text_hash(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+def stored_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_hash`` (of text and id) and ``text`` of each document, in buckets by that hash.
+
+    Every later step that needs texts again reads them in place instead of shuffling them.
+    """
+    return bucketed(docs.select(F.col("doc_id").cast("long"), row_hash("text", "doc_id").alias("text_hash"), "text"), "text_hash")
+
+
+def row_hash(text: str, doc_id: str) -> Column:
+    return F.xxhash64(text, F.col(doc_id).cast("long"))
 
 
-def shingle_sets(docs: DataFrame, wanted: DataFrame, min_words: int) -> DataFrame:
-    """Distinct shingle codes of the wanted paragraphs (``doc_id``, ``text_hash``, ``number``, ``code``)."""
-    by_doc = wanted.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("number", "code")).alias("wanted"))
-    by_doc = materialize(by_doc.withColumnsRenamed({"doc_id": "id", "text_hash": "hash"}), "candidate-documents")
+def shingle_sets(texts: DataFrame, wanted: DataFrame, min_words: int) -> DataFrame:
+    """Distinct shingle codes of the wanted paragraphs (``text_hash``, ``number``, ``code``)."""
+    by_doc = materialize(wanted.groupBy("text_hash").agg(F.collect_list(F.struct("number", "code")).alias("wanted")),
+                         "candidate-documents")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, listed in zip(batch["text"].to_pylist(), batch["wanted"].to_pylist()):
                 named = {x["number"]: x["code"] for x in listed}
-                sets = [(named[n], np.unique(shingle_codes(words)).view(np.int64))
+                sets = [(named[n], np.unique(shingle_codes(words).astype(np.uint32)).view(np.int32))
                         for n, _, _, words in paragraphs(text, min_words) if n in named]
                 yield pa.RecordBatch.from_arrays([pa.array([c for c, _ in sets], pa.int64()),
-                                                  pa.array([s for _, s in sets], pa.list_(pa.int64()))], ["code", "shingles"])
+                                                  pa.array([s for _, s in sets], pa.list_(pa.int32()))], ["code", "shingles"])
 
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
-    return (with_text_hash(docs).join(by_doc, same).select("text", "wanted")
-            .mapInArrow(run, "code long, shingles array<long>"))
+    return texts.join(by_doc, "text_hash").select("text", "wanted").mapInArrow(run, "code long, shingles array<int>")
 
 
-def similar(sets: list[np.ndarray], least: float) -> list[tuple[int, int]]:
-    """Links that connect the same sets as all pairs of at least that Jaccard similarity do."""
+def similar(sets: list[np.ndarray], least: float, group: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect the same sets as all pairs of at least that Jaccard similarity do.
+
+    Sets with the same number in ``group`` are connected already.
+    """
     sizes = np.array([len(s) for s in sets])
     owner, values = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
-    group, found = np.arange(len(sets)), []
-    for i in range(len(sets) - 1):
+    group, found = group.copy(), []
+    for i in range(len(sets)):
         if (group == group[i]).all():
             break
         common = np.bincount(owner[np.isin(values, sets[i])], minlength=len(sets))
         close = common >= least * (sizes + sizes[i] - common)
         for j in np.flatnonzero(close & (group != group[i])):
-            found.append((i, j))
-            group[group == group[j]] = group[i]
+            if group[j] != group[i]:
+                found.append((i, j))
+                group[group == group[j]] = group[i]
     return found
 
 
-def similar_links(docs: DataFrame, marked: DataFrame, similarity: float, min_words: int) -> DataFrame:
-    """Links ``u``, ``v`` between codes of different but similar paragraphs."""
-    keys = marked.select("code", F.explode("bands").alias("band"))
-    buckets = keys.groupBy("band").agg(F.min("code").alias("first"), F.max("code").alias("last"))
-    shared = materialize(buckets.where("first <> last").select("band", "first"), "shared-bands")
-    members = materialize(keys.join(shared.select("band"), "band").distinct(), "band-members")
-    places = F.min(F.struct("doc_id", "text_hash", "number")).alias("place")
-    wanted = (marked.drop("bands").join(members.select("code").distinct(), "code").groupBy("code").agg(places)
-              .select("code", "place.*"))
-    sets = materialize(shingle_sets(docs, wanted, min_words).dropDuplicates(["code"]), "shingle-sets")
-    blocks = (members.groupBy("band").agg(F.count("*").alias("n")).join(shared, "band")
-              .withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("long")))
-    # Each block of a large bucket also gets the bucket's first paragraph, which ties the blocks together.
-    spread = (members.join(blocks, "band")
-              .select("band", F.pmod(F.xxhash64("code", "band"), "blocks").alias("block"), "code")
-              .union(blocks.where("blocks > 1").select(
-                  "band", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "first")).distinct())
-
+def compared(groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links ``u``, ``v`` between similar paragraphs that share ``bucket`` and ``block`` but not ``component``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, codes, sets = None, [], []
+        place, codes, components, sets = None, [], [], []
 
         def solved() -> pa.RecordBatch:
-            pairs = [(codes[i], codes[j]) for i, j in similar(sets, similarity)] if len(sets) > 1 else []
-            return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["u", "v"])
+            pairs = similar(sets, similarity, np.unique(components, return_inverse=True)[1]) if len(sets) > 1 else []
+            return pa.RecordBatch.from_arrays([pa.array([codes[p[k]] for p in pairs], pa.int64()) for k in (0, 1)], ["u", "v"])
 
         for batch in batches:
             flat, ends = batch["shingles"].flatten().to_numpy(), np.cumsum(batch["n"].to_numpy())
-            for band, block, code, end, n in zip(*[batch[c].to_pylist() for c in ("band", "block", "code")], ends,
-                                                 batch["n"].to_pylist()):
-                if (band, block) != place:
+            for bucket, block, code, component, end, n in zip(
+                    *[batch[c].to_pylist() for c in ("bucket", "block", "code", "component")], ends, batch["n"].to_pylist()):
+                if (bucket, block) != place:
                     yield solved()
-                    place, codes, sets = (band, block), [], []
+                    place, codes, components, sets = (bucket, block), [], [], []
                 codes.append(code)
+                components.append(component)
                 sets.append(flat[end - n:end])
         yield solved()
 
-    return (spread.join(sets, "code").select("band", "block", "code", F.size("shingles").alias("n"), "shingles")
-            .repartition("band", "block").sortWithinPartitions("band", "block").mapInArrow(run, "u long, v long"))
+    return (groups.join(sets, "code").select("bucket", "block", "code", "component", F.size("shingles").alias("n"), "shingles")
+            .repartition("bucket", "block").sortWithinPartitions("bucket", "block").mapInArrow(run, "u long, v long"))
+
 
+def clustered(texts: DataFrame, marked: DataFrame, similarity: float, min_words: int) -> DataFrame:
+    """``node`` and ``component`` of every paragraph code that is similar to another.
 
-def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, min_words: int = 25) -> DataFrame:
+    Buckets of over ``BLOCK`` paragraphs are first compared in blocks, which joins up most of
+    what is alike. ``links_across`` finds the links that are still missing there.
+    """
+    keys = marked.select("code", F.explode("bands").alias("band"))
+    buckets = keys.groupBy("band").agg(F.min("code").alias("first"), F.max("code").alias("last"))
+    shared = materialize(buckets.where("first <> last").select("band", "first"), "shared-bands")
+    members = materialize(keys.join(shared.select("band"), "band").distinct(), "band-members")
+    places = F.min(F.struct("text_hash", "number")).alias("place")
+    wanted = (marked.drop("bands").join(members.select("code").distinct(), "code").groupBy("code").agg(places)
+              .select("code", "place.*"))
+    sets = materialize(shingle_sets(texts, wanted, min_words).dropDuplicates(["code"]), "shingle-sets")
+    blocks = (members.groupBy("band").agg(F.count("*").alias("n")).join(shared, "band")
+              .withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("long")))
+    # Each block of a large bucket also gets the bucket's first paragraph, which ties the blocks together.
+    spread = (members.join(blocks, "band")
+              .select("band", F.pmod(F.xxhash64("code", "band"), "blocks").alias("block"), "code")
+              .union(blocks.where("blocks > 1").select(
+                  "band", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "first")).distinct())
+    links = materialize(compared(spread.select(F.col("band").alias("bucket"), "block", "code", F.col("code").alias("component")),
+                                 sets, similarity), "similar-paragraphs")
+    found = connected_components(links)
+    crowded = materialize(blocks.where("blocks > 1").select("band"), "crowded-bands")
+    if crowded.isEmpty():
+        return found
+    placed = (members.join(crowded, "band").join(found.withColumnRenamed("node", "code"), "code", "left")
+              .select("band", "code", F.coalesce("component", "code").alias("component")))
+    apart = placed.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
+    left = materialize(placed.join(apart, "band").select("code", "component").distinct(), "crowded-paragraphs")
+    return connected_components(links.union(links_across(left, sets, similarity)))
+
+
+def links_across(left: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links that join up all similar paragraphs of ``left`` (``code``, ``component``), whatever their number.
+
+    Similar sets share one of their rarest shingles: with ``n`` shingles, one of the
+    ``n - similarity * n + 1`` rarest. So paragraphs are grouped by each of these. Within a
+    group, the largest component is dealt out over blocks, and all others go to every block.
+    """
+    shingles = left.join(sets, "code").select("code", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("bucket"))
+    held_by = shingles.groupBy("bucket").agg(F.count("*").alias("held_by"))
+    rarity = F.row_number().over(Window.partitionBy("code").orderBy("held_by", "bucket"))
+    rare = materialize(shingles.join(held_by, "bucket").withColumn("rarity", rarity)
+                       .where(F.col("rarity") <= F.col("n") - F.ceil(F.col("n") * similarity - 1e-9) + 1)
+                       .select("bucket", "code", "component"), "rare-shingles")
+    groups = (rare.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+              .groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
+                                     F.ceil(F.sum("n") / BLOCK).cast("long").alias("blocks"), F.count("*").alias("components"))
+              .where("components > 1"))
+    own = F.array(F.pmod(F.xxhash64("code"), "blocks"))
+    everywhere = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    return compared(rare.join(groups, "bucket").select(
+        F.col("bucket").cast("long"), F.explode(F.when(F.col("component") == F.col("main"), own).otherwise(everywhere)).alias("block"),
+        "code", "component"), sets, similarity)
+
+
+def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, min_words: int = SHINGLE) -> DataFrame:
     """Paragraphs of ``docs`` (``doc_id``, ``text``) that repeat an earlier one.
 
-    Returns ``doc_id``, ``text_hash`` (of the whole text), ``number`` (of the line, from
+    Returns ``doc_id``, ``text_hash`` (of text and id), ``number`` (of the line, from
     0), ``start`` and ``length`` in characters, ``n_words``, ``kept_doc_id`` and
     ``kept_start`` (where the cluster's first paragraph stays) and ``cluster_size``. The
     first is the one with the smallest doc_id, then the earliest; rows without a doc_id
     come last. Repeated rows with the same id and text are treated alike. Null,
     empty and short texts have no paragraphs.
     """
-    marked = materialize(signed(docs, min_words, tune_bands(similarity)), "paragraphs")
-    clusters = connected_components(similar_links(docs, marked, similarity, min_words))
+    return repeated_lines(stored_texts(docs), similarity, min_words)
+
+
+def repeated_lines(texts: DataFrame, similarity: float, min_words: int) -> DataFrame:
+    marked = materialize(signed(texts, min_words, tune_bands(similarity)), "paragraphs")
+    clusters = clustered(texts, marked, similarity, min_words)
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "number", "start")
     placed = (marked.drop("bands").join(clusters.withColumnRenamed("node", "code"), "code", "left")
               .withColumn("cluster", F.coalesce("component", "code")))
@@ -184,49 +242,39 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, min_words: int
                     "cluster_size"))
 
 
-def rewritten(docs: DataFrame, found: DataFrame, text: Column) -> DataFrame:
-    """``docs`` with ``text`` where ``found`` has the document; ``row`` holds it as it was.
-
-    All rows and columns stay; ``n_chars``, if there is one, follows the new text.
-    """
-    found = found.withColumnsRenamed({"doc_id": "id", "text_hash": "hash"}).withColumn("found", F.lit(True))
-    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    joined = row.join(found, F.col("row.doc_id").cast("long").eqNullSafe(F.col("id"))
-                      & (F.xxhash64("row.text") == F.col("hash")), "left")
-    joined = joined.select("row", "found", F.when(F.col("found"), text).otherwise(F.col("row.text")).alias("new_text"))
-    changed = {"text": F.col("new_text")}
-    if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("found"), F.length("new_text")).otherwise(F.col("row.n_chars")).cast(
-            docs.schema["n_chars"].dataType)
-    return joined.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
-
-
-def listed_lines(repeats: DataFrame) -> DataFrame:
-    return materialize(repeats.groupBy("doc_id", "text_hash").agg(F.collect_set("number").alias("numbers")), "repeated-lines")
-
-
-def all_repeats(docs: DataFrame, similarity: float = 0.8, min_words: int = 25) -> DataFrame:
+def all_repeats(docs: DataFrame, similarity: float = 0.8, min_words: int = SHINGLE) -> DataFrame:
     """Repeated paragraphs of ``docs``, and passages repeated within the other ones.
 
-    Returns ``doc_id``, ``start``, ``length``, ``n_words``, ``kept_doc_id``, ``kept_start`` and
-    ``kind`` (``paragraph`` or ``passage``); see ``repeated_paragraphs`` and ``repeated_passages``.
+    Returns ``doc_id``, ``start``, ``length``, ``n_words``, ``kept_doc_id``, ``kept_start``,
+    ``kind`` (``paragraph`` or ``passage``) and ``text_hash``; see ``repeated_paragraphs`` and
+    ``repeated_passages``.
     """
-    repeats = materialize(repeated_paragraphs(docs, similarity, min_words), "repeated-paragraphs")
-    blank = F.transform(F.split("row.text", "\n", -1), lambda line, n: F.when(
+    texts = stored_texts(docs)
+    repeats = materialize(repeated_lines(texts, similarity, min_words), "repeated-paragraphs")
+    lines = materialize(repeats.groupBy("text_hash").agg(F.collect_set("number").alias("numbers")), "repeated-lines")
+    blank = F.transform(F.split("text", "\n", -1), lambda line, n: F.when(
         F.array_contains("numbers", n.cast("long")), F.repeat(F.lit(" "), F.length(line))).otherwise(line))
-    rest = rewritten(docs.select("doc_id", "text"), listed_lines(repeats), F.array_join(blank, "\n"))
+    rest = texts.join(lines, "text_hash", "left").select(
+        "doc_id", "text_hash", F.when(F.col("numbers").isNull(), F.col("text")).otherwise(F.array_join(blank, "\n")).alias("text"))
     columns = ["doc_id", "start", "length", "n_words", "kept_doc_id", "kept_start"]
-    return (repeats.select(*columns, F.lit("paragraph").alias("kind"))
-            .union(repeated_passages(rest).select(*columns, F.lit("passage").alias("kind"))))
+    return (repeats.select(*columns, F.lit("paragraph").alias("kind"), "text_hash")
+            .union(shared_passages(rest).select(*columns, F.lit("passage").alias("kind"), "text_hash")))
 
 
-def without_repeats(docs: DataFrame, similarity: float = 0.8, min_words: int = 25) -> DataFrame:
+def without_repeats(docs: DataFrame, similarity: float = 0.8, min_words: int = SHINGLE) -> DataFrame:
     """``docs`` with repeated paragraphs and passages cut from ``text``; all rows and columns stay.
 
-    ``n_chars``, if there is one, follows the new text.
+    A paragraph goes with its line break. ``n_chars``, if there is one, follows the new text.
     """
-    rest = F.array_join(F.filter(F.split("row.text", "\n", -1),
-                                 lambda _, n: ~F.array_contains("numbers", n.cast("long"))), "\n")
-    docs = materialize(rewritten(docs, listed_lines(repeated_paragraphs(docs, similarity, min_words)), rest), "without-lines")
-    spans = repeated_passages(docs).groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "length")).alias("spans"))
-    return rewritten(docs, materialize(spans, "repeated-passages"), cut_spans("row.text", "spans"))
+    length = F.col("length") + F.when(F.col("kind") == "paragraph", 1).otherwise(0)
+    spans = materialize(all_repeats(docs, similarity, min_words).groupBy("text_hash").agg(
+        F.collect_set(F.struct("start", length.alias("length"))).alias("spans")), "repeated-spans")
+    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    joined = (row.withColumn("text_hash", row_hash("row.text", "row.doc_id")).join(spans, "text_hash", "left")
+              .select("row", "spans", F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(
+                  cut_spans("row.text", "spans")).alias("new_text")))
+    changed = {"text": F.col("new_text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(F.col("spans").isNull(), F.col("row.n_chars")).otherwise(F.length("new_text")).cast(
+            docs.schema["n_chars"].dataType)
+    return joined.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])

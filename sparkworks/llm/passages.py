@@ -5,6 +5,7 @@ the smallest code of the ``SHINGLE``-word runs in it, so equal paragraphs always
 one, and neighbouring paragraphs mostly have the same: few words of a text are such
 anchors. Where an anchor is found in several documents, the words around it are
 compared with those in the first document, which gives the exact ends of the passage.
+Runs of ``LEAST`` words around it that the first document lacks are matched among the others.
 """
 
 from __future__ import annotations
@@ -137,29 +138,54 @@ def surroundings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                                                    for rows in (around, bounds[before, 0], bounds[after, 1])]],
                         ["doc_id", "text_hash", "place", "around", "starts", "ends"])
 
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
-    return (docs.join(wanted.withColumnsRenamed({"doc_id": "id", "text_hash": "hash"}), same)
-            .select("doc_id", "text_hash", "text", "places")
+    return (docs.join(wanted, "text_hash").select("doc_id", "text_hash", "text", "places")
             .mapInArrow(run, "doc_id long, text_hash long, place int, around binary, starts binary, ends binary"))
 
 
 def compared(pairs: DataFrame) -> DataFrame:
-    """How far each anchor's surroundings equal those of its first document."""
+    """How far each anchor's surroundings equal those of its first document.
+
+    Runs of ``LEAST`` words around the anchor that the first document lacks come as rows of
+    their own, with a ``run`` code that is the same wherever the same run stands.
+    """
+    most = LEAST - SHINGLE  # words of a run outside the anchor
+
+    def grown(codes: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Codes of the anchor with 0, 1, ... of the words beside it."""
+        steps = [codes]
+        for k in range(most):
+            code = (steps[-1] ^ words[:, k]) * MIX
+            steps.append(code ^ code >> np.uint64(29))
+        return np.stack(steps, axis=1)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             table = {c: np.frombuffer(b"".join(batch[c].to_pylist()), kind).reshape(batch.num_rows, -1) for c, kind in (
                 ("around", np.uint32), ("first_around", np.uint32), ("starts", np.int32), ("ends", np.int32), ("first_starts", np.int32))}
-            equal = (table["around"] == table["first_around"]) & (table["around"] > 0)
-            before, after = (np.logical_and.accumulate(x, axis=1).sum(axis=1) for x in np.hsplit(equal, 2))
+            reach = lambda same: [np.logical_and.accumulate(x, axis=1).sum(axis=1) for x in np.hsplit(same, 2)]
+            inside = table["around"] > 0
+            before, after = reach((table["around"] == table["first_around"]) & inside)
             place, row = batch["place"].to_numpy(), np.arange(batch.num_rows)
             yield pa.RecordBatch.from_arrays(
                 [*[batch[c] for c in KEYS], *[pa.array(x.astype(np.int64)) for x in (
                     place - before, place + SHINGLE + after, table["starts"][row, before], table["ends"][row, after],
-                    table["first_starts"][row, before])]], [*KEYS, *SPAN])
+                    table["first_starts"][row, before])], pa.nulls(batch.num_rows, pa.int64())], [*KEYS, *SPAN, "run"])
+
+            lead, tail = np.arange(most + 1), most - np.arange(most + 1)
+            within = lambda left, right: (lead <= left[:, None]) & (tail <= right[:, None])
+            row, lead = np.nonzero(within(*reach(inside)) & ~within(before, after))
+            tail, words = most - lead, table["around"].astype(np.uint64)
+            left, right = (grown(batch["code"].to_numpy().view(np.uint64), x) for x in np.hsplit(words, 2))
+            codes = (left[row, lead] * MIX ^ right[row, tail]) * MIX + lead.astype(np.uint64)
+            none = pa.nulls(len(row), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [*[batch[c].take(pa.array(row)) for c in KEYS[:2]], none, none, *[pa.array(x.astype(np.int64)) for x in (
+                    place[row] - lead, place[row] + SHINGLE + tail, table["starts"][row, lead], table["ends"][row, tail])],
+                 none, pa.array(codes.view(np.int64))], [*KEYS, *SPAN, "run"])
 
-    return pairs.mapInArrow(run, ", ".join(f"{c} long" for c in (*KEYS, *SPAN)))
+    return pairs.mapInArrow(run, ", ".join(f"{c} long" for c in (*KEYS, *SPAN, "run")))
 
 
 KEYS = ("doc_id", "text_hash", "kept_doc_id", "kept_hash")
@@ -169,35 +195,45 @@ SPAN = ("first_word", "last_word", "start", "end", "kept_start")
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Passages of ``LEAST`` words or more that an earlier document of ``docs`` has too.
 
-    ``docs`` has ``doc_id`` and ``text``. Returns ``doc_id``, ``text_hash`` (of the whole
-    text), ``start`` and ``length`` in characters, ``n_words``, ``kept_doc_id`` and
+    ``docs`` has ``doc_id`` and ``text``. Returns ``doc_id``, ``text_hash`` (of text and
+    id), ``start`` and ``length`` in characters, ``n_words``, ``kept_doc_id`` and
     ``kept_start`` (where it stays). Case and white space do not matter. The earliest is the
     document with the smallest doc_id; those without one come last. What a document repeats
     of itself stays. Rows with the same id and text are one document. A passage shared with
     several documents may come in parts that overlap. Null, empty and shorter texts have none.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    return shared_passages(docs.select(
+        F.col("doc_id").cast("long"), F.xxhash64("text", F.col("doc_id").cast("long")).alias("text_hash"), "text"))
+
+
+def shared_passages(docs: DataFrame) -> DataFrame:
+    """``repeated_passages`` of documents that have a ``text_hash`` of their own each."""
     found = materialize(found_anchors(docs), "anchors")
-    document = F.struct("doc_id", "text_hash")
-    shared = (found.groupBy("code").agg(F.min(document).alias("a"), F.max(document).alias("b"))
-              .where(~F.col("a").eqNullSafe(F.col("b"))).select("code"))
+    shared = (found.groupBy("code").agg(F.min("text_hash").alias("a"), F.max("text_hash").alias("b"))
+              .where("a <> b").select("code"))
     shared = materialize(found.join(shared, "code"), "shared-anchors")
-    wanted = materialize(shared.groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("places")), "anchored-documents")
-    around = surroundings(docs, wanted).withColumnsRenamed({"doc_id": "id", "text_hash": "hash", "place": "at"})
-    around = materialize(shared.join(around, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
-                                     & (F.col("place") == F.col("at"))).drop("id", "hash", "at"), "surroundings")
+    wanted = materialize(shared.groupBy("text_hash").agg(F.collect_set("place").alias("places")), "anchored-documents")
+    around = surroundings(docs, wanted).drop("doc_id")
+    around = materialize(shared.join(around, ["text_hash", "place"]), "surroundings")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "place")
     first = around.groupBy("code").agg(F.min_by(F.struct("doc_id", "text_hash", "around", "starts"), order).alias("first"))
-    pairs = (around.join(first, "code")
-             .where(~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))))
+    pairs = (around.join(first, "code").where(F.col("text_hash") != F.col("first.text_hash"))
              .select("doc_id", "text_hash", F.col("first.doc_id").alias("kept_doc_id"), F.col("first.text_hash").alias("kept_hash"),
-                     "place", "around", "starts", "ends", F.col("first.around").alias("first_around"),
+                     "place", "code", "around", "starts", "ends", F.col("first.around").alias("first_around"),
                      F.col("first.starts").alias("first_starts")))
+    parts = materialize(compared(pairs).distinct(), "compared-passages")
+    # Runs that an anchor's first document lacks have a first document of their own.
+    runs = parts.where("run IS NOT NULL").drop("kept_doc_id", "kept_hash", "kept_start")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "first_word")
+    owners = (runs.groupBy("run").agg(F.min_by(F.struct("doc_id", "text_hash", "start"), order).alias("first"),
+                                      F.min("text_hash").alias("a"), F.max("text_hash").alias("b")).where("a <> b"))
+    later = (runs.join(owners, "run").where(F.col("text_hash") != F.col("first.text_hash"))
+             .withColumns({"kept_doc_id": F.col("first.doc_id"), "kept_hash": F.col("first.text_hash"), "kept_start": F.col("first.start")}))
+    parts = parts.where("run IS NULL").select(*KEYS, *SPAN).union(later.select(*KEYS, *SPAN)).distinct()
     # Anchors of one passage give parts that overlap or touch: join them up.
     passage = Window.partitionBy(*KEYS).orderBy("first_word", "last_word")
     reached = F.max("last_word").over(passage.rowsBetween(Window.unboundedPreceding, -1))
-    return (compared(pairs).distinct()
-            .withColumn("new", F.coalesce(F.col("first_word") > reached, F.lit(True)).cast("int"))
+    return (parts.withColumn("new", F.coalesce(F.col("first_word") > reached, F.lit(True)).cast("int"))
             .withColumn("part", F.sum("new").over(passage.rowsBetween(Window.unboundedPreceding, 0)))
             .groupBy(*KEYS, "part").agg(F.min("start").alias("start"), (F.max("end") - F.min("start")).alias("length"),
                                         (F.max("last_word") - F.min("first_word")).alias("n_words"),

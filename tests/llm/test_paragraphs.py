@@ -10,7 +10,7 @@ def shingles(line):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))}
 
 
-def plain(rows, min_words=25):
+def plain(rows, min_words=5):
     """Cluster all paragraphs by comparing every pair; the rest of each cluster is repeated."""
     found = [(i is None, i if i is not None else 0, n, line) for i, text in rows
              for n, line in enumerate((text or "").split("\n")) if len(line.split()) >= min_words]
@@ -62,3 +62,15 @@ def test_documents_match_all_pairs(spark, folder):
     got = {(r.doc_id, r.number, r.kept_doc_id) for r in ps.repeated_paragraphs(docs).collect()}
     want = set(plain(rows))
     assert len(got ^ want) <= 0.01 * len(want), (len(got), len(want), list(got ^ want)[:5])
+
+
+def test_crowded_buckets_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(ps, "BLOCK", 8)
+    rng = random.Random(2)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    opening, rows = words(30), []
+    for i in range(60):  # one opening, sixty different endings, each in two versions
+        ending = words(30)
+        rows += [(i, " ".join(opening + ending)), (100 + i, " ".join(opening + ending[:-1] + ["x"]))]
+    got = ps.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.number, r.kept_doc_id) for r in got) == plain(rows) == [(100 + i, 0, i) for i in range(60)]

@@ -33,7 +33,8 @@ def test_repeats_within_other_text(spark):
             (None, f"{words(80)} {exact} {words(80)}"), (12, f"{words(99)} {exact}"), (13, f"{exact} {words(99)}"), (14, f"{words(9)}\n{line}")]
     docs = spark.createDataFrame([(i, t, "x", len(t or "")) for i, t in rows], "doc_id long, text string, start string, n_chars int")
     got = {(r.doc_id, r.kept_doc_id, r.n_words) for r in passages.repeated_passages(docs).collect()}
-    assert got == {(2, 1, 50), (None, 1, 50), (12, 1, 50), (13, 1, 50), (6, 5, 2999), (14, 1, 60)}
+    assert got == {(2, 1, 50), (None, 1, 50), (12, 1, 50), (13, 1, 50), (6, 5, 2999), (14, 1, 60),
+                   (6, 6, 50)}  # two texts with this id go on with a comma where the fifth has none
     texts = dict(reversed(rows))
     for r in passages.repeated_passages(docs.where("doc_id in (1, 2, 12)")).collect():
         assert texts[r.doc_id][r.start:r.start + r.length].lower() == exact.lower()
@@ -50,3 +51,15 @@ def test_repeats_within_other_text(spark):
 
 def test_overlapping_spans_are_cut_once():
     assert passages.without_spans("0123456789", [(4, 3), (1, 2), (5, 1), (6, 3)]) == "039"
+
+
+def test_passages_with_a_common_lead(spark):
+    rng = random.Random(8)
+    words = lambda n: " ".join(f"w{rng.randrange(10**7)}" for _ in range(n))
+    lead = words(45)  # the first document has it too, so it shares under 50 words with the others
+    rows = [(0, f"{words(30)} {lead} {words(30)}")]
+    for i in range(1, 41):
+        passage = f"{lead} {words(10)}"
+        rows += [(i, f"{words(30)} {passage} {words(30)}"), (100 + i, f"{words(20)} {passage} {words(40)}")]
+    got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.kept_doc_id, r.n_words) for r in got) == [(100 + i, i, 55) for i in range(1, 41)]
