@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # HOST IDENT USER [dd/Mon/yyyy:HH:MM:SS +hhmm] "REQUEST" STATUS SIZE, then optionally " anything".
@@ -18,6 +18,13 @@ _SEP = "\u0001"
 _GROUPS = (1, 4, 5, 6, 7)
 
 
+def referer(line: Column) -> Column:
+    """The quoted text right after the size, the page a visitor came from; null for none, "-" or an empty one."""
+    after_size = F.regexp_extract(line, ACCESS_LOG_PATTERN, 8)
+    page = F.regexp_extract(after_size, r'^ "([^"]*)"', 1)
+    return F.when(~page.isin("", "-"), page)
+
+
 def parse_access_log(df: DataFrame, col: str = "value") -> DataFrame:
     """Add host, ts (UTC), method, endpoint, protocol, status and content_size.
 

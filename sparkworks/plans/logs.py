@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkworks.functions.logs import parse_access_log as parse_lines
+from sparkworks.functions.logs import parse_access_log as parse_lines, referer
 from sparkworks.functions.scalar import utc_day, utc_hour
 from sparkworks.operators.relational import top_k
 from sparkworks.operators.sessions import sessions
@@ -86,6 +86,21 @@ SELECT host, first_ts AS session_start, last_ts AS session_end, count(*) AS requ
 FROM spans GROUP BY host, session, first_ts, last_ts
 """
 
+# Endpoints that only miss since their last success, with the visitors and the page that sends most of them.
+BROKEN_LINKS_SQL = rf"""
+WITH parsed AS (
+  SELECT *, nullif(nullif(regexp_extract(value, '^\S+ \S+ \S+ \[[^\]]*\] "[^"]*" \d{{3}} (?:\d+|-) "([^"]*)"', 1), ''), '-') AS referer
+  FROM ({PARSED_ACCESS_LOG_SQL}) WHERE ts IS NOT NULL AND endpoint IS NOT NULL
+), ok AS (SELECT endpoint, max(ts) AS last_ok FROM parsed WHERE status BETWEEN 200 AND 399 GROUP BY endpoint),
+missed AS (SELECT p.*, last_ok FROM parsed p LEFT JOIN ok USING (endpoint)
+           WHERE status IN (404, 410) AND (last_ok IS NULL OR ts > last_ok)),
+sent AS (SELECT endpoint, referer, row_number() OVER (PARTITION BY endpoint ORDER BY count(*) DESC, referer) AS place
+         FROM missed WHERE referer IS NOT NULL GROUP BY endpoint, referer)
+SELECT m.endpoint, any_value(last_ok) AS last_ok, min(ts) AS broken_since, count(*) AS misses,
+       count(DISTINCT host) AS hosts, any_value(s.referer) AS top_referer
+FROM missed m LEFT JOIN sent s ON s.endpoint = m.endpoint AND place = 1 GROUP BY m.endpoint
+"""
+
 
 def parsed_access_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """The access_log table with its parsed fields."""
@@ -127,6 +142,31 @@ def host_sessions(spark: SparkSession, base_dir: str, gap_seconds: float = 1800)
                          F.col("first_label").alias("entry_endpoint"), F.col("last_label").alias("exit_endpoint"))
 
 
+def broken_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Endpoints not found (404 or 410) since their last success (200 to 399), or ever:
+    since when, how often, by how many hosts, and the page that sends most of them.
+
+    The lines are parsed once and reduced, inside each task, to one row per endpoint for
+    its successes and one per distinct miss.
+    """
+    logs = parsed_access_log(spark, base_dir).filter(F.col("ts").isNotNull() & F.col("endpoint").isNotNull())
+    missed = F.col("status").isin(404, 410)
+    if_missed = {"host": F.col("host"), "referer": referer(F.col("value")), "missed_at": F.col("ts")}
+    stored = scratch_dir(spark, "link_events")
+    (logs.filter(missed | F.col("status").between(200, 399))
+     .groupBy("endpoint", *[F.when(missed, c).alias(name) for name, c in if_missed.items()])
+     .agg(F.count(F.lit(1)).alias("n"), F.max("ts").alias("last")).write.parquet(stored))
+    events = spark.read.parquet(stored)
+    working = events.filter(F.col("missed_at").isNull()).select("endpoint", F.col("last").alias("last_ok"))
+    misses = (events.filter(F.col("missed_at").isNotNull()).join(working, "endpoint", "left")
+              .filter(F.col("last_ok").isNull() | (F.col("missed_at") > F.col("last_ok"))))
+    senders = (misses.filter(F.col("referer").isNotNull()).groupBy("endpoint", "referer").agg(F.sum("n").alias("n"))
+               .groupBy("endpoint").agg(F.min_by("referer", F.struct(-F.col("n"), "referer")).alias("top_referer")))
+    return (misses.groupBy("endpoint").agg(
+        F.max("last_ok").alias("last_ok"), F.min("missed_at").alias("broken_since"), F.sum("n").alias("misses"),
+        F.count_distinct("host").alias("hosts")).join(senders, "endpoint", "left"))
+
+
 def top_endpoints_approx(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most requested endpoints with their counts.
 

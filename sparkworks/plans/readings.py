@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkworks.operators.calendar import fill_days
 from sparkworks.operators.ordered import record_highs
 from sparkworks.operators.relational import distinct_on, extreme_by_key
 from sparkworks.sources.tables import read_table
@@ -48,6 +49,19 @@ b AS (SELECT *, max(value) OVER (PARTITION BY station_id ORDER BY ymd
 SELECT station_id, ymd, value FROM b WHERE before IS NULL OR value > before
 """
 
+# Lowest and highest temperature of every day between a station's first and last valid one, gaps filled along a line.
+STATION_DAILY_TEMPERATURES_SQL = """
+WITH valid AS (SELECT DISTINCT station_id, measure_type, CAST(try_strptime(CAST(ymd AS VARCHAR), '%Y%m%d') AS DATE) AS day, value
+               FROM readings WHERE measure_type IN ('TMIN', 'TMAX') AND value IS NOT NULL AND qflag IS NULL),
+pairs AS (SELECT *, lead(day) OVER w AS next_day, lead(value) OVER w AS next_value FROM valid WHERE day IS NOT NULL
+          WINDOW w AS (PARTITION BY station_id, measure_type ORDER BY day)),
+steps AS (SELECT *, coalesce(next_day - day, 1) AS days, unnest(range(coalesce(next_day - day, 1))) AS step FROM pairs)
+SELECT station_id, measure_type, CAST(day + CAST(step AS INTEGER) AS DATE) AS day,
+       CASE WHEN step = 0 THEN value / 10 ELSE round((value * (days - step) + next_value * step) / (10 * days), 6) END AS temp_c,
+       step > 0 AS filled
+FROM steps
+"""
+
 
 def _measure(spark: SparkSession, base_dir: str, measure: str) -> DataFrame:
     readings = read_table(spark, base_dir, "readings").select("station_id", "ymd", "measure_type", "value")
@@ -100,3 +114,16 @@ def station_precipitation_totals(spark: SparkSession, base_dir: str) -> DataFram
         F.sum("value").cast("long").alias("total_tenths_mm"), F.count(F.lit(1)).alias("days_reported"))
     return per_month.select("station_id", "yyyymm", "total_tenths_mm", "days_reported",
                             (F.col("days_reported") / F.col("_days")).alias("reported_share"))
+
+
+def station_daily_temperatures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lowest (TMIN) and highest (TMAX) temperature of each station for every day from its
+    first to its last valid reading; days without one are filled along a straight line."""
+    readings = read_table(spark, base_dir, "readings").filter(
+        F.col("measure_type").isin("TMIN", "TMAX") & F.col("value").isNotNull() & F.col("qflag").isNull())
+    day = F.try_to_date(F.format_string("%08d", "ymd"), "yyyyMMdd")
+    valid = distinct_on(readings.select("station_id", "measure_type", day.alias("day"), "value").filter(F.col("day").isNotNull()),
+                        ["station_id", "measure_type", "day"])
+    return fill_days(valid, ["station_id", "measure_type"], "day", "value").select(
+        "station_id", "measure_type", "day",
+        F.when(F.col("filled"), F.round(F.col("value") / 10, 6)).otherwise(F.col("value") / 10).alias("temp_c"), "filled")
