@@ -17,6 +17,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from sparkworks.llm.common import materialize
+from sparkworks.sources.tables import bucketed
 
 #: The usual one-line notices of common licences, by SPDX identifier.
 NOTICES = {
@@ -143,13 +144,37 @@ def runs(near: DataFrame, weights: DataFrame, similarity: float) -> DataFrame:
     light = Window.partitionBy("template").orderBy("weight", "term")
     telling = (weights.where(F.col("n_words") <= 2 * OPENING).withColumn("reach", F.sqrt(F.sum(F.col("weight") ** 2).over(light)))
                .where(F.col("reach") >= similarity - 1e-9).select("term", "n_words", F.explode("places").alias("place")))
-    words = near.select("path", "copy", F.posexplode(terms(F.col("text"))).alias("at", "term"))
+    words = near.select("file", F.posexplode("terms").alias("at", "term"))
     step = F.greatest(F.floor(F.col("n_words") / 8), F.lit(1))
     start = F.greatest(F.round((F.col("at") - F.col("place")) / step) * step, F.lit(0)).cast("int")
-    starts = words.join(F.broadcast(telling), "term").select("path", "copy", start.alias("start"), "n_words").distinct()
-    return (starts.withColumn("at", F.explode(F.sequence("start", F.col("start") + F.col("n_words") - 1)))
-            .join(words, ["path", "copy", "at"])
-            .select("path", "copy", F.lit(0).alias("line"), "start", F.col("n_words").alias("width"), "term"))
+    starts = (words.join(F.broadcast(telling), "term").select("file", start.alias("start"), F.col("n_words").cast("int").alias("width"))
+              .distinct().groupBy("file").agg(F.collect_list(F.struct("start", "width")).alias("runs")))
+    return (near.join(starts.hint("merge"), "file").select("file", "terms", F.inline("runs"))
+            .select("file", F.lit(0).alias("line"), "start", "width",
+                    F.explode(F.slice("terms", F.col("start") + 1, F.col("width"))).alias("term")))
+
+
+def matching(words: DataFrame, weights: DataFrame, similarity: float) -> DataFrame:
+    """Templates that each unit (a whole text, line or run) of ``words`` is similar to.
+
+    A file's words lie in one bucket, so none of this shuffles them.
+    """
+    unit = ["file", "line", "start", "width"]
+    rarity = weights.select("term", "idf").distinct()
+    other = rarity.agg(F.avg("idf")).first()[0]
+    counts = (words.groupBy(*unit, "term").agg(F.count("*").alias("tf"))
+              .join(F.broadcast(rarity), "term", "left")
+              .withColumn("value", damped("tf") * F.coalesce("idf", F.lit(other))))
+    same_length = (F.col("width") == 0) | (F.col("width") == F.col("n_words"))
+    known = weights.groupBy("term").agg(F.collect_list(F.struct("template", "licence", "own", "n_words", "weight")).alias("known"))
+    # A unit's length is summed over all its words, its products over those that a template has.
+    lengths = counts.groupBy(*unit).agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
+    products = (counts.select(*unit, "term", "value").join(F.broadcast(known), "term").select(*unit, "value", F.inline("known"))
+                .where(same_length).groupBy(*unit, "template", "licence", "own")
+                .agg(F.sum(F.col("value") * F.col("weight")).alias("product")))
+    return (products.join(lengths.hint("merge"), unit)
+            .withColumn("similarity", F.col("product") / F.col("length")).where(F.col("similarity") >= similarity)
+            .select("file", "line", "licence", "own", "similarity"))
 
 
 def scan(files: DataFrame, similarity: float = 0.6, notices: dict[str, str] = NOTICES) -> DataFrame:
@@ -165,26 +190,15 @@ def scan(files: DataFrame, similarity: float = 0.6, notices: dict[str, str] = NO
     """
     files = files.where("path is not null").select("path", F.coalesce("text", F.lit("")).alias("text"))
     weights = materialize(weigh_templates(files, templates(notices)), "template-weights")
-    rarity = weights.select("term", "idf").distinct()
-    other = rarity.agg(F.avg("idf")).first()[0]
-
     has = may_match(weights, similarity)
-    near = materialize(files.where(has).distinct().withColumn("copy", F.xxhash64("text")), "near-texts")
-    lines = near.select("path", "copy", F.posexplode(F.split("text", "\n")).alias("line", "text")).where(has)
-    pieces = lines.union(near.select("path", "copy", F.lit(-1), "text"))  # -1: the whole text
-    unit = ["path", "copy", "line", "start", "width"]
-    counts = (pieces.select("path", "copy", "line", F.lit(0).alias("start"), F.lit(0).alias("width"),
-                            F.explode(terms(F.col("text"))).alias("term"))
-              .union(runs(near, weights, similarity)).groupBy(*unit, "term").agg(F.count("*").alias("tf"))
-              .join(F.broadcast(rarity), "term", "left")
-              .withColumn("value", damped("tf") * F.coalesce("idf", F.lit(other))).drop("idf"))
-    lengths = counts.groupBy(*unit).agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
-    same_length = (F.col("width") == 0) | (F.col("width") == F.col("n_words"))
-    matches = (counts.join(F.broadcast(weights.select("term", "template", "licence", "own", "n_words", "weight")), "term")
-               .where(same_length).groupBy(*unit, "template", "licence", "own")
-               .agg(F.sum(F.col("value") * F.col("weight")).alias("product"))
-               .join(lengths, unit)
-               .withColumn("similarity", F.col("product") / F.col("length")).where(F.col("similarity") >= similarity))
+    near = bucketed(files.where(has).distinct().withColumns({"file": F.xxhash64("path", "text"), "terms": terms(F.col("text"))}), "file")
+    lines = near.select("file", F.posexplode(F.split("text", "\n")).alias("line", "text")).where(has)
+    whole = [F.lit(0).alias("start"), F.lit(0).alias("width")]
+    matches = reduce(DataFrame.union, [matching(words, weights, similarity) for words in (
+        lines.select("file", "line", *whole, F.explode(terms(F.col("text"))).alias("term")),
+        near.select("file", F.lit(-1).alias("line"), *whole, F.explode("terms").alias("term")),  # -1: the whole text
+        runs(near, weights, similarity))])
+    matches = materialize(matches, "licence-matches").join(near.select("file", "path"), "file")
     first = F.struct(~F.col("own"), -F.round("similarity", 9), "licence")
     own = materialize(matches.groupBy("path").agg(
         F.min_by(F.struct("licence", "similarity"), first).alias("best"),

@@ -27,6 +27,7 @@ SHINGLE = 25
 REACH = LEAST - SHINGLE + 1
 MIX = np.uint64(0x9E3779B97F4A7C15)
 REMEMBERED = 1_000_000
+COMMON = 10_000
 
 
 class WordCodes(dict):
@@ -225,9 +226,15 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     # Runs that an anchor's first document lacks have a first document of their own.
     runs = parts.where("run IS NOT NULL").drop("kept_doc_id", "kept_hash", "kept_start")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "first_word")
-    owners = (runs.groupBy("run").agg(F.min_by(F.struct("doc_id", "text_hash", "start"), order).alias("first"),
+    owners = (runs.groupBy("run").agg(F.min_by(F.struct("doc_id", "text_hash", "start"), order).alias("first"), F.count("*").alias("n"),
                                       F.min("text_hash").alias("a"), F.max("text_hash").alias("b")).where("a <> b"))
-    later = (runs.join(owners, "run").where(F.col("text_hash") != F.col("first.text_hash"))
+    owners = materialize(owners.select("run", "first", "n"), "run-owners")
+    # Runs with more than one in COMMON of all rows number fewer than that: they are broadcast, so none lands in one task.
+    common, n = F.col("n") * COMMON, runs.count()
+    marked = runs.join(F.broadcast(owners.where(common > n).drop("n")), "run", "left")
+    later = (marked.where("first IS NOT NULL")
+             .unionByName(marked.where("first IS NULL").drop("first").join(owners.where(common <= n).drop("n"), "run"))
+             .where(F.col("text_hash") != F.col("first.text_hash"))
              .withColumns({"kept_doc_id": F.col("first.doc_id"), "kept_hash": F.col("first.text_hash"), "kept_start": F.col("first.start")}))
     parts = parts.where("run IS NULL").select(*KEYS, *SPAN).union(later.select(*KEYS, *SPAN)).distinct()
     # Anchors of one passage give parts that overlap or touch: join them up.
