@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sparkworks.operators import ml
+from sparkworks.operators.nearest import nearest_earlier
+from sparkworks.operators.relational import distinct_on
 from sparkworks.operators.splits import hash_split
 from sparkworks.sources.tables import read_table
 
@@ -18,6 +20,20 @@ SPLIT_SEED = 42
 ESTATE_COLUMNS = ["deal_id", "transaction_date", "house_age", "distance_to_station", "stores",
                   "latitude", "longitude", "price_per_area"]
 
+# The five nearest deals of an earlier date for every deal, by comparing all deals.
+ESTATE_COMPARABLES_SQL = """
+WITH e AS (SELECT DISTINCT ON (deal_id) * FROM estates
+           WHERE isfinite(transaction_date) AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+p AS (SELECT a.deal_id, b.deal_id AS comparable_id, b.transaction_date AS sold, b.price_per_area AS comparable_price,
+             round(2 * 6371000 * asin(least(1, sqrt(
+                 sin(radians(b.latitude - a.latitude) / 2) ** 2 + cos(radians(a.latitude)) * cos(radians(b.latitude))
+                 * sin(radians(b.longitude - a.longitude) / 2) ** 2))), 2) AS distance_m
+      FROM e a JOIN e b ON b.transaction_date < a.transaction_date AND b.price_per_area IS NOT NULL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY deal_id ORDER BY distance_m, sold DESC, comparable_id) AS INTEGER) AS rank
+      FROM p)
+SELECT deal_id, rank, comparable_id, distance_m, comparable_price FROM r WHERE rank <= 5
+"""
+
 
 def _estates(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "estates").select(*ESTATE_COLUMNS)
@@ -64,3 +80,18 @@ def tree_regression_holdout(spark: SparkSession, base_dir: str, features: Sequen
     train, test = _halves(spark, base_dir, features, label)
     model = ml.tree_regression(train, label, features)
     return ml.score_holdout(model, test, label, features, ["deal_id"])
+
+
+def estate_comparables(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` nearest earlier deals of every deal with their prices, as an appraiser compares them.
+
+    Deals without a price get comparables but are none themselves. Deals whose date or
+    place is not a finite number, or whose place is not on the globe, are left out.
+    """
+    deals = distinct_on(_estates(spark, base_dir), ["deal_id"]).where(
+        "abs(transaction_date) < double('infinity') AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
+    found = nearest_earlier(deals.select(
+        F.col("deal_id").alias("id"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
+        F.col("transaction_date").alias("time"), F.col("price_per_area").alias("value")), k)
+    return found.select(F.col("for_id").alias("deal_id"), "rank", F.col("id").alias("comparable_id"), "distance_m",
+                        F.col("value").alias("comparable_price"))
