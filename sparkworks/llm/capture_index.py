@@ -18,6 +18,7 @@ import hashlib
 import uuid
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyarrow import fs
@@ -84,12 +85,15 @@ class Members:
             self.file.close()
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """One WARC record; a revisit keeps the HTTP headers and leaves out the payload."""
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+    """One WARC record; a revisit keeps the HTTP headers and leaves out the payload.
+
+    Its identifier names the page, or is a random one for a page without an id.
+    """
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-            f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
+            f"WARC-Record-ID: <{uuid.uuid4().urn if page_id is None else f'urn:page:{page_id}'}>", f"WARC-Date: {date}",
             f"WARC-Target-URI: {' '.join((url or '').split())}", f"WARC-Payload-Digest: sha256:{digest}",
             "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
     if refers_to is not None:
@@ -104,7 +108,7 @@ def parse(data: bytes) -> tuple:
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     block = rest[:int(fields["Content-Length"])]
     http, _, payload = block.partition(b"\r\n\r\n")
-    number = lambda name: int(fields[name][10:-1]) if fields.get(name, "<urn:page:>") != "<urn:page:>" else None
+    number = lambda name: int(fields[name][10:-1]) if fields.get(name, "").startswith("<urn:page:") else None
     kind = fields["WARC-Type"]
     digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
     if kind == "response" and hashlib.sha256(payload).hexdigest() != digest:
@@ -113,13 +117,15 @@ def parse(data: bytes) -> tuple:
             number("WARC-Refers-To"), payload if kind == "response" else None)
 
 
-def write_archives(pages: DataFrame, folder: str) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, captured: datetime | None = None) -> DataFrame:
     """Write a record for every row of ``pages`` (``page_id``, ``url``, ``html``).
 
     Returns ``key`` and the byte range of each record. Of rows with the same html of
     at least ``LEAST_REVISIT`` bytes, those with the smallest page_id hold it and the
     others refer to that page; null html is an empty payload, which is never shared.
+    All records carry the time ``captured`` (with its time zone), now if not given.
     """
+    date = (captured or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"),
                         F.coalesce("html", F.lit("")).alias("html")).withColumn("digest", F.sha2("html", 256))
     shared = (rows.where(F.octet_length("html") >= LEAST_REVISIT).groupBy("digest")
@@ -129,7 +135,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = Members(folder, ".warc.gz")
         for batch in batches:
-            ranges = [out.write(record(*x)) for x in zip(
+            ranges = [out.write(record(*x, date)) for x in zip(
                 batch["page_id"].to_pylist(), batch["url"].to_pylist(), text_bytes(batch["html"]),
                 batch["digest"].to_pylist(), batch["refers_to"].to_pylist())]
             yield as_batch([batch["key"], *columns(ranges, 3)], ["key", "file", "offset", "length"])

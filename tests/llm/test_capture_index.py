@@ -1,5 +1,7 @@
 import gzip
 import hashlib
+import re
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
@@ -60,3 +62,12 @@ def test_pages(spark, odd):
     pages = spark.read.parquet(f"{odd}/pages.parquet")
     got = ci.archive_and_read_back(pages).select(CONTRACT).collect()
     assert sorted(map(tuple, got), key=str) == plain([(r.page_id, r.url, r.html) for r in pages.collect()])
+
+
+def test_every_record_has_its_mandatory_fields(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "http://a.org", "x" * 200), (2, None, "x" * 200), (None, "u", "a"), (None, "u", "a")],
+                                  "page_id long, url string, html string")
+    ci.write_archives(pages, f"file://{tmp_path}", datetime(2026, 3, 1, 1, tzinfo=timezone(timedelta(hours=2)))).count()
+    whole = b"".join(gzip.decompress(p.read_bytes()) for p in tmp_path.iterdir()).decode()
+    assert whole.count("WARC-Date: 2026-02-28T23:00:00Z\r\n") == whole.count("WARC-Type: ") == 4
+    assert len(set(re.findall(r"WARC-Record-ID: <(urn:(?:page|uuid):[^>]+)>", whole))) == 4
