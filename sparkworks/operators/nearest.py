@@ -1,9 +1,9 @@
 """The nearest earlier points of every point on a globe, for tables of any size and density.
 
 Points are sorted along a curve through latitude and longitude and cut into blocks of
-neighbours. Each block is summed up by its centre, its reach and its first points in
-time. From these summaries a point knows how far its answer can be at most, and meets
-only the blocks that reach into that distance. All work on points is done block by
+neighbours. Each block is summed up by its centre, its reach, the box around it and its
+first points in time. From these summaries and from the other points of its own block, a point knows how far
+its answer can be at most, and meets only the blocks that reach into that distance. All work on points is done block by
 block, so a place with a large share of all points costs no more than any other.
 """
 
@@ -28,7 +28,7 @@ SMALLEST_BLOCK = 256
 CELLS_AT_ONCE = 1_000_000
 
 BLOCK = ("block long, id array<long>, lat array<double>, lon array<double>, time array<double>, value array<double>, "
-         "offered array<boolean>, centre array<double>, reach double, single boolean, first_times array<double>")
+         "offered array<boolean>, centre array<double>, reach double, box array<double>, single boolean, first_times array<double>")
 VISIT = "block long, for_id array<long>, for_lat array<double>, for_lon array<double>, for_time array<double>"
 FOUND = "for_id long, id long, distance_m double, time double, value double"
 
@@ -45,6 +45,13 @@ def angles(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return 2 * np.arcsin(np.minimum(1.0, np.sqrt(squares) / 2))
 
 
+def angles_to_boxes(points: np.ndarray, boxes: np.ndarray) -> np.ndarray:
+    """The least angle that each of ``points`` can have to a point of the sphere in each box (its lows, then its highs)."""
+    outside = (np.maximum(0, np.maximum(boxes[None, :, i] - points[:, i, None], points[:, i, None] - boxes[None, :, i + 3]))
+               for i in range(3))
+    return 2 * np.arcsin(np.minimum(1.0, np.sqrt(sum(x ** 2 for x in outside)) / 2))
+
+
 def place_on_curve(lat: str, lon: str, bits: int = 24) -> F.Column:
     """Place on a curve that keeps neighbours close: the bits of both coordinates in turn."""
     steps = 2 ** bits - 1
@@ -78,6 +85,7 @@ def _blocks(size: int, k: int):
             yield pa.RecordBatch.from_pydict({
                 "block": [first + i], **{name: [rows[name].combine_chunks().to_pylist()] for name in column},
                 "centre": [centre.tolist()], "reach": [float(angles(points, centre[None]).max())],
+                "box": [[*points.min(axis=0).tolist(), *points.max(axis=0).tolist()]],
                 "single": [bool(np.ptp(column["lat"]) == 0 and np.ptp(column["lon"]) == 0)],
                 "first_times": [times.tolist() + [float("inf")] * (k - len(times))],
             }, schema=_schema(BLOCK))
@@ -94,12 +102,13 @@ def _schema(ddl: str) -> pa.Schema:
 def _visits(summary, k: int):
     """For each block of points, the blocks that may hold their answers, with the points that ask."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks, centres, reach, first_times, until = summary.value
-        at_once = max(1, CELLS_AT_ONCE // max(1, len(blocks)))
+        blocks, centres, reach, boxes, first_times, until = summary.value
         for batch in batches:
             for row in range(batch.num_rows):
-                id_, lat, lon, time = (batch[name][row].values.to_numpy() for name in ("id", "lat", "lon", "time"))
+                id_, lat, lon, time, offered = (batch[name][row].values.to_numpy(zero_copy_only=False)
+                                                for name in ("id", "lat", "lon", "time", "offered"))
                 points, asking, asked = on_sphere(lat, lon), [], []
+                at_once = max(1, CELLS_AT_ONCE // max(len(blocks), len(id_)))
                 for start in range(0, len(id_), at_once):
                     when = time[start:start + at_once, None]
                     away = angles(points[start:start + at_once], centres)
@@ -108,7 +117,12 @@ def _visits(summary, k: int):
                     enough = np.cumsum(np.take_along_axis(earlier, order, 1), axis=1) >= k
                     at = np.take_along_axis(order, enough.argmax(axis=1)[:, None], 1)
                     limit = np.where(enough[:, -1:], np.take_along_axis(away + reach, at, 1), np.inf)
-                    q, b = np.nonzero((away - reach <= limit + SLACK) & (earlier > 0) & (when <= until))
+                    if offered.sum() >= k:
+                        beside = angles(points[start:start + at_once], points[offered])
+                        beside[time[None, offered] >= when] = np.inf
+                        limit = np.minimum(limit, np.partition(beside, k - 1, axis=1)[:, k - 1:k])
+                    least = np.maximum(away - reach, angles_to_boxes(points[start:start + at_once], boxes))
+                    q, b = np.nonzero((least <= limit + SLACK) & (earlier > 0) & (when <= until))
                     asking.append(q + start)
                     asked.append(b)
                 q, b = np.concatenate(asking), np.concatenate(asked)
@@ -173,16 +187,17 @@ def nearest_earlier(points: DataFrame, k: int = 5) -> DataFrame:
     rows.mapInArrow(_blocks(size, k), BLOCK).write.parquet(stored)
     blocks = spark.read.schema(BLOCK).parquet(stored)
 
-    heads = blocks.select("block", "centre", "reach", "single", "first_times", F.col("lat")[0], F.col("lon")[0]).orderBy("block").collect()
-    until = [b.first_times[-1] if a.single and b.single and a[5:] == b[5:] else np.inf for a, b in zip(heads, heads[1:])]
+    heads = blocks.select("block", "centre", "reach", "box", "single", "first_times", F.col("lat")[0], F.col("lon")[0]).orderBy("block").collect()
+    until = [b.first_times[-1] if a.single and b.single and a[6:] == b[6:] else np.inf for a, b in zip(heads, heads[1:])]
     summary = spark.sparkContext.broadcast((
         np.array([h.block for h in heads], np.int64), np.array([h.centre for h in heads]).reshape(-1, 3),
-        np.array([h.reach for h in heads]), np.array([h.first_times for h in heads]).reshape(-1, k),
+        np.array([h.reach for h in heads]), np.array([h.box for h in heads]).reshape(-1, 6), np.array([h.first_times for h in heads]).reshape(-1, k),
         np.array([*until, np.inf][:len(heads)])))
 
-    visits = blocks.select("id", "lat", "lon", "time").mapInArrow(_visits(summary, k), VISIT)
+    visits = blocks.select("id", "lat", "lon", "time", "offered").mapInArrow(_visits(summary, k), VISIT)
     usable = blocks.where(F.exists("offered", lambda x: x)).select("block", "id", "lat", "lon", "time", "value", "offered")
-    found = visits.join(usable, "block").mapInArrow(_best(k), FOUND)
+    # Both sides grow with the points, and their stored size says little of it: neither may be broadcast.
+    found = visits.join(usable.hint("merge"), "block").mapInArrow(_best(k), FOUND)
     best = Window.partitionBy("for_id").orderBy("distance_m", F.col("time").desc(), "id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("for_id", "rank", "id", "distance_m", "value"))

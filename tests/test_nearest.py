@@ -52,3 +52,26 @@ def test_no_points(spark):
     assert nearest.nearest_earlier(none).count() == 0
     lone = spark.createDataFrame([(1, 0.0, 0.0, 1.0, 5.0), (2, 0.0, 0.0, 1.0, 5.0)], POINT)
     assert nearest.nearest_earlier(lone).count() == 0
+
+
+def test_points_meet_few_blocks_and_no_side_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "SMALLEST_BLOCK", 16)
+    best = nearest._best
+    rng = random.Random(5)
+    points = [(i, rng.gauss(25, 0.02), rng.gauss(121, 0.02), float(rng.randrange(24)), 1.0) for i in range(4000)]
+    visits = spark.sparkContext.accumulator(0)
+
+    def counted(k):
+        run = best(k)
+
+        def count(batches):
+            for batch in batches:
+                visits.add(len(batch["for_id"].flatten()))
+                yield from run(iter([batch]))
+        return count
+
+    monkeypatch.setattr(nearest, "_best", counted)
+    found = nearest.nearest_earlier(spark.createDataFrame(points, POINT))
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    found.collect()
+    assert visits.value < 10 * len(points)
