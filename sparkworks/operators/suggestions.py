@@ -4,9 +4,12 @@ The score of two vertices is the sum over their shared contacts of
 ``1 / ln(links of the contact)``. Pairing up all contacts of a vertex costs the
 square of their number, which only works for vertices with few links. So:
 
-1. Contacts with at most ``busy_links`` links are paired up directly.
-2. The busier ones, few in number, are kept as a short list per vertex. For the
-   pairs of step 1 the lists are compared, which completes their score.
+1. Each contact with at most ``busy_links`` links sends the list of its own contacts to
+   all of them. A vertex then counts its candidates where the lists arrive, so pairs
+   are never shuffled.
+2. The busier contacts, few in number, are kept as a short list per vertex. They add no more
+   to a candidate than the vertex's whole list weighs. Only candidates that could reach the
+   ``k`` best with it have their lists compared, which completes their score.
 3. A pair that shares busy contacts only scores no more than the vertex's whole list
    weighs, so it matters only to vertices whose ``k`` best so far do not beat that.
    All vertices with the same list score alike, so for these vertices lists are
@@ -25,7 +28,7 @@ def _weight(shared: Column) -> Column:
     return F.aggregate(shared, F.lit(0.0), lambda total, c: total + c["weight"])
 
 
-def suggest_links(edges: DataFrame, k: int = 10, busy_links: int = 200) -> DataFrame:
+def suggest_links(edges: DataFrame, k: int = 10, busy_links: int = 1000) -> DataFrame:
     """The ``k`` best candidates of every vertex: id, rank, suggested_id, common, score.
 
     ``edges`` (src, dst) count in both directions, repeats once; loops and null ends
@@ -35,26 +38,15 @@ def suggest_links(edges: DataFrame, k: int = 10, busy_links: int = 200) -> DataF
     """
     ensure_checkpoint_dir(edges.sparkSession)
     one_way = edges.where("src <> dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
-    one_way = one_way.distinct()
-    links = one_way.union(one_way.select("b", "a")).toDF("id", "contact").checkpoint()
+    link = lambda id, contact: F.struct(F.col(id).alias("id"), F.col(contact).alias("contact"))
+    links = one_way.distinct().select(F.explode(F.array(link("a", "b"), link("b", "a"))).alias("link")).select("link.*").checkpoint()
     degrees = links.groupBy("id").agg(F.count(F.lit(1)).alias("degree")).checkpoint()
     weighed = links.join(degrees.where("degree > 1").select(
         F.col("id").alias("contact"), (1 / F.ln("degree")).alias("weight"), (F.col("degree") > busy_links).alias("busy")),
         "contact")
     busy = (weighed.where("busy").groupBy("id")
             .agg(F.array_sort(F.collect_list(F.struct("contact", "weight"))).alias("busy")).checkpoint())
-
-    few = weighed.where("NOT busy")
-    pairs = (few.withColumnRenamed("id", "u").join(few.select("contact", F.col("id").alias("v")), "contact")
-             .where("u < v").groupBy("u", "v").agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("s"))
-             .join(one_way.toDF("u", "v"), ["u", "v"], "left_anti"))
-    both = F.array_intersect("busy_u", "busy_v")
-    scored = (pairs.join(busy.toDF("u", "busy_u"), "u", "left").join(busy.toDF("v", "busy_v"), "v", "left")
-              .withColumn("both", F.coalesce(both, F.array().cast("array<struct<contact:bigint,weight:double>>")))
-              .select("u", "v", (F.col("n") + F.size("both")).alias("common"),
-                      F.round(F.col("s") + _weight(F.col("both")), 6).alias("score")))
-    scored = scored.union(scored.select("v", "u", "common", "score")).toDF("id", "suggested_id", "common", "score")
-    best = _first_k(scored, k).checkpoint()
+    best = _first_k(_scored(_hopeful(links, weighed.where("NOT busy"), busy, k), busy), k).checkpoint()
 
     more = _through_busy_contacts(links, degrees, busy, best, k)
     # A pair of both kinds has its full score in ``best``.
@@ -63,6 +55,33 @@ def suggest_links(edges: DataFrame, k: int = 10, busy_links: int = 200) -> DataF
     return _first_k(merged, k).select("id", "rank", "suggested_id", "common", "score")
 
 
+def _hopeful(links: DataFrame, few: DataFrame, busy: DataFrame, k: int) -> DataFrame:
+    """Candidates that share a contact of ``few`` and may be among the ``k`` best: id, suggested_id, n, score without busy contacts."""
+    lists = (few.groupBy("contact").agg(F.first("weight").alias("weight"), F.collect_list("id").alias("others"))
+             .select(F.explode("others").alias("id"), "weight", "others"))
+    # Links come along without a weight, to leave out who is linked already.
+    linked = links.select("id", F.lit(None).cast("double").alias("weight"), F.array("contact").alias("others"))
+    found = (lists.union(linked).repartition("id").select("id", "weight", F.explode("others").alias("suggested_id"))
+             .where("id <> suggested_id").groupBy("id", "suggested_id")
+             .agg(F.count("weight").alias("n"), F.count("*").alias("rows"), F.sum("weight").alias("score"))
+             .where("n = rows").drop("rows"))
+    order = Window.partitionBy("id").orderBy(F.col("score").desc(), "suggested_id").rowsBetween(Window.unboundedPreceding, 0)
+    # The last digit of the result is rounded, so leave room for it.
+    return (found.join(busy.select("id", _weight(F.col("busy")).alias("most")), "id", "left")
+            .withColumn("kth", F.nth_value("score", k).over(order))
+            .where(F.col("kth").isNull() | (F.col("score") + F.coalesce("most", F.lit(0.0)) >= F.col("kth") - 2e-6))
+            .drop("most", "kth"))
+
+
+def _scored(pairs: DataFrame, busy: DataFrame) -> DataFrame:
+    """``pairs`` with the busy contacts that both have: id, suggested_id, common, score."""
+    both = F.coalesce(F.array_intersect("busy", "other_busy"), F.array().cast(busy.schema["busy"].dataType))
+    return (pairs.join(busy.toDF("suggested_id", "other_busy"), "suggested_id", "left").join(busy, "id", "left")
+            .withColumn("both", both)
+            .select("id", "suggested_id", (F.col("n") + F.size("both")).alias("common"),
+                    F.round(F.col("score") + _weight(F.col("both")), 6).alias("score")))
+
+
 def _first_k(scored: DataFrame, k: int) -> DataFrame:
     # Spark keeps k rows per id in every task before it shuffles.
     order = Window.partitionBy("id").orderBy(F.col("score").desc(), "suggested_id")

@@ -1,11 +1,12 @@
 import math
 import random
+import re
 
 import numpy as np
 
 from sparkworks.operators import graph as g
 from sparkworks.operators.influence import influence
-from sparkworks.operators.suggestions import suggest_links
+from sparkworks.operators.suggestions import _hopeful, suggest_links
 from sparkworks.plans import graph
 
 from .sqlcheck import assert_same, duck
@@ -102,3 +103,13 @@ def test_suggestions_do_not_depend_on_the_split(spark):
     assert suggest_links(edges.limit(0)).count() == 0
     path = spark.createDataFrame([(1, 2), (2, 3)], "src long, dst long")
     assert {tuple(r) for r in suggest_links(path).collect()} == {(1, 1, 3, 1, 1.442695), (3, 1, 1, 1, 1.442695)}
+
+
+def test_suggestions_count_pairs_without_shuffling_them(spark):
+    links = spark.createDataFrame([(1, 2), (2, 1), (2, 3), (3, 2)], "id long, contact long")
+    few = links.selectExpr("id", "contact", "1.5D AS weight")
+    busy = spark.createDataFrame([], "id long, busy array<struct<contact:bigint,weight:double>>")
+    found = _hopeful(links, few, busy, 10)
+    assert {tuple(r) for r in found.collect()} == {(1, 3, 1, 1.5), (3, 1, 1, 1.5)}
+    dealt = re.findall(r"hashpartitioning\((.*?), \d+\)", found._jdf.queryExecution().executedPlan().toString())
+    assert dealt and not any("suggested_id" in keys for keys in dealt)
