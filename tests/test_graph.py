@@ -113,3 +113,13 @@ def test_suggestions_count_pairs_without_shuffling_them(spark):
     assert {tuple(r) for r in found.collect()} == {(1, 3, 1, 1.5), (3, 1, 1, 1.5)}
     dealt = re.findall(r"hashpartitioning\((.*?), \d+\)", found._jdf.queryExecution().executedPlan().toString())
     assert dealt and not any("suggested_id" in keys for keys in dealt)
+
+
+def test_influence_needs_few_repetitions(spark, monkeypatch):
+    # Made-up graph of mutual links: a star at one end of a long chain. Plain repetition takes over 50 rounds.
+    pairs = [(i, i + 1) for i in range(300)] + [(0, i) for i in range(400, 460)]
+    edges = spark.createDataFrame(pairs + [(b, a) for a, b in pairs], "src long, dst long")
+    stored, checkpoint = [], type(edges).checkpoint
+    monkeypatch.setattr(type(edges), "checkpoint", lambda df, eager=True: stored.append(df) or checkpoint(df, eager))
+    assert abs(sum(r.influence for r in influence(edges).collect()) - 1) < 1e-9
+    assert len(stored) < 40
