@@ -14,18 +14,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from sparkworks.llm.common import held, materialize
 from sparkworks.llm.components import connected_components
 from sparkworks.llm.passages import cut_spans, shared_passages
+from sparkworks.llm.words import MIX, in_parts, word_codes
 from sparkworks.sources.tables import bucketed
 
 SHINGLE = 5
 #: Larger buckets are compared in blocks of about this many paragraphs.
 BLOCK = 4096
-MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def tune_bands(similarity: float, recall: float = 0.999, rows: int = 3) -> int:
@@ -33,24 +34,44 @@ def tune_bands(similarity: float, recall: float = 0.999, rows: int = 3) -> int:
     return int(np.ceil(np.log(1 - recall) / np.log(1 - similarity ** rows)))
 
 
-def shingle_codes(words: list[str]) -> np.ndarray:
-    """A 64-bit code for each run of ``SHINGLE`` words, repeats included."""
-    hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in words], np.uint64)
-    width = min(SHINGLE, len(words))
-    codes = np.zeros(len(words) - width + 1, np.uint64)
-    for k in range(width):
-        codes = (codes ^ hashes[k:k + len(codes)]) * MIX
-    return codes ^ codes >> np.uint64(29)
+def shingle_codes(words: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit code for each run of ``SHINGLE`` words, repeats included, of each paragraph.
 
+    Paragraph ``i`` has ``counts[i]`` codes in ``words`` from ``firsts[i]`` on; a shorter one is a
+    single run. Returns the codes of all paragraphs and where those of each one start.
+    """
+    codes, beyond = np.zeros(len(words), np.uint64), np.append(words, np.zeros(SHINGLE, np.uint64))
+    for k in range(SHINGLE):
+        codes = (codes ^ beyond[k:k + len(words)]) * MIX
+    for i in np.flatnonzero(counts < SHINGLE):
+        code = np.zeros(1, np.uint64)
+        for k in range(counts[i]):
+            code = (code ^ words[firsts[i] + k]) * MIX
+        codes[firsts[i]] = code[0]
+    sizes = np.maximum(counts - SHINGLE + 1, 1)
+    starts = np.cumsum(sizes) - sizes
+    codes = codes[np.repeat(firsts - starts, sizes) + np.arange(sizes.sum())]
+    return codes ^ codes >> np.uint64(29), starts
+
+
+class Lines:
+    """All lines of some texts: ``row`` (of the text), ``number`` in it, ``start`` and ``length`` there.
+
+    ``words`` has the word codes of all of them, a line's ``n_words`` from ``first_word`` on.
+    ``first`` is each text's first line.
+    """
 
-def paragraphs(text: str | None, min_words: int) -> Iterator[tuple[int, int, int, list[str]]]:
-    """Line number, start, length and lower-case words of each paragraph."""
-    start = 0
-    for number, line in enumerate((text or "").split("\n")):
-        words = line.lower().split()
-        if len(words) >= min_words:
-            yield number, start, len(line), words
-        start += len(line) + 1
+    def __init__(self, texts: list[str | None]):
+        texts = [t or "" for t in texts]
+        joined, counts = "\n".join(texts), np.array([t.count("\n") + 1 for t in texts])
+        self.words, ends = word_codes(joined)
+        self.n_words = np.diff(ends, prepend=0)
+        self.first_word = ends - self.n_words
+        self.first, self.row = np.cumsum(counts) - counts, np.repeat(np.arange(len(texts)), counts)
+        self.number = np.arange(len(ends)) - self.first[self.row]
+        self.length = np.fromiter(map(len, joined.split("\n")), np.int64, len(ends))
+        start = np.cumsum(self.length + 1) - self.length - 1
+        self.start = start - start[self.first][self.row]
 
 
 def signed(texts: DataFrame, min_words: int, bands: int, rows: int = 3) -> DataFrame:
@@ -59,24 +80,23 @@ def signed(texts: DataFrame, min_words: int, bands: int, rows: int = 3) -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held("paragraphs")
-        for batch in batches:
-            for k in range(0, batch.num_rows, 256):
-                part, found, codes = batch.slice(k, 256), [], []
-                for doc_id, text_hash, text in zip(*[part[c].to_pylist() for c in ("doc_id", "text_hash", "text")]):
-                    for number, start, length, words in paragraphs(text, min_words):
-                        code = xxhash.xxh3_64_intdigest(" ".join(words)) - 2**63
-                        found.append((doc_id, text_hash, number, start, length, len(words), code))
-                        codes.append(shingle_codes(words))
-                if not found:
-                    continue
-                starts = np.concatenate(([0], np.cumsum([len(c) for c in codes])[:-1]))
-                codes, keys = np.concatenate(codes), np.zeros((len(found), bands), np.uint64)
-                for i, factor in enumerate(factors):
-                    least = np.minimum.reduceat(codes * factor, starts)
-                    keys[:, i // rows] = (keys[:, i // rows] ^ least) * MIX + np.uint64(i)
-                lists = pa.ListArray.from_arrays(np.arange(len(found) + 1) * bands, keys.view(np.int64).ravel())
-                yield pa.RecordBatch.from_arrays([*[pa.array(c, pa.int64()) for c in zip(*found)], lists],
-                                                 [*COLUMNS, "bands"])
+        for part in (part for batch in batches for part in in_parts(batch)):
+            lines = Lines(part["text"].to_pylist())
+            found = np.flatnonzero(lines.n_words >= min_words)
+            if not len(found):
+                continue
+            firsts, counts = lines.first_word[found], lines.n_words[found]
+            code = [xxhash.xxh3_64_intdigest(lines.words[a:a + n]) - 2**63 for a, n in zip(firsts.tolist(), counts.tolist())]
+            codes, starts = shingle_codes(lines.words, firsts, counts)
+            keys = np.zeros((len(found), bands), np.uint64)
+            for i, factor in enumerate(factors):
+                least = np.minimum.reduceat(codes * factor, starts)
+                keys[:, i // rows] = (keys[:, i // rows] ^ least) * MIX + np.uint64(i)
+            row = pa.array(lines.row[found])
+            yield pa.RecordBatch.from_arrays(
+                [part["doc_id"].take(row), part["text_hash"].take(row),
+                 *[pa.array(x, pa.int64()) for x in (lines.number[found], lines.start[found], lines.length[found], counts, code)],
+                 pa.ListArray.from_arrays(np.arange(len(found) + 1) * bands, keys.view(np.int64).ravel())], [*COLUMNS, "bands"])
 
     return texts.mapInArrow(run, ", ".join(f"{c} long" for c in COLUMNS) + ", bands array<long>")
 
@@ -96,69 +116,95 @@ def row_hash(text: str, doc_id: str) -> Column:
     return F.xxhash64(text, F.col(doc_id).cast("long"))
 
 
-def shingle_sets(texts: DataFrame, wanted: DataFrame, min_words: int) -> DataFrame:
-    """Distinct shingle codes of the wanted paragraphs (``text_hash``, ``number``, ``code``)."""
+def shingle_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Distinct shingle codes, in order, of the wanted paragraphs (``text_hash``, ``number``, ``code``)."""
     by_doc = materialize(wanted.groupBy("text_hash").agg(F.collect_list(F.struct("number", "code")).alias("wanted")),
                          "candidate-documents")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text, listed in zip(batch["text"].to_pylist(), batch["wanted"].to_pylist()):
-                named = {x["number"]: x["code"] for x in listed}
-                sets = [(named[n], np.unique(shingle_codes(words).astype(np.uint32)).view(np.int32))
-                        for n, _, _, words in paragraphs(text, min_words) if n in named]
-                yield pa.RecordBatch.from_arrays([pa.array([c for c, _ in sets], pa.int64()),
-                                                  pa.array([s for _, s in sets], pa.list_(pa.int32()))], ["code", "shingles"])
+        for part in (part for batch in batches for part in in_parts(batch)):
+            lines, (number, code) = Lines(part["text"].to_pylist()), part["wanted"].flatten().flatten()
+            line = np.repeat(lines.first, pc.list_value_length(part["wanted"]).to_numpy()) + number.to_numpy()
+            codes, starts = shingle_codes(lines.words, lines.first_word[line], lines.n_words[line])
+            owner = np.repeat(np.arange(len(line)), np.diff(starts, append=len(codes)))
+            sets = np.unique(owner.astype(np.uint64) << np.uint64(32) | codes & np.uint64(2**32 - 1))
+            ends = np.searchsorted(sets, np.arange(len(line) + 1, dtype=np.uint64) << np.uint64(32))
+            yield pa.RecordBatch.from_arrays(
+                [code, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(sets.astype(np.uint32).view(np.int32)))],
+                ["code", "shingles"])
 
     return texts.join(by_doc, "text_hash").select("text", "wanted").mapInArrow(run, "code long, shingles array<int>")
 
 
-def similar(sets: list[np.ndarray], least: float, group: np.ndarray) -> list[tuple[int, int]]:
-    """Links that connect the same sets as all pairs of at least that Jaccard similarity do.
+def similar(place: np.ndarray, component: np.ndarray, sizes: np.ndarray, values: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect the same sets as all pairs in one place of at least that Jaccard similarity do.
 
-    Sets with the same number in ``group`` are connected already.
+    Set ``i`` has the next ``sizes[i]`` of the ascending ``values``. The sets of a place stand together;
+    those of one ``component`` are connected already. All places take their next set at once
+    and compare it with their later ones, until a place's sets are all connected.
     """
-    sizes = np.array([len(s) for s in sets])
-    owner, values = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
-    group, found = group.copy(), []
-    for i in range(len(sets)):
-        if (group == group[i]).all():
-            break
-        common = np.bincount(owner[np.isin(values, sets[i])], minlength=len(sets))
-        close = common >= least * (sizes + sizes[i] - common)
-        for j in np.flatnonzero(close & (group != group[i])):
-            if group[j] != group[i]:
-                found.append((i, j))
-                group[group == group[j]] = group[i]
-    return found
+    order = np.lexsort((component, place))
+    new = (np.diff(place[order], prepend=-1) != 0) | (np.diff(component[order], prepend=component[order[:1]]) != 0)
+    group = np.empty(len(place), np.int64)
+    group[order] = np.cumsum(new) - 1
+    row, found = np.arange(len(place)), [np.zeros((2, 0), np.int64)]
+    while True:
+        starts = np.flatnonzero(np.diff(place, prepend=-1))
+        counts = np.diff(starts, append=len(place))
+        open_ = np.repeat(np.minimum.reduceat(group, starts) < np.maximum.reduceat(group, starts), counts) if len(place) else []
+        if not np.any(open_):
+            return tuple(np.concatenate(found, axis=1))
+        values = values[np.repeat(open_, sizes)]
+        place, group, row, sizes = place[open_], group[open_], row[open_], sizes[open_]
+        starts = np.flatnonzero(np.diff(place, prepend=-1))
+        at = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(place)))
+        keys = np.repeat(at, sizes).astype(np.uint64) << np.uint64(32) | values
+        next_one = np.zeros(len(place), bool)
+        next_one[starts] = True
+        taken = np.repeat(next_one, sizes)
+        looked_for = keys[taken]
+        hit = looked_for[np.minimum(np.searchsorted(looked_for, keys), len(looked_for) - 1)] == keys
+        common = np.add.reduceat(hit, np.cumsum(sizes) - sizes, dtype=np.int64)
+        mine = starts[at]
+        close = np.flatnonzero((common >= least * (sizes + sizes[mine] - common)) & (group != group[mine]))
+        close = close[np.unique(group[close], return_index=True)[1]]
+        found.append(np.stack((row[mine[close]], row[close])))
+        joined = np.arange(group.max() + 1)
+        joined[group[close]] = group[mine[close]]
+        group, values = joined[group], values[~taken]
+        place, group, row, sizes = place[~next_one], group[~next_one], row[~next_one], sizes[~next_one]
 
 
 def compared(groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Links ``u``, ``v`` between similar paragraphs that share ``bucket`` and ``block`` but not ``component``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, codes, components, sets = None, [], [], []
-
-        def solved() -> pa.RecordBatch:
-            pairs = similar(sets, similarity, np.unique(components, return_inverse=True)[1]) if len(sets) > 1 else []
-            return pa.RecordBatch.from_arrays([pa.array([codes[p[k]] for p in pairs], pa.int64()) for k in (0, 1)], ["u", "v"])
+    def solved(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(batches).combine_chunks()
+        bucket, block, code, component, n = (rows[c].to_numpy() for c in ("bucket", "block", "code", "component", "n"))
+        place = np.cumsum((np.diff(bucket, prepend=0) != 0) | (np.diff(block, prepend=0) != 0))
+        values = pc.list_flatten(rows["shingles"]).to_numpy().view(np.uint32)
+        return pa.RecordBatch.from_arrays([pa.array(code[x]) for x in similar(place, component, n, values, similarity)], ["u", "v"])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, last = [], None  # rows of the last place, which may go on in the next batch
         for batch in batches:
-            flat, ends = batch["shingles"].flatten().to_numpy(), np.cumsum(batch["n"].to_numpy())
-            for bucket, block, code, component, end, n in zip(
-                    *[batch[c].to_pylist() for c in ("bucket", "block", "code", "component")], ends, batch["n"].to_pylist()):
-                if (bucket, block) != place:
-                    yield solved()
-                    place, codes, components, sets = (bucket, block), [], [], []
-                codes.append(code)
-                components.append(component)
-                sets.append(flat[end - n:end])
-        yield solved()
-
-    return (groups.join(sets, "code").select("bucket", "block", "code", "component", F.size("shingles").alias("n"), "shingles")
+            if not batch.num_rows:
+                continue
+            bucket, block = batch["bucket"].to_numpy(), batch["block"].to_numpy()
+            before = np.flatnonzero((bucket != bucket[-1]) | (block != block[-1]))
+            begins = int(before[-1]) + 1 if len(before) else 0
+            if begins or waiting and last != (bucket[0], block[0]):
+                yield solved([*waiting, batch.slice(0, begins)])
+                waiting = []
+            waiting.append(batch.slice(begins))
+            last = bucket[-1], block[-1]
+        if waiting:
+            yield solved(waiting)
+
+    return (groups.join(sets, "code").select("bucket", "block", "code", "component", F.size("shingles").cast("long").alias("n"), "shingles")
             .repartition("bucket", "block").sortWithinPartitions("bucket", "block").mapInArrow(run, "u long, v long"))
 
 
-def clustered(texts: DataFrame, marked: DataFrame, similarity: float, min_words: int) -> DataFrame:
+def clustered(texts: DataFrame, marked: DataFrame, similarity: float) -> DataFrame:
     """``node`` and ``component`` of every paragraph code that is similar to another.
 
     Buckets of over ``BLOCK`` paragraphs are first compared in blocks, which joins up most of
@@ -171,7 +217,7 @@ def clustered(texts: DataFrame, marked: DataFrame, similarity: float, min_words:
     places = F.min(F.struct("text_hash", "number")).alias("place")
     wanted = (marked.drop("bands").join(members.select("code").distinct(), "code").groupBy("code").agg(places)
               .select("code", "place.*"))
-    sets = materialize(shingle_sets(texts, wanted, min_words).dropDuplicates(["code"]), "shingle-sets")
+    sets = materialize(shingle_sets(texts, wanted).dropDuplicates(["code"]), "shingle-sets")
     blocks = (members.groupBy("band").agg(F.count("*").alias("n")).join(shared, "band")
               .withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("long")))
     # Each block of a large bucket also gets the bucket's first paragraph, which ties the blocks together.
@@ -231,7 +277,7 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = 0.8, min_words: int
 
 def repeated_lines(texts: DataFrame, similarity: float, min_words: int) -> DataFrame:
     marked = materialize(signed(texts, min_words, tune_bands(similarity)), "paragraphs")
-    clusters = clustered(texts, marked, similarity, min_words)
+    clusters = clustered(texts, marked, similarity)
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "number", "start")
     placed = (marked.drop("bands").join(clusters.withColumnRenamed("node", "code"), "code", "left")
               .withColumn("cluster", F.coalesce("component", "code")))

@@ -15,35 +15,19 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import StringType
 
-from sparkworks.llm.common import materialize
+from sparkworks.llm.common import held, materialize
+from sparkworks.llm.words import MIX, codes_of_texts, in_parts
 
 LEAST = 50
 SHINGLE = 25
 #: Shingles in a paragraph; anchors of one passage are at most this many words apart.
 REACH = LEAST - SHINGLE + 1
-MIX = np.uint64(0x9E3779B97F4A7C15)
-REMEMBERED = 1_000_000
 COMMON = 10_000
 
 
-class WordCodes(dict):
-    """Remembers the code of each word; no code is 0."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = code = xxhash.xxh3_64_intdigest(word) | 1
-        return code
-
-    def of(self, text: str | None) -> np.ndarray:
-        words = (text or "").lower().split()
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
-
-
 #: For each code point up to the last white space, and one more for all others, whether it is white space.
 WHITE = np.array([chr(i).isspace() for i in range(0x3002)])
 
@@ -99,11 +83,10 @@ def anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def found_anchors(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text_hash``, ``place`` (in words) and ``code`` of every anchor."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = WordCodes()
+        held("passages")
         for batch in batches:
-            for k in range(0, batch.num_rows, 256):
-                part = batch.slice(k, 256)
-                found = [anchors(codes.of(t)) for t in part["text"].to_pylist()]
+            for part in in_parts(batch):
+                found = [anchors(words) for words in codes_of_texts(part["text"].to_pylist())]
                 row = np.repeat(np.arange(part.num_rows), [len(p) for p, _ in found])
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"].take(pa.array(row)), part["text_hash"].take(pa.array(row)),
@@ -121,11 +104,12 @@ def surroundings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     start in the text with 0, 1, ... words more before the anchor, ``ends`` likewise.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, steps = WordCodes(), np.arange(REACH + 1)
-        for batch in batches:
-            for doc_id, text_hash, text, places in zip(*[batch[c].to_pylist() for c in ("doc_id", "text_hash", "text", "places")]):
+        steps = np.arange(REACH + 1)
+        for part in (part for batch in batches for part in in_parts(batch)):
+            doc_ids, hashes, texts, wanted = (part[c].to_pylist() for c in ("doc_id", "text_hash", "text", "places"))
+            for doc_id, text_hash, text, places, words in zip(doc_ids, hashes, texts, wanted, codes_of_texts(texts)):
                 bounds = word_bounds(text)
-                words, places = codes.of(text).astype(np.uint32) | np.uint32(1), np.unique(places)
+                words, places = words.astype(np.uint32) | np.uint32(1), np.unique(places)
                 for k in range(0, len(places), 4096):
                     place = places[k:k + 4096, None]
                     before, after = place - steps, place + SHINGLE - 1 + steps

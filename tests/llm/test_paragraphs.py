@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from sparkworks.llm import paragraphs as ps
@@ -74,3 +75,29 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch):
         rows += [(i, " ".join(opening + ending)), (100 + i, " ".join(opening + ending[:-1] + ["x"]))]
     got = ps.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.number, r.kept_doc_id) for r in got) == plain(rows) == [(100 + i, 0, i) for i in range(60)]
+
+
+def test_sets_of_many_places_are_linked_at_once():
+    rng = np.random.default_rng(4)
+    sets, place, component = [], [], []
+    for p in range(200):
+        bases = [np.arange(k, k + 40) * 7 for k in rng.integers(0, 10**6, 3)]
+        for _ in range(rng.integers(1, 12)):
+            base = bases[rng.integers(3)].copy()
+            base[rng.integers(0, 40, rng.integers(0, 8))] += 2**31
+            sets.append(np.unique(base).astype(np.uint32))
+            place.append(p)
+            component.append(rng.integers(0, 8))
+
+    def groups(links):
+        group = list(range(len(sets)))
+        for a, b in links:
+            group = [group[a] if g == group[b] else g for g in group]
+        return [group.index(g) for g in group]
+
+    pairs = [(a, b) for a in range(len(sets)) for b in range(a) if place[a] == place[b]]
+    known = [(a, b) for a, b in pairs if component[a] == component[b]]
+    alike = [(a, b) for a, b in pairs if len(np.intersect1d(sets[a], sets[b])) >= 0.8 * len(np.union1d(sets[a], sets[b]))]
+    got = ps.similar(np.array(place), np.array(component), np.array([len(s) for s in sets]), np.concatenate(sets), 0.8)
+    assert len(got[0]) and groups([*known, *zip(*got)]) == groups(known + alike)
+    assert set(zip(*got)) <= {(a, b) for x in alike for a, b in (x, x[::-1])}
