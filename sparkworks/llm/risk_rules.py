@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from sparkworks.llm.common import materialize, text_bytes
+from sparkworks.llm.common import held, materialize, text_bytes
 
 SYMBOLS = b"#*$%&|<>"
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -67,6 +67,7 @@ def measure(text: bytes) -> tuple[int, ...]:
 def measured(docs: DataFrame, stratum: str) -> DataFrame:
     """``doc_id``, ``stratum`` and the metrics of each row's whole text; null has no words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held("measures")
         for batch in batches:
             rows = np.array([measure(x) for x in text_bytes(batch["text"])], np.int64).reshape(-1, len(METRICS))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["stratum"], *map(pa.array, rows.T.copy())],

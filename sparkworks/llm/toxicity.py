@@ -54,6 +54,7 @@ def fold() -> Column:
 def train(sample: DataFrame) -> Network | None:
     """Fit a network to windows of labelled documents (``doc_id``, ``text``, ``toxic``)."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held("toxicity")
         for batch in batches:
             rows = []
             for doc_id, toxic, text in zip(batch["doc_id"].to_pylist(), batch["toxic"].to_pylist(), text_bytes(batch["text"])):
@@ -91,9 +92,13 @@ def train(sample: DataFrame) -> Network | None:
 
 
 class Reader:
-    """Runs the network over whole texts, remembering what each word feeds it."""
+    """Runs the network over whole texts, remembering what each word feeds it.
+
+    What an earlier step keeps in this process is freed first.
+    """
 
     def __init__(self, network: Network):
+        held("toxicity")
         self.network = network
         self.forget()
 
@@ -216,7 +221,6 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     model = fit(docs, labels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held("toxicity")
         reader = model.reader()
         for batch in batches:
             scores = model.scores(reader, text_bytes(batch["text"]))
@@ -233,7 +237,6 @@ def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     model = fit(docs, labels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held("toxicity")
         reader = model.reader()
         for batch in batches:
             yield batch.filter(pa.array(model.scores(reader, text_bytes(batch["text"])) < 0.5))

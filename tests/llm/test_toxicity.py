@@ -5,7 +5,7 @@ import numpy as np
 
 from pyspark.sql import functions as F
 
-from sparkworks.llm import gru, toxicity
+from sparkworks.llm import common, gru, toxicity
 from tests.conftest import sf_dir
 
 
@@ -72,3 +72,9 @@ def test_held_out_documents(spark):
     scored = toxicity.score_documents(docs, labels).join(labels, "doc_id").where("held_out")
     right = scored.groupBy("toxic").agg(F.avg((F.col("predicted") == F.col("toxic")).cast("int"))).collect()
     assert dict(right)[0] > 0.95 and dict(right)[1] > 0.5  # from about 300 toxic documents
+
+
+def test_reader_frees_what_earlier_steps_hold():
+    common.held("an earlier step", lambda: [0] * 1000)
+    toxicity.Reader(gru.Network())
+    assert "an earlier step" not in common._held
