@@ -9,8 +9,8 @@ later can change what lies before it: those ids are committed and forgotten. So
 memory does not grow with the text.
 
 Such a boundary always lies between two characters that no piece holds side by side,
-as before a space that follows another character. Stretches between spaces are
-therefore searched once and remembered.
+as before a space that follows another character. Stretches between spaces, and their
+parts between other such boundaries, are therefore searched once and remembered.
 """
 
 from __future__ import annotations
@@ -23,10 +23,10 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 SPACE = "▁"
-MARKS = ".,!?;:*$%&#|"
 REMEMBERED = 700_000
 
 
@@ -60,11 +60,16 @@ class PieceEncoder(dict):
             if halves or len(piece) == 1:
                 self.rank[piece] = rank
         self.fit.clear()
-        self.texts = [p.replace(SPACE, " ").encode() for p in self.piece]
+        self.ending: dict[str, set[int]] = {}  # lengths of the pieces with these last three characters
+        for piece in self.rank:
+            self.ending.setdefault(piece[-3:], set()).add(len(piece))
+        self.lengths: dict[str, list[int]] = {}
+        texts = [p.replace(SPACE, " ").encode() for p in self.piece]
         for value, i in enumerate(self.byte_ids):
-            self.texts[i] = bytes([value])
+            texts[i] = bytes([value])
         for i in set(every).difference(usual, self.byte_ids):
-            self.texts[i] = b""
+            texts[i] = b""
+        self.texts = pa.array(texts, pa.binary())
 
     @staticmethod
     @lru_cache(1)
@@ -90,15 +95,22 @@ class PieceEncoder(dict):
             else:
                 return True
 
+    def lengths_of(self, tail: str) -> list[int]:
+        """Lengths that a piece can have where the last three characters are ``tail``, longest first."""
+        found = set().union(*(self.ending.get(tail[k:], ()) for k in range(len(tail))))
+        self.lengths[tail] = sorted(found, reverse=True)
+        return self.lengths[tail]
+
     def search(self, text: str) -> Iterator[list[int]]:
         """Commit runs of ids as soon as they are certain."""
-        rank, fit, longest = self.rank.get, self.fit, self.longest
+        rank, fit, longest, lengths = self.rank.get, self.fit, self.longest, self.lengths.get
         last, back, done = [-1], [0], 0  # piece before each position since the last commit, and its start
         for end in range(1, len(text) + 1):
             piece, begin = -1, end - 1  # a character without a piece stands alone
-            for start in range(max(done, end - longest), end):
-                found = rank(text[start:end])
-                if found is not None:
+            tail = text[max(end - 3, 0):end]
+            for length in lengths(tail) or self.lengths_of(tail):
+                start = end - length
+                if start >= done and (found := rank(text[start:end])) is not None:
                     before = last[start - done]
                     if before >= 0:
                         fitting = fit.get((before, found))
@@ -131,9 +143,9 @@ class PieceEncoder(dict):
         return found[::-1]
 
     def __missing__(self, stretch: str) -> bytes:
-        core = stretch.rstrip(MARKS)
-        if core and len(core) < len(stretch) and stretch[len(core) - 1:len(core) + 1] not in self.joined:
-            self[stretch] = self[core] + self[stretch[len(core):]]
+        cuts = [k for k in range(1, len(stretch)) if stretch[k - 1:k + 1] not in self.joined]
+        if cuts:
+            self[stretch] = b"".join([self[stretch[a:b]] for a, b in zip([0, *cuts], [*cuts, len(stretch)])])
         else:
             self[stretch] = array("I", chain.from_iterable(self.search(stretch))).tobytes()
         return self[stretch]
@@ -145,12 +157,15 @@ class PieceEncoder(dict):
         if len(self) > REMEMBERED:
             self.clear()
             self.fit.clear()
+            self.lengths.clear()
         text = SPACE + text.replace(" ", SPACE)
         return b"".join(map(self.__getitem__, STRETCHES(text))) if self.splits else self[text]
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text that ``encode`` was given."""
-        return b"".join(map(self.texts.__getitem__, ids.tolist())).decode(errors="replace")[1:]
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """The texts that ``encode`` was given; null ids give an empty one."""
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))
+        pieces = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), self.texts.take(ids.flatten()))
+        return [t.decode(errors="replace")[1:] for t in pc.binary_join(pieces, b"").to_pylist()]
 
 
 #: A run of spaces with what follows up to the next space.
@@ -173,10 +188,10 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
                 texts = [t or "" for t in part["text"].to_pylist()]
                 ids = [np.frombuffer(encoder.encode(t), "<i4") for t in texts]
                 sizes = np.array([len(x) for x in ids])
-                restored = [encoder.decode(x) == t for x, t in zip(ids, texts)]
+                lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), np.concatenate(ids))
+                restored = [back == t for back, t in zip(encoder.decode(lists), texts)]
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), np.concatenate(ids)),
-                     pa.array(sizes, pa.int64()), pa.array(restored)], ["doc_id", "ids", "n_ids", "restored"])
+                    [part["doc_id"], lists, pa.array(sizes, pa.int64()), pa.array(restored)], ["doc_id", "ids", "n_ids", "restored"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, ids array<int>, n_ids long, restored boolean")
@@ -187,7 +202,7 @@ def decode_ids(encoded: DataFrame, model_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder.of(model_file)
         for batch in batches:
-            texts = [encoder.decode(np.array(x or [], np.int64)) for x in batch["ids"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string())], ["doc_id", "text"])
+            texts = pa.array(encoder.decode(batch["ids"]), pa.string())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], texts], ["doc_id", "text"])
 
     return encoded.select(F.col("doc_id").cast("long"), "ids").mapInArrow(run, "doc_id long, text string")

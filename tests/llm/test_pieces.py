@@ -3,6 +3,7 @@ import random
 from array import array
 from itertools import chain
 
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
 from sparkworks.llm import pieces
@@ -27,6 +28,21 @@ def test_search_commits_as_it_goes():
     assert len(runs) > 300 and max(map(len, runs)) < 100
 
 
+def test_parts_of_stretches_are_searched_once(monkeypatch):
+    encoder, searched, search = pieces.PieceEncoder(MODEL), [], pieces.PieceEncoder.search
+    monkeypatch.setattr(pieces.PieceEncoder, "search", lambda self, text: searched.append(text) or search(self, text))
+    for text in ("a thing\nother", "a thing\nthing", "b other\nother"):
+        encoder.encode(text)
+    assert sorted(searched) == sorted(["▁a", "▁thing", "\n", "other", "thing", "▁b", "▁other"])
+
+
+def test_null_and_empty_ids_decode_to_nothing():
+    encoder = pieces.PieceEncoder(MODEL)
+    ids = pa.array([[1], None, [], array("I", encoder.encode("é x\n")).tolist()], pa.list_(pa.int32()))
+    assert encoder.decode(ids[1:]) == ["", "", "é x\n"]
+    assert encoder.decode(ids[:0]) == []
+
+
 def test_odd_rows_round_trip(spark, odd):
     rows = [(1, None), (2, ""), (3, " "), (None, "a  b\n"), (5, "x" * 100_000), (5, "x▁y"), (6, "\x00é\r\n")]
     frame = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, ids int")
