friend_suggestions: count pairs in as many tasks as they need

Symptom: The task that counts shared contacts spilled to disk, 45 MB over a graph of 1.5 million links, and an executor took 2,141 MB.
Evidence: Short lists are dealt out and unfold into 38 million pairs in 12 tasks. Each task held them in two hash tables and two sorts, 1,326 MB at most.
Fix: The number of tasks follows the number of pairs, the window's order also serves the join so pairs are sorted once, and busy contacts travel without their weights.
Effect: at 1 GB of input CPU 2365 -> 1429 s, shuffle 5.98 -> 6.01 GB, spill 10.88 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 63 -> 9 s, peak JVM execution memory of a task 4610 -> 772 MB; at 6 GB of input CPU 11473 -> 6969 s, shuffle 35.55 -> 37.08 GB, spill 58.74 -> 11.83 GB, read 0.44 -> 0.44 GB, longest task 177 -> 39 s, peak JVM execution memory of a task 4711 -> 3054 MB; with hot keys, at 1 GB of input CPU 2050 -> 1428 s, shuffle 5.98 -> 6.01 GB, spill 10.84 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 48 -> 9 s, peak JVM execution memory of a task 4510 -> 772 MB.

@@ -18,11 +18,16 @@ square of their number, which only works for vertices with few links. So:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkworks.session import ensure_checkpoint_dir
 
+# Pairs that one task counts. They take it some 0.2 GB, whatever the size of the graph.
+PAIRS_EACH = 500_000
+
 
 def _weight(shared: Column) -> Column:
     return F.aggregate(shared, F.lit(0.0), lambda total, c: total + c["weight"])
@@ -46,7 +51,8 @@ def suggest_links(edges: DataFrame, k: int = 10, busy_links: int = 1000) -> Data
         "contact")
     busy = (weighed.where("busy").groupBy("id")
             .agg(F.array_sort(F.collect_list(F.struct("contact", "weight"))).alias("busy")).checkpoint())
-    best = _first_k(_scored(_hopeful(links, weighed.where("NOT busy"), busy, k), busy), k).checkpoint()
+    pairs = degrees.where(F.col("degree") <= busy_links).agg(F.sum(F.col("degree") * F.col("degree"))).first()[0] or 0
+    best = _first_k(_scored(_hopeful(links, weighed.where("NOT busy"), busy, k, pairs), busy), k).checkpoint()
 
     more = _through_busy_contacts(links, degrees, busy, best, k)
     # A pair of both kinds has its full score in ``best``.
@@ -55,28 +61,36 @@ def suggest_links(edges: DataFrame, k: int = 10, busy_links: int = 1000) -> Data
     return _first_k(merged, k).select("id", "rank", "suggested_id", "common", "score")
 
 
-def _hopeful(links: DataFrame, few: DataFrame, busy: DataFrame, k: int) -> DataFrame:
-    """Candidates that share a contact of ``few`` and may be among the ``k`` best: id, suggested_id, n, score without busy contacts."""
+def _hopeful(links: DataFrame, few: DataFrame, busy: DataFrame, k: int, pairs: int = 0) -> DataFrame:
+    """Candidates that share a contact of ``few`` and may be among the ``k`` best: id, suggested_id, n, score without busy contacts.
+
+    The lists are short beside the ``pairs`` they hold, so the number of tasks follows the pairs, not the bytes.
+    """
+    tasks = max(int(links.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(pairs / PAIRS_EACH))
     lists = (few.groupBy("contact").agg(F.first("weight").alias("weight"), F.collect_list("id").alias("others"))
              .select(F.explode("others").alias("id"), "weight", "others"))
     # Links come along without a weight, to leave out who is linked already.
     linked = links.select("id", F.lit(None).cast("double").alias("weight"), F.array("contact").alias("others"))
-    found = (lists.union(linked).repartition("id").select("id", "weight", F.explode("others").alias("suggested_id"))
+    found = (lists.union(linked).repartition(tasks, "id").select("id", "weight", F.explode("others").alias("suggested_id"))
              .where("id <> suggested_id").groupBy("id", "suggested_id")
              .agg(F.count("weight").alias("n"), F.count("*").alias("rows"), F.sum("weight").alias("score"))
              .where("n = rows").drop("rows"))
     order = Window.partitionBy("id").orderBy(F.col("score").desc(), "suggested_id").rowsBetween(Window.unboundedPreceding, 0)
+    # The window sorts by id, which the join needs too, so pairs are sorted once.
     # The last digit of the result is rounded, so leave room for it.
-    return (found.join(busy.select("id", _weight(F.col("busy")).alias("most")), "id", "left")
-            .withColumn("kth", F.nth_value("score", k).over(order))
+    return (found.withColumn("kth", F.nth_value("score", k).over(order))
+            .join(busy.select("id", _weight(F.col("busy")).alias("most")), "id", "left")
             .where(F.col("kth").isNull() | (F.col("score") + F.coalesce("most", F.lit(0.0)) >= F.col("kth") - 2e-6))
             .drop("most", "kth"))
 
 
 def _scored(pairs: DataFrame, busy: DataFrame) -> DataFrame:
     """``pairs`` with the busy contacts that both have: id, suggested_id, common, score."""
-    both = F.coalesce(F.array_intersect("busy", "other_busy"), F.array().cast(busy.schema["busy"].dataType))
-    return (pairs.join(busy.toDF("suggested_id", "other_busy"), "suggested_id", "left").join(busy, "id", "left")
+    # Only the contacts travel with the pairs; their weights are in the other list.
+    other = busy.select(F.col("id").alias("suggested_id"), F.col("busy.contact").alias("other_busy"))
+    both = F.coalesce(F.filter("busy", lambda c: F.array_contains("other_busy", c["contact"])),
+                      F.array().cast(busy.schema["busy"].dataType))
+    return (pairs.join(other, "suggested_id", "left").join(busy, "id", "left")
             .withColumn("both", both)
             .select("id", "suggested_id", (F.col("n") + F.size("both")).alias("common"),
                     F.round(F.col("score") + _weight(F.col("both")), 6).alias("score")))

@@ -6,7 +6,7 @@ import numpy as np
 
 from sparkworks.operators import graph as g
 from sparkworks.operators.influence import influence
-from sparkworks.operators.suggestions import _hopeful, suggest_links
+from sparkworks.operators.suggestions import PAIRS_EACH, _hopeful, suggest_links
 from sparkworks.plans import graph
 
 from .sqlcheck import assert_same, duck
@@ -115,6 +115,16 @@ def test_suggestions_count_pairs_without_shuffling_them(spark):
     assert dealt and not any("suggested_id" in keys for keys in dealt)
 
 
+def test_suggestions_spread_pairs_over_enough_tasks(spark):
+    links = spark.createDataFrame([(1, 2), (2, 1), (2, 3), (3, 2)], "id long, contact long")
+    few = links.selectExpr("id", "contact", "1.5D AS weight")
+    busy = spark.createDataFrame([], "id long, busy array<struct<contact:bigint,weight:double>>")
+    plan = _hopeful(links, few, busy, 10, pairs=70 * PAIRS_EACH)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(id#\d+L?, 70\), REPARTITION_BY_NUM", plan)
+    # All pairs are sorted once, for the window; the join needs no order of its own.
+    assert len(re.findall(r"Sort \[id#\d+L? ASC NULLS FIRST", plan)) <= 2
+
+
 def test_influence_needs_few_repetitions(spark, monkeypatch):
     # Made-up graph of mutual links: a star at one end of a long chain. Plain repetition takes over 50 rounds.
     pairs = [(i, i + 1) for i in range(300)] + [(0, i) for i in range(400, 460)]
