endpoint_window_counts: compute a sorted snapshot's batch once

Symptom: 1.3 million log lines caused 195 MB of shuffle written and 265 MB read.
Evidence: Sorting reads its input twice, first to choose the ranges. So the 71 MB of window counts were read again and the stream's state was computed and stored a second time.
Fix: The batch is kept on disk while it is sorted and written, and dropped afterwards. It takes no memory for that.
Effect: at 1 GB of input CPU 760 -> 563 s, shuffle 1.57 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.69 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3034 -> 2328 s, shuffle 7.18 -> 7.18 GB, spill 0.25 -> 0.24 GB, read 2.24 -> 3.35 GB, longest task 53 -> 86 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 752 -> 730 s, shuffle 1.57 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.69 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -72,10 +73,20 @@ def run(writer: DataStreamWriter, checkpoint: str, until_done: bool = True) -> S
 
 def snapshot_sink(out: str, order: Sequence = ()) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` writer for complete mode: each trigger overwrites the whole
-    result (sorted when ``order`` is given), so a replayed batch writes the same."""
+    result (sorted when ``order`` is given), so a replayed batch writes the same.
+
+    A sort reads its input twice, first to choose the ranges. The batch is therefore kept
+    on disk meanwhile; otherwise its shuffle and its state would be read twice as well.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        out_df = batch.orderBy(*order) if order else batch
-        out_df.write.mode("overwrite").parquet(out)
+        if not order:
+            batch.write.mode("overwrite").parquet(out)
+            return
+        kept = batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            kept.orderBy(*order).write.mode("overwrite").parquet(out)
+        finally:
+            kept.unpersist()
     return write
 
 

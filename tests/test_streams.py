@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkworks.plans import streams
-from sparkworks.streaming.runner import file_stream
+from sparkworks.streaming.runner import file_stream, snapshot_sink
 
 from .sqlcheck import assert_same, duck
 
@@ -126,3 +126,20 @@ def test_topic_envelope_round_trip(spark):
     assert [(r.key, r.value) for r in env.collect()] == [(None, '{"bot":true}'), ("k", "é")]
     out = encode_for_topic(env, "value", "key")
     assert out.columns == ["key", "value"] and out.count() == 2
+
+
+def test_sorted_snapshot_computes_its_batch_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for rows in batches:
+            computed.add(rows.num_rows)
+            yield rows
+
+    numbers = spark.range(0, 500, 1, 4)
+    sink = snapshot_sink(str(tmp_path / "out"), [F.col("id").desc()])
+    sink(numbers.mapInArrow(count, "id long"), 0)
+    assert computed.value == 500
+    assert sorted(r.id for r in spark.read.parquet(str(tmp_path / "out")).collect()) == list(range(500))
+    sink(numbers.limit(0), 1)
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 0
